@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -29,8 +30,12 @@ def _norm_value(v):
         if v.tzinfo is None:
             v = v.tz_localize("UTC")
         return int(v.value // 1000)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return int(round(v.timestamp() * 1_000_000))
+    if isinstance(v, dt.date):
+        return (v - dt.date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, (np.floating, float)):
         return float(v)
     if isinstance(v, (np.integer,)):
