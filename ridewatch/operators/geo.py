@@ -75,10 +75,11 @@ def earliest_points(events: DataFrame, start: bool) -> DataFrame:
     lon, lat = ("start_lon", "start_lat") if start else ("end_lon", "end_lat")
     side = events.where(F.col("is_start") if start else ~F.col("is_start"))
     first = F.min(F.struct(F.col("event_time").alias("t"), F.col(lon).alias("lon"), F.col(lat).alias("lat"),
-                           F.col("driver_id").alias("driver_id")))
+                           F.col("driver_id").alias("driver_id"), F.col("taxi_id").alias("taxi_id")))
     agg = side.groupBy("ride_id").agg(first.alias("_r"))
     return agg.select("ride_id", F.col("_r.t").alias("event_time"), F.col("_r.lon").alias("lon"),
-                      F.col("_r.lat").alias("lat"), F.col("_r.driver_id").alias("driver_id"))
+                      F.col("_r.lat").alias("lat"), F.col("_r.driver_id").alias("driver_id"),
+                      F.col("_r.taxi_id").alias("taxi_id"))
 
 
 def pickup_cell_counts(events: DataFrame, grid: G.Grid = G.CITY) -> DataFrame:
