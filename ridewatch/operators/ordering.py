@@ -76,3 +76,23 @@ def running_sum_within(df: DataFrame, by: list[str], order: list, value, name: s
     local = ranged.withColumn("_local", F.sum("_val").over(local_w))
     joined = local.join(offsets, on=[_PID, *by], how="inner")
     return joined.withColumn(name, F.col("_before") + F.col("_local")).drop(_PID, _IDX, "_before", "_local", "_val")
+
+
+def running_max_before(df: DataFrame, order: list, value, name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``, the largest ``value`` over all rows strictly before each row in ``order``.
+
+    The first row gets null. Rows are range partitioned in order; each
+    partition's running maximum is completed by the maximum of all earlier
+    partitions.
+    """
+    order = [col_of(o) for o in order]
+    value = col_of(value)
+    ranged = _ranged(df, [], order, num_partitions).withColumn("_val", value)
+    per_part = ranged.groupBy(_PID).agg(F.max("_val").alias("_pmax"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(_PID, F.max("_pmax").over(earlier).alias("_before"))
+    local_w = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max("_val").over(local_w))
+    joined = local.join(offsets, on=_PID, how="inner")
+    best = F.greatest(F.col("_before"), F.col("_local"))
+    return joined.withColumn(name, best).drop(_PID, _IDX, "_before", "_local", "_val")
