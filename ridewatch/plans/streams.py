@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewatch.streaming import alerts
+from ridewatch.streaming import alerts, rollups
 from ridewatch.streaming.replay import Replay, flush_with_markers, ride_event_markers
 
 
@@ -56,3 +56,159 @@ def overdue_rides_stream(spark: SparkSession, folder: str) -> DataFrame:
     flush_with_markers(replay, start, markers)
     got = spark.read.parquet(replay.output)
     return got.where(F.col("ride_id") != F.lit(alerts.MARKER_RIDE_ID)).select("ride_id").distinct()
+
+
+def _append_replay(spark: SparkSession, name: str, out: DataFrame, replay: Replay, markers: list[DataFrame]) -> DataFrame:
+    def start():
+        return (out.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", replay.checkpoint(name)).start(replay.output))
+
+    flush_with_markers(replay, start, markers)
+    return spark.read.parquet(replay.output)
+
+
+def _fare_markers(spark: SparkSession, schema) -> list[DataFrame]:
+    from ridewatch.streaming.replay import FLUSH_TIMES
+    frames = []
+    for t in FLUSH_TIMES:
+        frames.append(spark.range(1).select(*[
+            (F.lit(alerts.MARKER_RIDE_ID).cast(f.dataType) if f.name in ("ride_id", "taxi_id", "driver_id") else
+             F.lit(t).cast(f.dataType) if f.name == "start_time" else
+             F.lit(0).cast(f.dataType) if f.name in ("tip", "tolls", "total_fare") else
+             F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]))
+    return frames
+
+
+def dedup_ride_events_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """First arrival of each ride and side on the event stream, keys kept for 24 h of event time."""
+    replay = Replay(spark, "dedup_ride_events_stream")
+    source = replay.table_stream(folder, "ride_events")
+    got = _append_replay(spark, "dedup", rollups.dedup_ride_events_stream(source), replay,
+                         ride_event_markers(spark, source.schema, alerts.MARKER_RIDE_ID))
+    return got.where(F.col("ride_id") != F.lit(alerts.MARKER_RIDE_ID))
+
+
+def hourly_tips_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly tip totals per driver on the fare stream, windows emitted once closed."""
+    replay = Replay(spark, "hourly_tips_stream")
+    source = replay.table_stream(folder, "ride_fares")
+    got = _append_replay(spark, "tips", rollups.hourly_tips_stream(source), replay, _fare_markers(spark, source.schema))
+    return got.where(F.col("driver_id") != F.lit(alerts.MARKER_RIDE_ID))
+
+
+def cell_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and arrivals per cell in 15-minute windows on the event stream."""
+    replay = Replay(spark, "cell_activity_stream")
+    source = replay.table_stream(folder, "ride_events")
+    return _append_replay(spark, "cells", rollups.cell_activity_stream(source), replay,
+                          ride_event_markers(spark, source.schema, alerts.MARKER_RIDE_ID))
+
+
+def rides_with_fares_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """START events paired with fares as both arrive on streams."""
+    rides = Replay(spark, "rides_with_fares_stream")
+    fares = Replay(spark, "rides_with_fares_stream_fares", base=rides.base + "/fares")
+    ev = rides.table_stream(folder, "ride_events")
+    fa = fares.table_stream(folder, "ride_fares")
+    out = rollups.rides_with_fares_stream(ev, fa)
+
+    def start():
+        return (out.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", rides.checkpoint("pairs")).start(rides.output))
+
+    ev_markers = [m.withColumn("is_start", F.lit(True)) for m in ride_event_markers(spark, ev.schema, alerts.MARKER_RIDE_ID)]
+    fa_markers = _fare_markers(spark, fa.schema)
+    q = start()
+    try:
+        q.processAllAvailable()
+        for em, fm in zip(ev_markers, fa_markers):
+            rides.add_markers(em)
+            fares.add_markers(fm)
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    got = spark.read.parquet(rides.output)
+    return got.where(F.col("ride.ride_id") != F.lit(alerts.MARKER_RIDE_ID))
+
+
+def _counts_run(spark: SparkSession, folder: str, name: str, print_rows: int = 0) -> DataFrame:
+    replay = Replay(spark, name)
+    source = replay.table_stream(folder, "ride_events")
+    counts = rollups.driver_event_counts_stream(source)
+    out_path = replay.output
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        if print_rows:
+            batch.orderBy("driver_id").show(print_rows, truncate=False)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(emit)
+         .option("checkpointLocation", replay.checkpoint("counts")).start())
+    from ridewatch.streaming.replay import run_until_idle
+    run_until_idle(q)
+    updates = spark.read.parquet(out_path)
+    return updates.groupBy("driver_id").agg(F.max_by("event_count", "batch_id").alias("event_count"))
+
+
+def driver_event_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-driver event totals kept up to date on the event stream; the last total per driver."""
+    return _counts_run(spark, folder, "driver_event_counts_stream")
+
+
+def driver_ride_count_job(spark: SparkSession, folder: str, print_rows: int = 20) -> DataFrame:
+    """The running per-driver count job: prints each micro-batch's updated totals to the
+    console and returns the final total per driver."""
+    return _counts_run(spark, folder, "driver_ride_count_job", print_rows=print_rows)
+
+
+def _alert_job(spark: SparkSession, folder: str, name: str, url: str | None):
+    from ridewatch.sinks import jdbc
+    from ridewatch.sources import tables
+    from ridewatch.streaming.jobs import AlertJob
+    replay = Replay(spark, name)
+    messages = replay.table_stream(folder, "ride_messages")
+    if url is None:
+        url = jdbc.derby_url(f"{replay.base}/alarm-db")
+        tables.taxi_alarm(spark, folder).select("rideid").write.format("jdbc").mode("append") \
+            .option("url", url).option("dbtable", "taxi_alarm") \
+            .option("createTableColumnTypes", "rideid VARCHAR(255)").save()
+    return replay, messages, AlertJob(replay, messages, url)
+
+
+def long_ride_alert_job(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Flagship job: ride topic as a stream, decoded, alerted and appended to the alert table.
+
+    Without ``url`` the alert table is an embedded Derby database under the
+    checkpoint directory, seeded with the stored ``taxi_alarm`` rows. Returns
+    the alerted ride ids.
+    """
+    from ridewatch.streaming.jobs import message_markers
+    replay, messages, job = _alert_job(spark, folder, "long_ride_alert_job", url)
+    job.run_available(message_markers(spark, messages.schema))
+    return job.alerts()
+
+
+def long_ride_alerts_resume(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """The alert job stopped after its first run over the topic and restarted from its
+    checkpoint: rides left open at the stop still alert after the restart, none twice."""
+    from ridewatch.streaming.jobs import AlertJob, message_markers
+    replay, messages, job = _alert_job(spark, folder, "long_ride_alerts_resume", url)
+    job.run_available()
+    restarted = AlertJob(replay, messages, job.jdbc_url)
+    restarted.run_available(message_markers(spark, messages.schema))
+    return restarted.alerts()
+
+
+def ride_event_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stream ride events into a table keyed by ride and side, keeping the earliest event."""
+    from ridewatch.streaming.jobs import EventTableUpsert
+    replay = Replay(spark, "ride_event_table_upsert")
+    source = replay.table_stream(folder, "ride_events")
+    table = EventTableUpsert(spark, output or f"{replay.base}/table")
+    q = (source.writeStream.foreachBatch(table.foreach_batch)
+         .option("checkpointLocation", replay.checkpoint("upsert")).start())
+    from ridewatch.streaming.replay import run_until_idle
+    run_until_idle(q)
+    return table.current()
