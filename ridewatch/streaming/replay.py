@@ -39,6 +39,12 @@ class Replay:
         self._ensure_marker_folder(data.schema)
         return data.unionByName(stream_folder(self.spark, self.markers, data.schema))
 
+    def folder_stream(self, path: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+        """Files of ``path`` as a stream, one file per micro-batch by default, plus the markers."""
+        self._ensure_marker_folder(schema)
+        data = stream_folder(self.spark, path, schema, max_files_per_trigger)
+        return data.unionByName(stream_folder(self.spark, self.markers, schema))
+
     def _ensure_marker_folder(self, schema) -> None:
         self.spark.createDataFrame([], schema).write.mode("append").parquet(self.markers)
 
