@@ -1,20 +1,23 @@
-"""The JSON wire format of ride events, as column expressions.
+"""The JSON wire format of ride events.
 
 A payload is one UTF-8 JSON object with the ten camelCase ride fields.
 ``eventTime`` is epoch seconds with nine decimals (``1709537026.000000000``);
 readers also accept integer seconds and ISO-8601 text with a zone.
 
-Decoding parses each payload once into a VARIANT and inspects the JSON type
-of every known field, so a wrong type (``"R-123"`` for an id, ``"true"`` for
-the flag) is caught exactly and numbers keep all their digits. All of it runs
-as JVM expressions; no Python touches the payloads.
+Decoding parses each payload once into a VARIANT, extracts every known field
+once and reads its JSON type, so a wrong type (``"R-123"`` for an id,
+``"true"`` for the flag) is caught exactly and numbers keep all their digits.
+The steps are separate projections so that each extraction is computed once
+per row. All of it runs as JVM expressions; no Python touches the payloads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewatch.schemas import WIRE_FIELDS, WIRE_TO_COLUMN
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
@@ -26,20 +29,16 @@ INTEGERS = ("passengerCnt", "taxiId", "driverId")
 ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
-def _get(v: Column, field: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(f"$.{field}"), F.lit("variant"))
-
+def _val(field: str) -> str:
+    return f"_wv_{field}"
 
-def _type(x: Column) -> Column:
-    return F.call_function("schema_of_variant", x)
 
+def _typ(field: str) -> str:
+    return f"_wt_{field}"
 
-def _is_null(x: Column) -> Column:
-    return F.call_function("is_variant_null", x)
 
-
-def _try_get(x: Column, path: str, dtype: str) -> Column:
-    return F.call_function("try_variant_get", x, F.lit(path), F.lit(dtype))
+def _try_get(x: Column, dtype: str) -> Column:
+    return F.call_function("try_variant_get", x, F.lit("$"), F.lit(dtype))
 
 
 def _is_number(t: Column) -> Column:
@@ -49,92 +48,92 @@ def _is_number(t: Column) -> Column:
     return cond
 
 
-def parse_payload(value: Column) -> Column:
-    """Parse a BINARY payload into a VARIANT; null when empty, not UTF-8 or not JSON."""
-    text = value.cast("string")
-    ok = value.isNotNull() & F.call_function("is_valid_utf8", text)
-    return F.when(ok, F.call_function("try_parse_json", text))
+def _present(field: str) -> Column:
+    x = F.col(_val(field))
+    return x.isNotNull() & ~F.call_function("is_variant_null", x)
 
 
-def reject_reason(value: Column, v: Column) -> Column:
-    """Why a payload does not decode, or null when it is a good ride event.
+def parse_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Add the parsed payload, each known field as a VARIANT, its JSON type and the event time.
 
-    Checks run in order and the first failure names the reason.
+    Columns added: ``_wtext``, ``_wjson`` (null when the payload is empty,
+    not UTF-8 or not JSON), ``_wv_<field>``, ``_wt_<field>`` and ``_wet_us``.
     """
+    value = F.col(value_col)
     text = value.cast("string")
+    step1 = df.withColumn("_wtext", text).withColumn(
+        "_wjson", F.when(value.isNotNull() & F.call_function("is_valid_utf8", F.col("_wtext")),
+                         F.call_function("try_parse_json", F.col("_wtext"))))
+    step2 = step1.select("*", *[F.call_function("variant_get", F.col("_wjson"), F.lit(f"$.{f}"), F.lit("variant"))
+                                .alias(_val(f)) for f in WIRE_FIELDS])
+    step3 = step2.select("*", *[F.call_function("schema_of_variant", F.col(_val(f))).alias(_typ(f)) for f in WIRE_FIELDS])
+    et, et_t = F.col(_val("eventTime")), F.col(_typ("eventTime"))
+    scaled = _try_get(et, "decimal(38,18)") * F.lit(1_000_000)
+    from_number = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)).cast("long")
+    et_text = _try_get(et, "string")
+    from_text = F.when(et_text.rlike(ISO_WITH_ZONE), F.unix_micros(F.try_to_timestamp(et_text)))
+    return step3.withColumn("_wet_us", F.when(_is_number(et_t), from_number).when(et_t == F.lit("STRING"), from_text))
+
+
+def reject_reason(value_col: str = "msg_value") -> Column:
+    """Why a parsed payload does not decode, or null when it is a good ride event.
+
+    Needs the columns of :func:`parse_fields`. Checks run in order and the
+    first failure names the reason.
+    """
+    value = F.col(value_col)
     reason = (F.when(value.isNull(), F.lit("null payload"))
                .when(F.length(value) == 0, F.lit("empty payload"))
-               .when(~F.call_function("is_valid_utf8", text), F.lit("invalid utf-8"))
-               .when(v.isNull(), F.lit("not json or truncated json"))
-               .when(~_type(v).startswith("OBJECT"), F.lit("not a json object")))
+               .when(~F.call_function("is_valid_utf8", F.col("_wtext")), F.lit("invalid utf-8"))
+               .when(F.col("_wjson").isNull(), F.lit("not json or truncated json"))
+               .when(~F.ltrim(F.col("_wtext")).startswith("{"), F.lit("not a json object")))
     for f in REQUIRED:
-        x = _get(v, f)
-        reason = reason.when(x.isNull() | _is_null(x), F.lit(f"{f} missing or null"))
-    rid_t = _type(_get(v, "rideId"))
-    reason = reason.when(~rid_t.isin(*INTEGER_TYPES), F.lit("rideId is not an integer"))
-    reason = reason.when(_type(_get(v, "isStart")) != F.lit("BOOLEAN"), F.lit("isStart is not a boolean"))
-    et = _get(v, "eventTime")
-    et_t = _type(et)
+        reason = reason.when(~_present(f), F.lit(f"{f} missing or null"))
+    reason = reason.when(~F.col(_typ("rideId")).isin(*INTEGER_TYPES), F.lit("rideId is not an integer"))
+    reason = reason.when(F.col(_typ("isStart")) != F.lit("BOOLEAN"), F.lit("isStart is not a boolean"))
+    et_t = F.col(_typ("eventTime"))
     reason = reason.when(~(_is_number(et_t) | (et_t == F.lit("STRING"))), F.lit("eventTime has a wrong type"))
-    reason = reason.when(event_time_micros(v).isNull(), F.lit("eventTime unreadable"))
+    reason = reason.when(F.col("_wet_us").isNull(), F.lit("eventTime unreadable"))
     for f in COORDINATES:
-        x = _get(v, f)
-        t = _type(x)
-        bad = x.isNotNull() & ~_is_null(x) & ~_is_number(t) & \
-            ~((t == F.lit("STRING")) & (_try_get(x, "$", "string") == F.lit("NaN")))
-        reason = reason.when(bad, F.lit(f"{f} has a wrong type"))
+        t = F.col(_typ(f))
+        nan_text = (t == F.lit("STRING")) & (_try_get(F.col(_val(f)), "string") == F.lit("NaN"))
+        reason = reason.when(_present(f) & ~_is_number(t) & ~nan_text, F.lit(f"{f} has a wrong type"))
     for f in INTEGERS:
-        x = _get(v, f)
-        bad = x.isNotNull() & ~_is_null(x) & ~_type(x).isin(*INTEGER_TYPES)
+        bad = _present(f) & ~F.col(_typ(f)).isin(*INTEGER_TYPES)
         if f == "passengerCnt":
-            bad = bad | (x.isNotNull() & ~_is_null(x) & _try_get(x, "$", "smallint").isNull())
+            bad = bad | (_present(f) & _try_get(F.col(_val(f)), "smallint").isNull())
         reason = reason.when(bad, F.lit(f"{f} has a wrong type"))
     return reason
 
 
-def event_time_micros(v: Column) -> Column:
-    """eventTime as epoch microseconds: numbers are cut (not rounded) to microseconds,
-    text must be ISO-8601 with a zone."""
-    et = _get(v, "eventTime")
-    t = _type(et)
-    dec = _try_get(et, "$", "decimal(38,18)")
-    scaled = dec * F.lit(1_000_000)
-    from_number = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)).cast("long")
-    text = _try_get(et, "$", "string")
-    from_text = F.when(text.rlike(ISO_WITH_ZONE), F.unix_micros(F.try_to_timestamp(text)))
-    return F.when(_is_number(t), from_number).when(t == F.lit("STRING"), from_text)
-
-
-def _float_field(v: Column, field: str) -> Column:
-    x = _get(v, field)
-    t = _type(x)
-    num = _try_get(x, "$", "double").cast("float")
-    return F.when(x.isNull() | _is_null(x), F.lit(0.0).cast("float")) \
-            .when(t == F.lit("STRING"), F.lit(float("nan")).cast("float")) \
-            .otherwise(num)
+def _float_field(field: str) -> Column:
+    x, t = F.col(_val(field)), F.col(_typ(field))
+    return (F.when(~_present(field), F.lit(0.0).cast("float"))
+             .when(t == F.lit("STRING"), F.lit(float("nan")).cast("float"))
+             .otherwise(_try_get(x, "double").cast("float")))
 
 
-def _int_field(v: Column, field: str, dtype: str) -> Column:
-    x = _get(v, field)
-    return F.coalesce(_try_get(x, "$", dtype), F.lit(0).cast(dtype))
+def _int_field(field: str, dtype: str) -> Column:
+    return F.coalesce(_try_get(F.col(_val(field)), dtype), F.lit(0).cast(dtype))
 
 
-def decoded_columns(v: Column) -> list[Column]:
+def decoded_columns() -> list[Column]:
     """The ten ride columns of a good payload; missing optional fields become 0."""
     return [
-        _try_get(_get(v, "rideId"), "$", "bigint").alias("ride_id"),
-        _try_get(_get(v, "isStart"), "$", "boolean").alias("is_start"),
-        F.timestamp_micros(event_time_micros(v)).alias("event_time"),
-        _float_field(v, "startLon").alias("start_lon"),
-        _float_field(v, "startLat").alias("start_lat"),
-        _float_field(v, "endLon").alias("end_lon"),
-        _float_field(v, "endLat").alias("end_lat"),
-        _int_field(v, "passengerCnt", "smallint").alias("passenger_cnt"),
-        _int_field(v, "taxiId", "bigint").alias("taxi_id"),
-        _int_field(v, "driverId", "bigint").alias("driver_id"),
+        _try_get(F.col(_val("rideId")), "bigint").alias("ride_id"),
+        _try_get(F.col(_val("isStart")), "boolean").alias("is_start"),
+        F.timestamp_micros(F.col("_wet_us")).alias("event_time"),
+        *[_float_field(f).alias(WIRE_TO_COLUMN[f]) for f in COORDINATES],
+        _int_field("passengerCnt", "smallint").alias("passenger_cnt"),
+        _int_field("taxiId", "bigint").alias("taxi_id"),
+        _int_field("driverId", "bigint").alias("driver_id"),
     ]
 
 
+def helper_columns() -> list[str]:
+    return ["_wtext", "_wjson", "_wet_us"] + [_val(f) for f in WIRE_FIELDS] + [_typ(f) for f in WIRE_FIELDS]
+
+
 def wire_event_time(ts) -> Column:
     """Epoch seconds with exactly nine decimals: microseconds followed by three zeros."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -157,4 +156,3 @@ def encode_payload(prefix: str = "") -> Column:
         F.col(f"{p}driver_id").alias("driverId"),
     )
     return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
-

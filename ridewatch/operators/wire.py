@@ -14,16 +14,36 @@ from ridewatch.schemas import RIDE_EVENT_COLUMNS, RIDE_TOPIC
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset"] + RIDE_EVENT_COLUMNS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan that has fewer splits than cores, so CPU-bound decoding uses them all.
+
+    A large topic already arrives in many splits and is left alone; streams are left alone too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def classify(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Parse every payload once and attach ``_v`` (the parsed JSON) and ``reason`` (null when good)."""
-    value = F.col(value_col)
-    parsed = messages.withColumn("_v", wire.parse_payload(value))
-    return parsed.withColumn("reason", wire.reject_reason(value, F.col("_v")))
+    """Parse every payload once; add the parsed fields and ``reason`` (null when good)."""
+    parsed = wire.parse_fields(spread(messages), value_col)
+    return parsed.withColumn("reason", wire.reject_reason(value_col))
+
+
+def keep_where(df: DataFrame, cond, columns: list) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, projected to ``columns``.
+
+    Written as an inline of a one-element array instead of a filter: a filter
+    on ``reason`` would be pushed below the parsing projections, with the
+    whole parse inlined into its condition and evaluated again per check.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*columns)))))
 
 
-def decode_good(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", *wire.decoded_columns(F.col("_v")))
+def decode_good(classified: DataFrame, extra: list | None = None) -> DataFrame:
+    cols = [F.col("kafka_partition"), F.col("kafka_offset")] + [F.col(c) for c in (extra or [])] + wire.decoded_columns()
+    return keep_where(classified, F.col("reason").isNull(), cols)
 
 
 def ingest_ride_json(messages: DataFrame) -> DataFrame:
@@ -34,8 +54,8 @@ def ingest_ride_json(messages: DataFrame) -> DataFrame:
 def ingest_rejects(messages: DataFrame) -> DataFrame:
     """Every message that does not decode, with its raw bytes and the reason."""
     c = classify(messages)
-    return c.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", F.col("msg_value").alias("raw"), "reason")
+    return keep_where(c, F.col("reason").isNotNull(),
+                      [F.col("kafka_partition"), F.col("kafka_offset"), F.col("msg_value").alias("raw"), F.col("reason")])
 
 
 def export_ride_json(events: DataFrame) -> DataFrame:
@@ -63,7 +83,7 @@ def message_delay_stats(messages: DataFrame, late_after_s: float = 60.0) -> Data
     time and append time, late messages and rejects; one pass, partial aggregation per hour."""
     c = classify(messages)
     good = F.col("reason").isNull()
-    delay = F.when(good, (micros("append_time") - wire.event_time_micros(F.col("_v"))) / F.lit(float(MICROS_PER_SECOND)))
+    delay = F.when(good, (micros("append_time") - F.col("_wet_us")) / F.lit(float(MICROS_PER_SECOND)))
     keyed = c.select("kafka_partition", floor_to("append_time", MICROS_PER_HOUR).alias("hour"), good.alias("_good"),
                      delay.alias("_delay"))
     return keyed.groupBy("kafka_partition", "hour").agg(
@@ -84,8 +104,7 @@ def late_events(messages: DataFrame, delay_s: float = 60.0, num_partitions: int
     table of one row per partition) completes it.
     """
     from ridewatch.operators.ordering import running_max_before
-    ev = ingest_ride_json(messages).join(messages.select("kafka_partition", "kafka_offset", "append_time"),
-                                         on=["kafka_partition", "kafka_offset"], how="inner")
+    ev = decode_good(classify(messages), extra=["append_time"])
     order = [F.col("append_time"), F.col("kafka_partition"), F.col("kafka_offset")]
     with_max = running_max_before(ev, order, F.col("event_time"), "max_before", num_partitions)
     lateness = (micros("max_before") - micros("event_time")) / F.lit(float(MICROS_PER_SECOND))

@@ -73,8 +73,9 @@ def topic_ingest_job(spark: SparkSession, folder: str, output: str | None = None
     base = output or scratch_path(spark, "topic_ingest")
     messages = tables.ride_messages(spark, folder)
     classified = wire.classify(messages)
-    rejects = classified.where("reason IS NOT NULL").select(
-        "kafka_partition", "kafka_offset", classified.msg_value.alias("raw"), "reason")
+    rejects = wire.keep_where(classified, classified.reason.isNotNull(),
+                              [classified.kafka_partition, classified.kafka_offset, classified.msg_value.alias("raw"),
+                               classified.reason])
     rejects.write.mode("overwrite").parquet(f"{base}/rejects")
     events = wire.decode_good(classified)
     written = write_partitioned(events, f"{base}/events", "event_date", "event_time")
