@@ -1,0 +1,207 @@
+"""Replay of the established per-record alert function over the ride topic.
+
+The established streaming job keeps one stored event per ride and one
+event-time timer per START, advances its watermark after every record (the
+largest event time so far minus 60 s minus 1 ms) and fires timers before the
+next record is handled. It has known flaws that this replay reproduces
+instead of fixing: a repeated START clears the stored event but leaves its
+timer, so a later END is stored and the timer raises a false alert; an END
+that arrives after the timer fired stays stored for ever; a timer that fires
+with nothing stored dereferences null, and an END arriving after another END
+throws. Both of the last two stop that job; they are reported as failures
+with their position, and every alert records whether it comes after the
+first failure.
+
+The replay is a Spark job, not a simulator loop: the watermark in force at
+each message is a running maximum over the arrival order (range partitioned,
+no single task sees the whole topic); each ride's few messages are folded in
+order by a JVM ``aggregate`` over a sorted array; and the message whose
+arrival fired a timer is found by ordering deadlines among the watermark
+values.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ridewatch.operators import wire
+from ridewatch.operators.ordering import running_max_before, sequence_within
+
+LIMIT_MS = 2 * 60 * 60 * 1000
+LIMIT_US = LIMIT_MS * 1000
+DELAY_MS = 60_000
+
+_OUT = "struct<cause:string,ride_id:bigint,seq:bigint,timer:bigint>"
+_ACC = (f"struct<has:boolean,s_start:boolean,s_us:bigint,s_ms:bigint,timers:array<bigint>,"
+        f"out:array<{_OUT}>,fails:array<{_OUT}>>")
+
+
+def arrivals(messages: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Decoded messages in arrival order with ``seq`` and the watermark before (``wb``) and after (``wa``) each."""
+    ev = wire.decode_good(wire.classify(messages), extra=["append_time"])
+    ev = ev.select("kafka_partition", "kafka_offset", "append_time", "ride_id", "is_start",
+                   F.unix_micros("event_time").alias("us"), F.unix_millis("event_time").alias("ms"))
+    order = [F.col("append_time"), F.col("kafka_partition"), F.col("kafka_offset")]
+    numbered = sequence_within(ev, [], order, "seq")
+    with_max = running_max_before(numbered, [F.col("seq")], F.col("ms"), "_max_before")
+    lag = delay_ms + 1
+    return with_max.select("*", (F.col("_max_before") - F.lit(lag)).alias("wb"),
+                           (F.greatest(F.col("_max_before"), F.col("ms")) - F.lit(lag)).alias("wa")).drop("_max_before")
+
+
+def _struct_out(cause: str, ride: Column, seq: Column, timer: Column) -> Column:
+    return F.struct(F.lit(cause).alias("cause"), ride.cast("bigint").alias("ride_id"),
+                    seq.cast("bigint").alias("seq"), timer.cast("bigint").alias("timer"))
+
+
+def _fire(acc: Column, fire: Column, ride: Column) -> tuple[Column, Column, Column]:
+    """Fire the timers in ``fire``: the first one alerts if an event is stored, the others find nothing."""
+    n = F.size(fire)
+    first = F.array_min(fire)
+    out = F.when((n > 0) & acc["has"], F.concat(acc["out"], F.array(_struct_out("timer", ride, F.lit(None), first)))) \
+           .otherwise(acc["out"])
+    empty = F.when(acc["has"], F.slice(F.array_sort(fire), 2, F.greatest(n - 1, F.lit(0)))).otherwise(fire)
+    fails = F.concat(acc["fails"], F.transform(empty, lambda t: _struct_out("timer_without_state", ride, F.lit(None), t)))
+    has = F.when(n > 0, F.lit(False)).otherwise(acc["has"])
+    return has, out, fails
+
+
+def _step(acc: Column, e: Column, ride: Column) -> Column:
+    wb = e["wb"]
+    fire = F.when(wb.isNull(), F.array().cast("array<bigint>")).otherwise(F.filter(acc["timers"], lambda t: t <= wb))
+    keep = F.when(wb.isNull(), acc["timers"]).otherwise(F.filter(acc["timers"], lambda t: t > wb))
+    has, out, fails = _fire(acc, fire, ride)
+    start = e["is_start"]
+    stored_start = acc["s_start"]
+    # Nothing stored: store the event; a START registers its deadline timer.
+    first_timers = F.when(start, F.array_distinct(F.concat(keep, F.array(e["ms"] + F.lit(LIMIT_MS))))).otherwise(keep)
+    # A START meets a stored event: compare stored time against it, then clear (its own timer is never set).
+    start_long = (acc["s_us"] - e["us"]) > F.lit(LIMIT_US)
+    # An END meets a stored START: delete the START's timer, compare, clear.
+    end_long = (e["us"] - acc["s_us"]) > F.lit(LIMIT_US)
+    end_timers = F.array_remove(keep, acc["s_ms"] + F.lit(LIMIT_MS))
+    new_out = (F.when(~has, out)
+                .when(start, F.when(start_long, F.concat(out, F.array(_struct_out("start", ride, e["seq"], F.lit(None)))))
+                               .otherwise(out))
+                .when(stored_start, F.when(end_long, F.concat(out, F.array(_struct_out("end", ride, e["seq"], F.lit(None)))))
+                                     .otherwise(out))
+                .otherwise(out))
+    new_fails = F.when(has & ~start & ~stored_start,
+                       F.concat(fails, F.array(_struct_out("end_after_end", ride, e["seq"], F.lit(None))))).otherwise(fails)
+    # An END after a stored END throws: the event is not applied.
+    end_after_end = has & ~start & ~stored_start
+    new_has = F.when(~has, F.lit(True)).when(end_after_end, F.lit(True)).otherwise(F.lit(False))
+    new_s_start = F.when(~has, start).otherwise(stored_start)
+    new_s_us = F.when(~has, e["us"]).otherwise(acc["s_us"])
+    new_s_ms = F.when(~has, e["ms"]).otherwise(acc["s_ms"])
+    new_timers = F.when(~has, first_timers).when(start, keep).when(stored_start, end_timers).otherwise(keep)
+    return F.struct(new_has.alias("has"), new_s_start.alias("s_start"), new_s_us.alias("s_us"), new_s_ms.alias("s_ms"),
+                    new_timers.alias("timers"), new_out.alias("out"), new_fails.alias("fails"))
+
+
+def _finish(acc: Column, ride: Column, flush: bool) -> Column:
+    if not flush:
+        return F.struct(acc["out"].alias("out"), acc["fails"].alias("fails"))
+    _, out, fails = _fire(acc, acc["timers"], ride)
+    return F.struct(out.alias("out"), fails.alias("fails"))
+
+
+def replay_alert_function(messages: DataFrame, flush: bool = True, delay_ms: int = DELAY_MS) -> tuple[DataFrame, DataFrame]:
+    """Alerts and failures of the per-record alert function, and the arrivals table they refer to.
+
+    Returns ``(outcomes, arrivals)``. ``outcomes`` has one row per alert or
+    failure: cause, ride_id, seq (the message handled when it happened) or
+    timer (the deadline that fired), and ``fired_seq``: for timers, the first
+    message after whose arrival the watermark reached the deadline (null when
+    only the end-of-input flush reaches it).
+    """
+    arr = arrivals(messages, delay_ms)
+    per_ride = arr.groupBy("ride_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "is_start", "us", "ms", "wb"))).alias("_ev"))
+    init = F.lit(None).cast(_ACC)
+    init = F.struct(F.lit(False).alias("has"), F.lit(None).cast("boolean").alias("s_start"),
+                    F.lit(None).cast("bigint").alias("s_us"), F.lit(None).cast("bigint").alias("s_ms"),
+                    F.array().cast("array<bigint>").alias("timers"),
+                    F.array().cast(f"array<{_OUT}>").alias("out"), F.array().cast(f"array<{_OUT}>").alias("fails"))
+    ride = F.col("ride_id")
+    folded = per_ride.select(F.aggregate("_ev", init, lambda acc, e: _step(acc, e, ride),
+                                         lambda acc: _finish(acc, ride, flush)).alias("_r"))
+    outcomes = folded.select(F.explode(F.concat("_r.out", "_r.fails")).alias("o")).select("o.*")
+    return _locate_timers(outcomes, arr), arr
+
+
+def _locate_timers(outcomes: DataFrame, arr: DataFrame) -> DataFrame:
+    """For each fired deadline, the first message whose watermark reached it.
+
+    Deadlines and watermark values are ordered together (deadlines before
+    equal watermarks); the answer is the smallest arrival position among the
+    watermark rows after the deadline, a running maximum of negated positions
+    in reverse order.
+    """
+    timers = outcomes.where(F.col("timer").isNotNull()).select(F.col("timer").alias("_v"), F.lit(0).alias("_k"),
+                                                              F.lit(None).cast("bigint").alias("_pos")).distinct()
+    marks = arr.select(F.col("wa").alias("_v"), F.lit(1).alias("_k"), F.col("seq").alias("_pos"))
+    both = timers.unionByName(marks)
+    order = [F.col("_v").desc(), F.col("_k").desc(), F.col("_pos").desc()]
+    found = running_max_before(both, order, F.when(F.col("_k") == 1, -F.col("_pos")), "_neg")
+    fired = found.where(F.col("_k") == 0).select(F.col("_v").alias("timer"), (-F.col("_neg")).alias("fired_seq"))
+    return outcomes.join(fired, on="timer", how="left")
+
+
+def reference_order_alerts(messages: DataFrame, flush: bool = True) -> DataFrame:
+    """Alerts exactly as the per-record alert function emits them over the topic in arrival order.
+
+    One row per alert (a ride may appear more than once): ride_id, cause
+    ('end', 'start' or 'timer'), the triggering message's partition, offset
+    and arrival position, and ``after_failure`` when an earlier message had
+    already stopped that job.
+    """
+    outcomes, arr = replay_alert_function(messages, flush)
+    outcomes = outcomes.withColumn("position", F.coalesce("seq", "fired_seq"))
+    failures = outcomes.where(F.col("cause").isin("timer_without_state", "end_after_end"))
+    first_fail = failures.agg(F.min(F.coalesce("position", F.lit(2 ** 62)))).first()[0]
+    alerts = outcomes.where(F.col("cause").isin("end", "start", "timer"))
+    where = arr.select(F.col("seq").alias("position"), "kafka_partition", "kafka_offset")
+    located = alerts.join(where, on="position", how="left")
+    after = F.lit(False) if first_fail is None else F.coalesce(F.col("position"), F.lit(2 ** 62)) > F.lit(first_fail)
+    return located.select("ride_id", "cause", "kafka_partition", "kafka_offset", "position", "timer",
+                          after.alias("after_failure"))
+
+
+# The alert sink writes a batch when it holds this many rows, or at this interval.
+SINK_BATCH_ROWS = 5
+SINK_INTERVAL_MS = 200
+
+
+def alert_emission_latency(messages: DataFrame, batch_rows: int = SINK_BATCH_ROWS,
+                           interval_ms: int = SINK_INTERVAL_MS) -> DataFrame:
+    """Per alert of the per-record job, the delay from the arrival of the message that made the
+    ride alertable to the alert reaching the table.
+
+    The trigger is the message whose handling emitted the alert: the END (or
+    late START) of a long ride, or, for a deadline, the first message whose
+    arrival moved the watermark past it. Arrival is the broker append time and
+    handling is taken as immediate. The table write follows the sink's
+    batching: a batch is written when it holds ``batch_rows`` alerts, and
+    otherwise at the end of its ``interval_ms`` flush period. Alerts fired
+    only by the end-of-input flush have no trigger and are left out.
+    """
+    outcomes, arr = replay_alert_function(messages, flush=False)
+    alerts = outcomes.where(F.col("cause").isin("end", "start", "timer")) \
+                     .select("ride_id", "cause", F.coalesce("seq", "fired_seq").alias("position"))
+    where = arr.select(F.col("seq").alias("position"), "kafka_partition", "kafka_offset",
+                       F.col("append_time").alias("arrived_at"))
+    timed = alerts.join(where, on="position", how="inner").withColumn(
+        "_tick", F.floor(F.unix_millis("arrived_at") / F.lit(interval_ms)).cast("long"))
+    ranked = sequence_within(timed, ["_tick"], [F.col("position"), F.col("ride_id")], "_rank")
+    sizes = ranked.groupBy("_tick").agg(F.count(F.lit(1)).alias("_n"))
+    closer = ranked.select("_tick", F.col("_rank").alias("_close_rank"), F.col("arrived_at").alias("_close_at"))
+    with_n = ranked.join(sizes, on="_tick", how="inner").withColumn(
+        "_close_rank", (F.floor((F.col("_rank") - 1) / F.lit(batch_rows)) + 1).cast("long") * F.lit(batch_rows))
+    joined = with_n.join(closer, on=["_tick", "_close_rank"], how="left")
+    tick_end = F.timestamp_millis((F.col("_tick") + 1) * F.lit(interval_ms))
+    written = F.when(F.col("_close_rank") <= F.col("_n"), F.col("_close_at")).otherwise(tick_end)
+    return joined.select("ride_id", "cause", "kafka_partition", "kafka_offset", "arrived_at",
+                         written.alias("written_at"),
+                         ((F.unix_micros(written) - F.unix_micros("arrived_at")) / F.lit(1000.0)).alias("latency_ms"))

@@ -1,0 +1,18 @@
+"""Queries replaying the established per-record alert function over ``ride_messages``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridewatch.operators import source_order
+from ridewatch.sources import tables
+
+
+def reference_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts exactly as the per-record function emits them, flaws included, in arrival order."""
+    return source_order.reference_order_alerts(tables.ride_messages(spark, folder))
+
+
+def alert_emission_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per alert, the delay from the triggering message's arrival to the alert's table write."""
+    return source_order.alert_emission_latency(tables.ride_messages(spark, folder))

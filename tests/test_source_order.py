@@ -1,0 +1,93 @@
+"""The per-record replay of the established alert function, case by case."""
+
+import datetime as dt
+import json
+
+import pytest
+
+from ridewatch.operators import source_order
+
+T0 = dt.datetime(2020, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
+OTHER = 999
+
+
+def _msg(ride, start, minutes, ms=0):
+    t = T0 + dt.timedelta(minutes=minutes, milliseconds=ms)
+    us = (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    seconds = f"{us // 1_000_000}.{us % 1_000_000:06d}000"
+    body = json.dumps({"rideId": ride, "isStart": start, "eventTime": 0, "startLon": -74.0, "startLat": 40.75,
+                       "endLon": -73.9, "endLat": 40.7, "passengerCnt": 1, "taxiId": 7, "driverId": 7})
+    return body.replace('"eventTime": 0', f'"eventTime": {seconds}')
+
+
+def S(minutes, ms=0):
+    return _msg(1, True, minutes, ms)
+
+
+def E(minutes, ms=0):
+    return _msg(1, False, minutes, ms)
+
+
+def W(minutes):
+    """Another ride's event that moves the watermark to ``minutes`` (60 s + 1 ms behind it)."""
+    return _msg(OTHER, True, minutes, 60_001)
+
+
+def _run(spark, payloads, flush=True):
+    rows = [(0, i, T0 + dt.timedelta(seconds=i), "taxi-event", None, p.encode()) for i, p in enumerate(payloads)]
+    msgs = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, append_time timestamp, topic string, "
+                                       "msg_key binary, msg_value binary")
+    outcomes, _ = source_order.replay_alert_function(msgs, flush=flush)
+    return sorted((r.cause, r.seq) for r in outcomes.where(f"ride_id = 1").collect())
+
+
+CASES = {
+    "short": ([S(0), E(30)], []),
+    "short_end_first": ([E(30), S(0)], []),
+    "long": ([S(0), E(180)], [("end", 2)]),
+    "long_end_first": ([E(180), S(0)], [("start", 2)]),
+    "exactly_two_hours": ([S(0), E(120)], []),
+    "just_over": ([S(0), E(120, 1)], [("end", 2)]),
+    "end_lost": ([S(0), W(119), W(120)], [("timer", None)]),
+    "end_after_timer": ([S(0), W(120), E(180)], [("timer", None)]),
+    "short_end_very_late": ([S(0), W(120), E(30)], [("timer", None)]),
+    "start_lost": ([E(30)], []),
+    "late_end_before_deadline": ([S(0), W(60), W(61), E(30)], []),
+    "late_start_no_end": ([W(300), W(301), S(0)], [("timer", None)]),
+    "negative_duration": ([S(30), E(0)], []),
+    "duplicate_start": ([S(0), S(0), E(30)], [("timer", None)]),
+    "duplicate_start_no_end": ([S(0), S(0)], [("timer_without_state", None)]),
+    "duplicate_end": ([E(30), E(30), S(0)], [("end_after_end", 2)]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_cases(spark, name):
+    payloads, want = CASES[name]
+    assert _run(spark, payloads) == want
+
+
+def test_end_after_timer_leaks_state_without_second_alert(spark):
+    # The END arriving after the timer is stored; a later flush finds no timer for it.
+    assert _run(spark, [S(0), W(120), E(180), W(400)]) == [("timer", None)]
+
+
+def test_no_flush_leaves_deadline_pending(spark):
+    assert _run(spark, [S(0), W(30)], flush=False) == []
+    assert _run(spark, [S(0), W(30)], flush=True) == [("timer", None)]
+
+
+def test_emission_latency_follows_sink_batching(spark):
+    # Six long rides ending in the same instant: five fill a batch, the sixth waits for the interval.
+    payloads = []
+    for ride in range(1, 7):
+        payloads.append(_msg(ride, True, 0))
+    for ride in range(1, 7):
+        payloads.append(_msg(ride, False, 121))
+    rows = [(0, i, T0 + dt.timedelta(milliseconds=10 * i), "taxi-event", None, p.encode()) for i, p in enumerate(payloads)]
+    msgs = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, append_time timestamp, topic string, "
+                                       "msg_key binary, msg_value binary")
+    got = source_order.alert_emission_latency(msgs).orderBy("kafka_offset").collect()
+    assert [r.cause for r in got] == ["end"] * 6
+    # Arrivals at 60..110 ms after T0 share the first 200 ms period.
+    assert [r.latency_ms for r in got] == [40.0, 30.0, 20.0, 10.0, 0.0, 90.0]
