@@ -67,7 +67,7 @@ def ride_headings(events: DataFrame) -> DataFrame:
 
 
 def earliest_points(events: DataFrame, start: bool) -> DataFrame:
-    """Per ride, the earliest START (or END) row: its time, driver and point.
+    """Per ride, the earliest START (or END) row: its time, driver, taxi and point.
 
     Ties on time go to the smallest longitude, then latitude. One aggregation
     on ``ride_id``; the struct minimum orders by time, lon, lat.
@@ -82,15 +82,43 @@ def earliest_points(events: DataFrame, start: bool) -> DataFrame:
                       F.col("_r.taxi_id").alias("taxi_id"))
 
 
+def ride_endpoints(events: DataFrame) -> DataFrame:
+    """Per ride, in one aggregation: the earliest START row (time, start point, driver, taxi),
+    the earliest END row (time, end point), and the smallest driver and taxi ids of its STARTs.
+
+    Ties on time go to the smallest longitude, then latitude.
+    """
+    is_start = F.col("is_start")
+    s = F.struct(F.col("event_time").alias("t"), F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat"),
+                 F.col("driver_id").alias("driver_id"), F.col("taxi_id").alias("taxi_id"))
+    e = F.struct(F.col("event_time").alias("t"), F.col("end_lon").alias("lon"), F.col("end_lat").alias("lat"))
+    agg = events.groupBy("ride_id").agg(
+        F.min(F.when(is_start, s)).alias("_s"), F.min(F.when(~is_start, e)).alias("_e"),
+        F.min(F.when(is_start, F.col("driver_id"))).alias("driver_id"),
+        F.min(F.when(is_start, F.col("taxi_id"))).alias("taxi_id"))
+    return agg.select("ride_id", F.col("_s.t").alias("start_time"), F.col("_s.lon").alias("slon"),
+                      F.col("_s.lat").alias("slat"), F.col("_s.driver_id").alias("row_driver_id"),
+                      F.col("_s.taxi_id").alias("row_taxi_id"), F.col("_e.t").alias("end_time"),
+                      F.col("_e.lon").alias("elon"), F.col("_e.lat").alias("elat"), "driver_id", "taxi_id")
+
+
 def pickup_cell_counts(events: DataFrame, grid: G.Grid = G.CITY) -> DataFrame:
-    """Pick-ups and drop-offs per grid cell and UTC hour, for points in the area."""
-    def side(start: bool, name: str) -> DataFrame:
-        pts = earliest_points(events, start).where(G.in_area("lon", "lat", grid))
-        return pts.select(G.grid_cell("lon", "lat", grid).alias("cell"), utc_hour("event_time").alias("hour"),
-                          F.lit(1 if start else 0).alias("_p"), F.lit(0 if start else 1).alias("_d"))
-    both = side(True, "pickups").unionByName(side(False, "dropoffs"))
-    return both.groupBy("cell", "hour").agg(F.sum("_p").cast("long").alias("pickups"),
-                                            F.sum("_d").cast("long").alias("dropoffs"))
+    """Pick-ups and drop-offs per grid cell and UTC hour, for points in the area.
+
+    One aggregation per ride gives both endpoints; each ride then expands to
+    at most a pick-up and a drop-off row before the per-(cell, hour) count.
+    """
+    ends = ride_endpoints(events)
+
+    def side(t, lon, lat, pick: int):
+        return F.when(F.col(t).isNotNull() & G.in_area(lon, lat, grid),
+                      F.struct(G.grid_cell(lon, lat, grid).alias("cell"), utc_hour(t).alias("hour"),
+                               F.lit(pick).alias("_p"), F.lit(1 - pick).alias("_d")))
+
+    both = ends.select(F.explode(F.array_compact(F.array(side("start_time", "slon", "slat", 1),
+                                                         side("end_time", "elon", "elat", 0)))).alias("x"))
+    return both.groupBy("x.cell", "x.hour").agg(F.sum("x._p").cast("long").alias("pickups"),
+                                                F.sum("x._d").cast("long").alias("dropoffs"))
 
 
 def daily_pickups(events: DataFrame, grid: G.Grid = G.CITY) -> DataFrame:
@@ -152,27 +180,29 @@ def place_pickups(events: DataFrame, places: DataFrame, radius_km: float = 0.25,
 
 
 def od_cell_flows(events: DataFrame, fares: DataFrame, factor: int = 10, grid: G.Grid = G.CITY) -> DataFrame:
-    """Completed rides between coarse cells per day, with mean minutes and mean fare."""
-    s = earliest_points(events, True).select("ride_id", F.col("event_time").alias("s"),
-                                             F.col("lon").alias("slon"), F.col("lat").alias("slat"))
-    e = earliest_points(events, False).select("ride_id", F.col("event_time").alias("e"),
-                                              F.col("lon").alias("elon"), F.col("lat").alias("elat"))
-    rides = s.join(e, on="ride_id", how="inner").where(G.in_area("slon", "slat", grid) & G.in_area("elon", "elat", grid))
+    """Completed rides between coarse cells per day, with mean minutes and mean fare.
+
+    The rides come from one aggregation of the events per ride; fares are
+    reduced per ride (sum and count of distinct rows) before the join, so the
+    final per-(day, origin, destination) aggregation sees one row per ride.
+    """
+    ends = ride_endpoints(events).where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    rides = ends.where(G.in_area("slon", "slat", grid) & G.in_area("elon", "elat", grid))
 
     def coarse(lon, lat):
-        return (F.floor(G.grid_x(lon, grid) / F.lit(factor)) + F.lit(1000) * F.floor(G.grid_y(lat, grid) / F.lit(factor))).cast("int")
+        return (F.floor(G.grid_x(lon, grid) / F.lit(factor))
+                + F.lit(1000) * F.floor(G.grid_y(lat, grid) / F.lit(factor))).cast("int")
 
-    rides = rides.select("ride_id", utc_date("s").alias("day"), coarse("slon", "slat").alias("origin"),
+    rides = rides.select("ride_id", utc_date("start_time").alias("day"), coarse("slon", "slat").alias("origin"),
                          coarse("elon", "elat").alias("destination"),
-                         ((micros("e") - micros("s")) / F.lit(float(MICROS_PER_MINUTE))).alias("minutes"))
-    flows = rides.groupBy("day", "origin", "destination").agg(F.count(F.lit(1)).alias("rides"),
-                                                             F.avg("minutes").alias("mean_minutes"))
-    fare_rows = fares.distinct().select("ride_id", "total_fare")
-    fare_means = (fare_rows.join(rides.select("ride_id", "day", "origin", "destination"), on="ride_id", how="inner")
-                  .groupBy("day", "origin", "destination")
-                  .agg(F.avg(F.col("total_fare").cast("double")).alias("mean_fare")))
-    return flows.join(fare_means, on=["day", "origin", "destination"], how="left") \
-                .select("day", "origin", "destination", "rides", "mean_minutes", "mean_fare")
+                         ((micros("end_time") - micros("start_time")) / F.lit(float(MICROS_PER_MINUTE))).alias("minutes"))
+    per_ride = (fares.select("ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare")
+                .distinct().groupBy("ride_id")
+                .agg(F.sum(F.col("total_fare").cast("double")).alias("_fsum"), F.count(F.lit(1)).alias("_fn")))
+    joined = rides.join(per_ride, on="ride_id", how="left")
+    return joined.groupBy("day", "origin", "destination").agg(
+        F.count(F.lit(1)).alias("rides"), F.avg("minutes").alias("mean_minutes"),
+        (F.sum("_fsum") / F.sum("_fn")).alias("mean_fare"))
 
 
 ROUTE_SCHEMA = "ride_id long, seq int, cell int"

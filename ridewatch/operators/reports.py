@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridewatch.functions import geo as G
 from ridewatch.functions.timeutil import (MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, TWO_HOURS_US,
                                           micros, to_limit_us, utc_date, utc_hour_of_day)
-from ridewatch.operators.geo import earliest_points
+from ridewatch.operators.geo import ride_endpoints
 from ridewatch.operators.pairing import END_TIME, START_TIME, over_limit, ride_pairs, ride_summary
 
 
@@ -36,15 +36,10 @@ def driver_daily_summary(events: DataFrame, fares: DataFrame, limit=TWO_HOURS_US
 
 
 def completed_rides_with_points(events: DataFrame) -> DataFrame:
-    """Rides with both sides: driver and taxi of the START row, earliest START's start point and
-    earliest END's end point (ties on time to the smallest lon, then lat)."""
-    s = earliest_points(events, True).select("ride_id", F.col("event_time").alias("start_time"),
-                                             F.col("lon").alias("slon"), F.col("lat").alias("slat"),
-                                             F.col("driver_id").alias("row_driver_id"), F.col("taxi_id").alias("row_taxi_id"))
-    e = earliest_points(events, False).select("ride_id", F.col("event_time").alias("end_time"),
-                                              F.col("lon").alias("elon"), F.col("lat").alias("elat"))
-    who = ride_summary(events).select("ride_id", "driver_id", "taxi_id")
-    return s.join(e, on="ride_id", how="inner").join(who, on="ride_id", how="inner")
+    """Rides with both sides, from one aggregation per ride: times, earliest START's start point
+    and earliest END's end point, the START row's driver and taxi and the smallest of each."""
+    ends = ride_endpoints(events)
+    return ends.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
 
 
 def driver_distance_totals(events: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def overdue_rides_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     markers = ride_event_markers(spark, source.schema, alerts.MARKER_RIDE_ID)
     # The join needs a START and an END marker so that both sides' watermarks move.
-    markers = [m.withColumn("is_start", F.lit(flag)) for m in markers for flag in (True, False)]
+    markers = [m.withColumn("is_start", F.lit(True)).unionByName(m.withColumn("is_start", F.lit(False)))
+               for m in markers]
     flush_with_markers(replay, start, markers)
     got = spark.read.parquet(replay.output)
     return got.where(F.col("ride_id") != F.lit(alerts.MARKER_RIDE_ID)).select("ride_id").distinct()

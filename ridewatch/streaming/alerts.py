@@ -53,8 +53,9 @@ class RideAlertProcessor(StatefulProcessor):
             else:
                 first_end = t if first_end is None or t < first_end else first_end
             latest = t if latest is None or t > latest else latest
-        if self.ride.exists():
-            start_us, end_us, alerted, cleanup_ms = self.ride.get()
+        stored = self.ride.get()
+        if stored is not None:
+            start_us, end_us, alerted, cleanup_ms = stored
         else:
             start_us = end_us = cleanup_ms = None
             alerted = False
@@ -85,9 +86,10 @@ class RideAlertProcessor(StatefulProcessor):
         return iter(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        if not self.ride.exists():
+        stored = self.ride.get()
+        if stored is None:
             return iter([])
-        start_us, end_us, alerted, cleanup_ms = self.ride.get()
+        start_us, end_us, alerted, cleanup_ms = stored
         fired = expiredTimerInfo.getExpiryTimeInMs()
         out = []
         if not alerted and start_us is not None and end_us is None and fired == self._deadline_ms(start_us):

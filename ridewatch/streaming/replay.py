@@ -2,11 +2,12 @@
 
 A file stream has no end-of-input signal, so event-time timers that are
 still pending when the data runs out would never fire. A replay therefore
-appends marker rows with a far-future event time under a reserved key to a
+appends a marker row with a far-future event time under a reserved key to a
 marker folder that is unioned with the input, after the input has been
-processed: the first marker moves the watermark past every deadline and the
-second one gives a batch in which the pending timers fire. A checkpoint that
-has been flushed this way must not be reused for live data.
+processed: it moves the watermark past every deadline, and Spark then runs a
+batch without data in which the pending timers fire and closed windows are
+emitted. A checkpoint that has been flushed this way must not be reused for
+live data.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from ridewatch.session import scratch_path
 from ridewatch.sources.tables import stream_folder, stream_table
 
-# Event times of the flush markers: far beyond any real event.
-FLUSH_TIMES = (dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(9000, 1, 2, tzinfo=dt.timezone.utc))
+# Event time of the flush marker: far beyond any real event.
+FLUSH_TIMES = (dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc),)
 
 
 class Replay:
@@ -66,7 +67,7 @@ def run_until_idle(query) -> None:
 
 
 def flush_with_markers(replay: Replay, start_query, marker_frames: list[DataFrame]) -> None:
-    """Start the query, drain the input, then feed each marker in its own batch."""
+    """Start the query, drain the input, then feed each marker and drain again."""
     q = start_query()
     try:
         q.processAllAvailable()
@@ -80,7 +81,7 @@ def flush_with_markers(replay: Replay, start_query, marker_frames: list[DataFram
 
 
 def ride_event_markers(spark: SparkSession, schema, ride_id: int) -> list[DataFrame]:
-    """One far-future END row per flush time, with the reserved ride id, in the table's schema."""
+    """A far-future END row per flush time, with the reserved ride id, in the table's schema."""
     frames = []
     for t in FLUSH_TIMES:
         row = spark.range(1).select(*[
