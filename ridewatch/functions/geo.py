@@ -53,11 +53,16 @@ def valid(*cols) -> Column:
 
 
 def in_area(lon, lat, grid: Grid = CITY) -> Column:
-    """Point-in-box test, edges included, comparing the float values as doubles."""
+    """Point-in-box test, edges included, comparing the float values as doubles.
+
+    A plain conjunction of column-versus-literal comparisons: false (never
+    null) for null or NaN points, and simple enough for Parquet to use the
+    bounds to skip row groups.
+    """
     lon_d, lat_d = _c(lon).cast("double"), _c(lat).cast("double")
     inside = (lon_d >= F.lit(grid.lon_west)) & (lon_d <= F.lit(grid.lon_east)) & \
              (lat_d >= F.lit(grid.lat_south)) & (lat_d <= F.lit(grid.lat_north))
-    return F.coalesce(valid(lon, lat) & inside, F.lit(False))
+    return valid(lon, lat) & inside
 
 
 def grid_x(lon, grid: Grid = CITY) -> Column:

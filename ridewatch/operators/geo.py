@@ -196,8 +196,9 @@ def od_cell_flows(events: DataFrame, fares: DataFrame, factor: int = 10, grid: G
     rides = rides.select("ride_id", utc_date("start_time").alias("day"), coarse("slon", "slat").alias("origin"),
                          coarse("elon", "elat").alias("destination"),
                          ((micros("end_time") - micros("start_time")) / F.lit(float(MICROS_PER_MINUTE))).alias("minutes"))
-    per_ride = (fares.select("ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare")
-                .distinct().groupBy("ride_id")
+    from ridewatch.operators.fares import distinct_by_ride
+    per_ride = (distinct_by_ride(fares.select("ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip",
+                                              "tolls", "total_fare")).groupBy("ride_id")
                 .agg(F.sum(F.col("total_fare").cast("double")).alias("_fsum"), F.count(F.lit(1)).alias("_fn")))
     joined = rides.join(per_ride, on="ride_id", how="left")
     return joined.groupBy("day", "origin", "destination").agg(

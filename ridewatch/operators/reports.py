@@ -23,7 +23,8 @@ def driver_daily_summary(events: DataFrame, fares: DataFrame, limit=TWO_HOURS_US
                          F.when(F.col(END_TIME).isNotNull(),
                                 (micros(END_TIME) - micros(START_TIME)) / F.lit(float(MICROS_PER_MINUTE))).alias("_min"),
                          (F.col(END_TIME).isNull() | over_limit(limit_us)).alias("_alert"))
-    money = (fares.distinct().groupBy("ride_id")
+    from ridewatch.operators.fares import distinct_by_ride
+    money = (distinct_by_ride(fares).groupBy("ride_id")
              .agg(F.sum(F.col("total_fare").cast("double")).alias("_fare"), F.sum(F.col("tip").cast("double")).alias("_tip")))
     joined = rides.join(money, on="ride_id", how="left")
     return joined.groupBy("driver_id", "day").agg(

@@ -86,3 +86,18 @@ def rides_with_fares_stream(events: DataFrame, fares: DataFrame, delay: str = "6
     cond = F.expr(f"_rid = _fid AND _ft >= _rt - INTERVAL {tolerance_s} SECONDS "
                   f"AND _ft <= _rt + INTERVAL {tolerance_s} SECONDS")
     return starts.join(fare_rows, cond, "inner").select("ride", "fare")
+
+
+def driver_sessions_stream(events: DataFrame, gap: str = "30 minutes", delay: str = "60 seconds") -> DataFrame:
+    """Work sessions per driver on a stream: session windows with a gap, emitted once closed.
+
+    A session closes ``gap`` after its last event; ``session_end`` is that
+    closing instant. Rows arriving after their session was emitted are not
+    counted. Distinct rides are counted exactly from the session's rows.
+    """
+    wm = events.withWatermark("event_time", delay)
+    agg = wm.groupBy("driver_id", F.session_window("event_time", gap)).agg(
+        F.count(F.lit(1)).alias("events"), F.collect_set("ride_id").alias("_rides"))
+    return agg.select("driver_id", F.col("session_window.start").alias("session_start"),
+                      F.col("session_window.end").alias("session_end"), "events",
+                      F.size("_rides").cast("long").alias("rides"))

@@ -175,3 +175,14 @@ def test_upsert_is_order_free_and_idempotent(spark, sf_tiny, scratch):
     want = rides.dedup_ride_events(spark, sf_tiny).select("ride_id", "is_start", "event_time")
     got = table.current().select("ride_id", "is_start", "event_time")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_driver_sessions_stream_equals_table(spark, sf_tiny):
+    from ridewatch.plans.streams import _append_replay
+    replay = Replay(spark, "sessions")
+    source = replay.table_stream(sf_tiny, "ride_events")
+    got = _append_replay(spark, "sessions", rollups.driver_sessions_stream(source), replay,
+                         ride_event_markers(spark, source.schema, alerts.MARKER_RIDE_ID))
+    got = got.where(F.col("driver_id") != 0)
+    want = rides.driver_sessions(spark, sf_tiny)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
