@@ -27,8 +27,11 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def _ranged(df: DataFrame, by: list[str], order: list[Column], num_partitions: int | None) -> DataFrame:
-    keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
-    ranged = df.repartitionByRange(_partitions(df, num_partitions), *keys).sortWithinPartitions(*keys)
+    # A random last key splits rows that tie on every real key (repeated copies of one
+    # event, say) over several partitions; their relative order is arbitrary anyway.
+    keys = [F.col(b).asc_nulls_first() for b in by] + list(order) + [F.col("_tie")]
+    df = df.withColumn("_tie", F.rand(17))
+    ranged = df.repartitionByRange(_partitions(df, num_partitions), *keys).sortWithinPartitions(*keys).drop("_tie")
     numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_IDX, F.monotonically_increasing_id())
     # Range bounds come from a sample whose rows depend on the input's order, and
     # the input may itself be a shuffle output; the numbered rows are therefore

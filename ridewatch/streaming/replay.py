@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewatch.session import scratch_path
+from ridewatch.session import prepare_session, scratch_path
 from ridewatch.sources.tables import stream_folder, stream_table
 
 # Event time of the flush marker: far beyond any real event.
@@ -28,6 +28,7 @@ class Replay:
     """Folders of one replay run, all under the session's checkpoint directory."""
 
     def __init__(self, spark: SparkSession, name: str, base: str | None = None):
+        prepare_session(spark)
         self.spark = spark
         self.base = base or scratch_path(spark, name)
         self.markers = f"{self.base}/markers"

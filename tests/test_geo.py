@@ -132,3 +132,22 @@ def test_distinct_drivers_estimate(spark, sf_small):
     j = est.join(exact, ["cell", "day"], "full").collect()
     assert all(r.pickups == r.rides for r in j)
     assert all(abs(r.drivers - r.exact) <= max(1, 0.05 * r.exact) for r in j)
+
+
+def test_route_walk_property():
+    import numpy as np
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    coords = st.tuples(st.integers(0, 250), st.integers(0, 400), st.integers(0, 250), st.integers(0, 400))
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(coords, min_size=1, max_size=20))
+    def check(routes):
+        ids = np.arange(len(routes))
+        a, b, c, d = (np.array([r[i] for r in routes]) for i in range(4))
+        pdf = ops._walk_batch(ids, a, b, c, d, 250, False)
+        for i, r in enumerate(routes):
+            assert list(pdf[pdf.ride_id == i].sort_values("seq")["cell"]) == _walk(*r)
+
+    check()

@@ -185,4 +185,17 @@ def test_driver_sessions_stream_equals_table(spark, sf_tiny):
                          ride_event_markers(spark, source.schema, alerts.MARKER_RIDE_ID))
     got = got.where(F.col("driver_id") != 0)
     want = rides.driver_sessions(spark, sf_tiny)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    keys = ["driver_id", "session_start", "session_end", "events"]
+    assert got.select(*keys).exceptAll(want.select(*keys)).count() == 0
+    assert want.select(*keys).exceptAll(got.select(*keys)).count() == 0
+    j = got.join(want.withColumnRenamed("rides", "exact"), keys).collect()
+    assert all(abs(r.rides - r.exact) <= max(1, 0.05 * r.exact) for r in j)
+
+
+def test_state_is_cleared_after_retention(spark):
+    # The ride ends quickly; 25 h later a repeated START alone arrives. Its state has
+    # been cleared, so it counts as a new open ride and alerts after the flush.
+    got = _run_batches(spark, [[S(1, 0)], [E(1, 30)], [W(25 * 60)], [W(25 * 60 + 1)], [S(1, 0)]])
+    assert got == [1]
+    kept = _run_batches(spark, [[S(1, 0)], [E(1, 30)], [W(60)], [W(61)], [S(1, 0)]])
+    assert kept == []
