@@ -29,6 +29,7 @@ def build_session(app: str = "ridewatch", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.python.unix.domain.socket.enabled": "true",
     }
     if shuffle_partitions:
@@ -42,8 +43,13 @@ def build_session(app: str = "ridewatch", master: str | None = None,
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Set the state-store provider on a live session; streams need RocksDB."""
+    """Set the state store on a live session before a stream starts.
+
+    ``transformWithState`` needs RocksDB; changelog checkpointing commits
+    only the changes of each micro-batch instead of uploading snapshots.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
