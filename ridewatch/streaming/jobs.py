@@ -41,11 +41,12 @@ class AlertJob:
     """
 
     def __init__(self, replay: Replay, messages: DataFrame, jdbc_url: str | None,
-                 idempotent: bool = False):
+                 idempotent: bool = False, jdbc_properties: dict | None = None):
         self.replay = replay
         self.messages = messages
         self.jdbc_url = jdbc_url
         self.idempotent = idempotent
+        self.jdbc_properties = jdbc_properties or {}
         self.rejects_path = f"{replay.base}/rejects"
 
     def _alerts(self) -> DataFrame:
@@ -59,9 +60,10 @@ class AlertJob:
             if self.jdbc_url and not rows.isEmpty():
                 if self.idempotent:
                     from ridewatch.operators.alarm import trimmed
-                    stored = jdbc.read_table(batch.sparkSession, self.jdbc_url).select(trimmed("rideid").alias("rideid"))
+                    stored = jdbc.read_table(batch.sparkSession, self.jdbc_url, properties=self.jdbc_properties) \
+                        .select(trimmed("rideid").alias("rideid"))
                     rows = rows.join(stored, rows.ride_id.cast("string") == stored.rideid, "left_anti")
-                jdbc.append_alerts(rows, self.jdbc_url)
+                jdbc.append_alerts(rows, self.jdbc_url, properties=self.jdbc_properties)
         finally:
             rows.unpersist()
 
