@@ -199,3 +199,38 @@ def test_state_is_cleared_after_retention(spark):
     assert got == [1]
     kept = _run_batches(spark, [[S(1, 0)], [E(1, 30)], [W(60)], [W(61)], [S(1, 0)]])
     assert kept == []
+
+
+def test_open_ride_survives_restart(spark):
+    import os
+    from ridewatch.session import local_os_path
+    replay = Replay(spark, "restart")
+    src = f"{replay.base}/input"
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def add(i, batch):
+        rows = [(r, s, t, -74.0, 40.75, -73.9, 40.7, 1, 7, 7) for r, s, t in batch]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{src}/b{i:03d}")
+        for f in os.listdir(local_os_path(f"{src}/b{i:03d}")):
+            if f.endswith(".parquet"):
+                os.replace(os.path.join(local_os_path(f"{src}/b{i:03d}"), f),
+                           os.path.join(local_os_path(src), f"{i:03d}.parquet"))
+
+    os.makedirs(local_os_path(src), exist_ok=True)
+    out = alerts.long_ride_alerts_stream(replay.folder_stream(src, schema))
+
+    def start():
+        return (out.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", replay.checkpoint("q")).start(replay.output))
+
+    add(0, [S(1, 0), S(2, 0)])
+    q = start()
+    q.processAllAvailable()
+    q.stop()
+    add(1, [E(2, 30)])
+    add(2, [W(125)])
+    add(3, [W(126)])
+    flush_with_markers(replay, start, [])
+    got = spark.read.parquet(replay.output).where(F.col("ride_id") != alerts.MARKER_RIDE_ID)
+    ids = [r.ride_id for r in got.collect() if r.ride_id != OTHER]
+    assert ids == [1]
