@@ -96,6 +96,13 @@ class AlertJob:
         return self.replay.spark.read.parquet(self.replay.output).select("ride_id").distinct()
 
 
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this job wrote itself in the same merge."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def upsert_earliest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into ``target`` keyed by (ride_id, is_start), keeping the earlier event.
 
@@ -115,27 +122,49 @@ def upsert_earliest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 class EventTableUpsert:
     """Keep a Parquet table of one event per (ride_id, is_start) up to date from micro-batches.
 
-    Each merge writes a new version folder ``<path>/v=<n>`` from the previous
-    version and the batch, and the latest version is the table. A batch is
-    first reduced to its earliest row per key, so the merge reads each key
-    at most twice.
+    The table is partitioned by ``ride_range = ride_id div range_size``. Ride
+    ids grow with time, so a batch touches few ranges: each merge reads only
+    the stored rows of the ranges present in the batch (a semi join on the
+    partition column, pruned at run time), merges them with the batch's
+    earliest row per key, stages the result, and replaces just those
+    partitions with Spark's dynamic partition overwrite. Staging is needed
+    because a path cannot be overwritten while it is read. Re-running a merge,
+    as a restarted stream does for its last batch, gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, range_size: int = 1_000_000):
         self.spark = spark
         self.path = path
-        self.version = 0
+        self.range_size = range_size
+        self.merges = 0
 
     def current(self) -> DataFrame | None:
-        if self.version == 0:
+        from ridewatch.session import path_is_dir
+        if not path_is_dir(self.spark, self.path):
             return None
-        return self.spark.read.parquet(f"{self.path}/v={self.version}")
-
-    def merge(self, batch: DataFrame) -> None:
-        merged = upsert_earliest(self.current(), dedup_ride_events(batch))
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={self.version + 1}")
-        self.version += 1
+        return self.spark.read.parquet(self.path).drop("ride_range")
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        cols = batch.columns
+        bucket = (F.col("ride_id") / F.lit(self.range_size)).cast("long")
+        incoming = dedup_ride_events(batch).withColumn("ride_range", bucket)
+        from ridewatch.session import path_is_dir
+        if path_is_dir(self.spark, self.path):
+            stored = self.spark.read.parquet(self.path)
+            ranges = incoming.select("ride_range").distinct()
+            touched = stored.join(ranges, on="ride_range", how="left_semi")
+            merged = upsert_earliest(touched.select(*cols), incoming.select(*cols))
+        else:
+            merged = incoming.select(*cols)
+        merged = merged.withColumn("ride_range", bucket)
+        stage = f"{self.path}_staging/merge-{batch_id if batch_id is not None else self.merges}"
+        merged.write.mode("overwrite").partitionBy("ride_range").parquet(stage)
+        staged = self.spark.read.parquet(stage)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ride_range").parquet(self.path))
+        _delete_own_folder(self.spark, stage)
+        self.merges += 1
 
     def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            self.merge(batch)
+            self.merge(batch, batch_id)

@@ -234,3 +234,19 @@ def test_open_ride_survives_restart(spark):
     got = spark.read.parquet(replay.output).where(F.col("ride_id") != alerts.MARKER_RIDE_ID)
     ids = [r.ride_id for r in got.collect() if r.ride_id != OTHER]
     assert ids == [1]
+
+
+def test_upsert_rewrites_only_touched_ranges(spark, scratch):
+    import glob
+    import os
+    from ridewatch.streaming.jobs import EventTableUpsert
+    table = EventTableUpsert(spark, scratch + "/t", range_size=100)
+    def rows(ids, minute):
+        return spark.createDataFrame(
+            [(i, True, T0 + dt.timedelta(minutes=minute), -74.0, 40.75, -73.9, 40.7, 1, 7, 7) for i in ids], SCHEMA)
+    table.merge(rows([1, 2, 150], 10), 0)
+    old = {f: os.path.getmtime(f) for f in glob.glob(scratch + "/t/ride_range=0/*.parquet")}
+    table.merge(rows([151, 152], 5), 1)
+    assert {f: os.path.getmtime(f) for f in glob.glob(scratch + "/t/ride_range=0/*.parquet")} == old
+    got = {(r.ride_id, r.event_time.minute) for r in table.current().collect()}
+    assert got == {(1, 10), (2, 10), (150, 10), (151, 5), (152, 5)}
