@@ -1,11 +1,8 @@
 """Record schemas: ride events, fares, trips, topic messages and results."""
 
-from pyspark.sql import types as T
-
 RIDE_EVENT_DDL = ("ride_id BIGINT, is_start BOOLEAN, event_time TIMESTAMP, start_lon FLOAT, start_lat FLOAT, "
                   "end_lon FLOAT, end_lat FLOAT, passenger_cnt SMALLINT, taxi_id BIGINT, driver_id BIGINT")
 
-
 RIDE_EVENT_COLUMNS = ["ride_id", "is_start", "event_time", "start_lon", "start_lat",
                       "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id"]
 
@@ -36,6 +33,12 @@ RIDE_TOPIC = "taxi-event"
 ALARM_TABLE = "taxi_alarm"
 
 
-def struct_of(ddl: str) -> T.StructType:
-    from pyspark.sql.types import _parse_datatype_string
-    return _parse_datatype_string(ddl)
+# DDL of every table a folder holds, by table name.
+TABLE_DDL = {
+    "ride_events": RIDE_EVENT_DDL,
+    "ride_fares": FARE_DDL,
+    "trips": TRIP_DDL,
+    "ride_messages": MESSAGE_DDL,
+    "taxi_alarm": ALARM_DDL,
+    "places": PLACE_DDL,
+}
