@@ -250,3 +250,33 @@ def test_upsert_rewrites_only_touched_ranges(spark, scratch):
     assert {f: os.path.getmtime(f) for f in glob.glob(scratch + "/t/ride_range=0/*.parquet")} == old
     got = {(r.ride_id, r.event_time.minute) for r in table.current().collect()}
     assert got == {(1, 10), (2, 10), (150, 10), (151, 5), (152, 5)}
+
+
+def test_topic_replay_stream_continues_after_checkpoint(spark, sf_tiny):
+    import os
+    from ridewatch.operators import wire as wire_ops
+    from ridewatch.session import local_os_path
+    msgs = spark.read.parquet(sf_tiny + "/ride_messages.parquet")
+    first, second = msgs.where("kafka_offset < 20"), msgs.where("kafka_offset >= 20")
+    replay = Replay(spark, "topic_replay")
+    src = f"{replay.base}/topic"
+    first.coalesce(1).write.parquet(f"{src}/part=0")
+    stream = spark.readStream.schema(msgs.schema).parquet(src)
+    out = wire_ops.topic_offset_replay(stream, {0: 5})
+
+    def run():
+        q = (out.writeStream.format("parquet").option("checkpointLocation", replay.checkpoint("t"))
+             .start(replay.output))
+        q.processAllAvailable()
+        q.stop()
+
+    run()
+    n_first = spark.read.parquet(replay.output).count()
+    second.coalesce(1).write.parquet(f"{src}/part=1")
+    run()
+    got = spark.read.parquet(replay.output)
+    want = wire_ops.topic_offset_replay(msgs, {0: 5})
+    assert n_first == wire_ops.topic_offset_replay(first, {0: 5}).count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0
+    assert os.path.isdir(local_os_path(replay.checkpoint("t")))
