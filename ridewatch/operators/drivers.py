@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.functions.timeutil import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros, to_limit_us
+from ridewatch.functions.timeutil import MICROS_PER_SECOND, micros, to_limit_us
 from ridewatch.operators.ordering import running_sum_within, sequence_within
 from ridewatch.operators.pairing import END_TIME, START_TIME, ride_summary
 
