@@ -81,21 +81,24 @@ def running_sum_within(df: DataFrame, by: list[str], order: list, value, name: s
     return joined.withColumn(name, F.col("_before") + F.col("_local")).drop(_PID, _IDX, "_before", "_local", "_val")
 
 
-def running_max_before(df: DataFrame, order: list, value, name: str, num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``, the largest ``value`` over all rows strictly before each row in ``order``.
-
-    The first row gets null. Rows are range partitioned in order; each
-    partition's running maximum is completed by the maximum of all earlier
-    partitions.
+def running_max_before(df: DataFrame, order: list, value, name: str, num_partitions: int | None = None,
+                       smallest: bool = False) -> DataFrame:
+    """Add ``name``, the largest (or with ``smallest``, the smallest) ``value`` over all rows
+    strictly before each row in ``order``; null for the first row.
+
+    Rows are range partitioned in order; each partition's running extreme is
+    completed by the extreme of all earlier partitions (a table of one row per
+    partition). ``value`` may be any orderable type, structs included.
     """
     order = [col_of(o) for o in order]
     value = col_of(value)
+    pick = F.min if smallest else F.max
     ranged = _ranged(df, [], order, num_partitions).withColumn("_val", value)
-    per_part = ranged.groupBy(_PID).agg(F.max("_val").alias("_pmax"))
+    per_part = ranged.groupBy(_PID).agg(pick("_val").alias("_pext"))
     earlier = Window.partitionBy(F.lit(0)).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(_PID, F.max("_pmax").over(earlier).alias("_before"))
+    offsets = per_part.select(_PID, pick("_pext").over(earlier).alias("_before"))
     local_w = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max("_val").over(local_w))
+    local = ranged.withColumn("_local", pick("_val").over(local_w))
     joined = local.join(offsets, on=_PID, how="inner")
-    best = F.greatest(F.col("_before"), F.col("_local"))
-    return joined.withColumn(name, best).drop(_PID, _IDX, "_before", "_local", "_val")
+    both = (F.least if smallest else F.greatest)(F.col("_before"), F.col("_local"))
+    return joined.withColumn(name, both).drop(_PID, _IDX, "_before", "_local", "_val")

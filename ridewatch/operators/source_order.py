@@ -32,19 +32,26 @@ LIMIT_MS = 2 * 60 * 60 * 1000
 LIMIT_US = LIMIT_MS * 1000
 DELAY_MS = 60_000
 
-_OUT = "struct<cause:string,ride_id:bigint,seq:bigint,timer:bigint>"
+_POS = "struct<at:timestamp,part:int,off:bigint>"
+_OUT = f"struct<cause:string,ride_id:bigint,seq:{_POS},timer:bigint>"
 _ACC = (f"struct<has:boolean,s_start:boolean,s_us:bigint,s_ms:bigint,timers:array<bigint>,"
         f"out:array<{_OUT}>,fails:array<{_OUT}>>")
 
 
+def position() -> Column:
+    """A message's place in arrival order: broker append time, then partition, then offset."""
+    return F.struct(F.col("append_time").alias("at"), F.col("kafka_partition").alias("part"),
+                    F.col("kafka_offset").alias("off"))
+
+
 def arrivals(messages: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Decoded messages in arrival order with ``seq`` and the watermark before (``wb``) and after (``wa``) each."""
+    """Decoded messages with their arrival ``seq`` (a position struct) and the watermark
+    before (``wb``) and after (``wa``) each."""
     ev = wire.decode_good(wire.classify(messages), extra=["append_time"])
-    ev = ev.select("kafka_partition", "kafka_offset", "append_time", "ride_id", "is_start",
+    ev = ev.select(position().alias("seq"), "ride_id", "is_start",
                    F.unix_micros("event_time").alias("us"), F.unix_millis("event_time").alias("ms"))
-    order = [F.col("append_time"), F.col("kafka_partition"), F.col("kafka_offset")]
-    numbered = sequence_within(ev, [], order, "seq")
-    with_max = running_max_before(numbered, [F.col("seq")], F.col("ms"), "_max_before")
+    order = [F.col("seq.at"), F.col("seq.part"), F.col("seq.off")]
+    with_max = running_max_before(ev, order, F.col("ms"), "_max_before")
     lag = delay_ms + 1
     return with_max.select("*", (F.col("_max_before") - F.lit(lag)).alias("wb"),
                            (F.greatest(F.col("_max_before"), F.col("ms")) - F.lit(lag)).alias("wa")).drop("_max_before")
@@ -52,7 +59,7 @@ def arrivals(messages: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
 
 def _struct_out(cause: str, ride: Column, seq: Column, timer: Column) -> Column:
     return F.struct(F.lit(cause).alias("cause"), ride.cast("bigint").alias("ride_id"),
-                    seq.cast("bigint").alias("seq"), timer.cast("bigint").alias("timer"))
+                    seq.cast(_POS).alias("seq"), timer.cast("bigint").alias("timer"))
 
 
 def _fire(acc: Column, fire: Column, ride: Column) -> tuple[Column, Column, Column]:
@@ -132,20 +139,20 @@ def replay_alert_function(messages: DataFrame, flush: bool = True, delay_ms: int
 
 
 def _locate_timers(outcomes: DataFrame, arr: DataFrame) -> DataFrame:
-    """For each fired deadline, the first message whose watermark reached it.
+    """For each fired deadline, the first message after whose arrival the watermark reached it.
 
     Deadlines and watermark values are ordered together (deadlines before
-    equal watermarks); the answer is the smallest arrival position among the
-    watermark rows after the deadline, a running maximum of negated positions
-    in reverse order.
+    equal watermarks, larger values first); the answer is the smallest arrival
+    position among the watermark rows ordered before the deadline, that is,
+    with a watermark at or past it.
     """
-    timers = outcomes.where(F.col("timer").isNotNull()).select(F.col("timer").alias("_v"), F.lit(0).alias("_k"),
-                                                              F.lit(None).cast("bigint").alias("_pos")).distinct()
+    timers = outcomes.where(F.col("timer").isNotNull()).select(
+        F.col("timer").alias("_v"), F.lit(0).alias("_k"), F.lit(None).cast(_POS).alias("_pos")).distinct()
     marks = arr.select(F.col("wa").alias("_v"), F.lit(1).alias("_k"), F.col("seq").alias("_pos"))
     both = timers.unionByName(marks)
     order = [F.col("_v").desc(), F.col("_k").desc(), F.col("_pos").desc()]
-    found = running_max_before(both, order, F.when(F.col("_k") == 1, -F.col("_pos")), "_neg")
-    fired = found.where(F.col("_k") == 0).select(F.col("_v").alias("timer"), (-F.col("_neg")).alias("fired_seq"))
+    found = running_max_before(both, order, F.col("_pos"), "_first", smallest=True)
+    fired = found.where(F.col("_k") == 0).select(F.col("_v").alias("timer"), F.col("_first").alias("fired_seq"))
     return outcomes.join(fired, on="timer", how="left")
 
 
@@ -157,16 +164,22 @@ def reference_order_alerts(messages: DataFrame, flush: bool = True) -> DataFrame
     and arrival position, and ``after_failure`` when an earlier message had
     already stopped that job.
     """
-    outcomes, arr = replay_alert_function(messages, flush)
-    outcomes = outcomes.withColumn("position", F.coalesce("seq", "fired_seq"))
+    outcomes, _ = replay_alert_function(messages, flush)
+    # The outcomes feed both the first-failure position and the result; writing
+    # them once to the checkpoint folder keeps the per-ride fold from running twice.
+    outcomes = outcomes.withColumn("position", F.coalesce("seq", "fired_seq")).checkpoint(eager=True)
     failures = outcomes.where(F.col("cause").isin("timer_without_state", "end_after_end"))
-    first_fail = failures.agg(F.min(F.coalesce("position", F.lit(2 ** 62)))).first()[0]
+    first_fail = failures.agg(F.min("position")).first()[0]
     alerts = outcomes.where(F.col("cause").isin("end", "start", "timer"))
-    where = arr.select(F.col("seq").alias("position"), "kafka_partition", "kafka_offset")
-    located = alerts.join(where, on="position", how="left")
-    after = F.lit(False) if first_fail is None else F.coalesce(F.col("position"), F.lit(2 ** 62)) > F.lit(first_fail)
-    return located.select("ride_id", "cause", "kafka_partition", "kafka_offset", "position", "timer",
-                          after.alias("after_failure"))
+    if first_fail is None:
+        after = F.lit(False)
+    else:
+        fail_at = F.struct(F.lit(first_fail.at).cast("timestamp").alias("at"), F.lit(first_fail.part).alias("part"),
+                           F.lit(first_fail.off).cast("bigint").alias("off"))
+        after = F.col("position").isNull() | (F.col("position") > fail_at)
+    return alerts.select("ride_id", "cause", F.col("position.part").alias("kafka_partition"),
+                         F.col("position.off").alias("kafka_offset"), F.col("position.at").alias("arrived_at"),
+                         "timer", after.alias("after_failure"))
 
 
 # The alert sink writes a batch when it holds this many rows, or at this interval.
@@ -187,14 +200,15 @@ def alert_emission_latency(messages: DataFrame, batch_rows: int = SINK_BATCH_ROW
     otherwise at the end of its ``interval_ms`` flush period. Alerts fired
     only by the end-of-input flush have no trigger and are left out.
     """
-    outcomes, arr = replay_alert_function(messages, flush=False)
-    alerts = outcomes.where(F.col("cause").isin("end", "start", "timer")) \
-                     .select("ride_id", "cause", F.coalesce("seq", "fired_seq").alias("position"))
-    where = arr.select(F.col("seq").alias("position"), "kafka_partition", "kafka_offset",
-                       F.col("append_time").alias("arrived_at"))
-    timed = alerts.join(where, on="position", how="inner").withColumn(
-        "_tick", F.floor(F.unix_millis("arrived_at") / F.lit(interval_ms)).cast("long"))
-    ranked = sequence_within(timed, ["_tick"], [F.col("position"), F.col("ride_id")], "_rank")
+    outcomes, _ = replay_alert_function(messages, flush=False)
+    timed = (outcomes.where(F.col("cause").isin("end", "start", "timer"))
+             .select("ride_id", "cause", F.coalesce("seq", "fired_seq").alias("position"))
+             .where(F.col("position").isNotNull())
+             .select("ride_id", "cause", F.col("position.part").alias("kafka_partition"),
+                     F.col("position.off").alias("kafka_offset"), F.col("position.at").alias("arrived_at"))
+             .withColumn("_tick", F.floor(F.unix_millis("arrived_at") / F.lit(interval_ms)).cast("long")))
+    ranked = sequence_within(timed, ["_tick"], [F.col("arrived_at"), F.col("kafka_partition"), F.col("kafka_offset"),
+                                                 F.col("ride_id")], "_rank")
     sizes = ranked.groupBy("_tick").agg(F.count(F.lit(1)).alias("_n"))
     closer = ranked.select("_tick", F.col("_rank").alias("_close_rank"), F.col("arrived_at").alias("_close_at"))
     with_n = ranked.join(sizes, on="_tick", how="inner").withColumn(

@@ -38,7 +38,9 @@ def _run(spark, payloads, flush=True):
     msgs = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, append_time timestamp, topic string, "
                                        "msg_key binary, msg_value binary")
     outcomes, _ = source_order.replay_alert_function(msgs, flush=flush)
-    return sorted((r.cause, r.seq) for r in outcomes.where(f"ride_id = 1").collect())
+    # Positions are reported as 1-based arrival numbers: offsets here count from 0 in arrival order.
+    return sorted((r.cause, None if r.seq is None else r.seq.off + 1)
+                  for r in outcomes.where("ride_id = 1").collect())
 
 
 CASES = {
