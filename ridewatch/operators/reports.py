@@ -87,8 +87,8 @@ def rides_in_progress(events: DataFrame, limit=TWO_HOURS_US) -> DataFrame:
     strictly past START + limit.
     """
     limit_us = to_limit_us(limit)
-    rides = ride_pairs(events).where(F.col(START_TIME).isNotNull())
-    rides = rides.where(F.col(END_TIME).isNull() | (micros(END_TIME) > micros(START_TIME)))
+    started = ride_pairs(events).where(F.col(START_TIME).isNotNull())
+    rides = started.where(F.col(END_TIME).isNull() | (micros(END_TIME) > micros(START_TIME)))
     s_us, e_us = micros(START_TIME), micros(END_TIME)
     enter = _ceil_to(s_us, MICROS_PER_MINUTE)
     leave = _ceil_to(e_us, MICROS_PER_MINUTE)
@@ -102,7 +102,7 @@ def rides_in_progress(events: DataFrame, limit=TWO_HOURS_US) -> DataFrame:
     )).alias("d")).where(F.col("d.t").isNotNull())
     deltas = deltas.select(F.timestamp_micros(F.col("d.t")).alias("minute"),
                            F.col("d.a").alias("in_progress"), F.col("d.b").alias("open_over_limit"))
-    span = rides.agg(F.min(START_TIME).alias("lo"), F.max(START_TIME).alias("hi")).first()
+    span = started.agg(F.min(START_TIME).alias("lo"), F.max(START_TIME).alias("hi")).first()
     spark = events.sparkSession
     if span is None or span.lo is None:
         return spark.createDataFrame([], "minute timestamp, in_progress bigint, open_over_limit bigint")

@@ -48,7 +48,7 @@ def rides_in_progress(spark: SparkSession, folder: str) -> DataFrame:
 RIDES_IN_PROGRESS_SQL = f"""
 WITH r AS ({_RIDES}),
 g AS (SELECT * FROM r WHERE s IS NOT NULL AND (e IS NULL OR e > s)),
-b AS (SELECT min(epoch_us(s)) // 60000000 AS lo, max(epoch_us(s)) // 60000000 AS hi FROM g),
+b AS (SELECT min(epoch_us(s)) // 60000000 AS lo, max(epoch_us(s)) // 60000000 AS hi FROM r WHERE s IS NOT NULL),
 m AS (SELECT make_timestamp(x * 60000000) AS minute FROM b, range(b.lo, b.hi + 1) t(x))
 SELECT m.minute,
        count(g.ride_id) AS in_progress,
