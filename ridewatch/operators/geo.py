@@ -143,14 +143,20 @@ def top_pickup_cells(events: DataFrame, k: int = 20, grid: G.Grid = G.CITY) -> D
 def distinct_drivers_per_cell(events: DataFrame, rsd: float = 0.02, grid: G.Grid = G.CITY) -> DataFrame:
     """Pick-ups (exact distinct rides) and an estimate of distinct drivers per cell and day.
 
-    The driver estimate is a HyperLogLog++ sketch merged across partitions, so
-    its state per group is fixed-size however many drivers a cell sees.
+    The two counts are separate aggregations on (cell, day), joined on that
+    key. Computing them in one aggregation would make Spark group by (cell,
+    day, ride) to count rides exactly and keep a full HyperLogLog++ buffer for
+    every such group; here the sketch is kept per (cell, day) only and merged
+    across partitions, so its state stays fixed-size however many drivers a
+    cell sees.
     """
     starts = events.where(F.col("is_start") & G.in_area("start_lon", "start_lat", grid))
     keyed = starts.select(G.grid_cell("start_lon", "start_lat", grid).alias("cell"),
                           utc_date("event_time").alias("day"), "ride_id", "driver_id")
-    return keyed.groupBy("cell", "day").agg(F.countDistinct("ride_id").alias("pickups"),
-                                            F.approx_count_distinct("driver_id", rsd).alias("drivers"))
+    pickups = keyed.select("cell", "day", "ride_id").distinct().groupBy("cell", "day") \
+                   .agg(F.count(F.lit(1)).alias("pickups"))
+    drivers = keyed.groupBy("cell", "day").agg(F.approx_count_distinct("driver_id", rsd).alias("drivers"))
+    return pickups.join(drivers, on=["cell", "day"], how="inner").select("cell", "day", "pickups", "drivers")
 
 
 def _broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
