@@ -40,5 +40,25 @@ def java_text(c) -> Column:
     return F.coalesce(col_of(c).cast("string"), F.lit("null"))
 
 
+def float_text(c) -> Column:
+    """A FLOAT as the shortest decimal that reads back as the same float, in Java's layout.
+
+    Spark's cast already gives that below 1e7. From 1e7 on it can print more
+    digits than needed, so there the value is formatted with 1, 2, ... 9
+    significant digits and the first form that reads back as the same float
+    is kept (the closest decimal of the shortest length), then written as
+    ``d.dddE<exp>``. Nulls print as ``null``.
+    """
+    c = col_of(c)
+    x = c.cast("double")
+    shortest = F.coalesce(*[
+        F.when(F.format_string(f"%.{p - 1}E", x).try_cast("float") == c, F.format_string(f"%.{p - 1}E", x))
+        for p in range(1, 10)])
+    java = F.regexp_replace(F.regexp_replace(shortest, r"E\+?0*(\d)", "E$1"), r"E-0*(\d)", "E-$1")
+    java = F.regexp_replace(java, r"^(-?\d)E", "$1.0E")
+    big = (F.abs(x) >= F.lit(1e7)) & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    return F.coalesce(F.when(big, java).otherwise(c.cast("string")), F.lit("null"))
+
+
 def joined_line(cols: list[Column]) -> Column:
     return F.concat_ws(",", *cols)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewatch.functions.textfmt import iso_instant, java_text, joined_line
+from ridewatch.functions.textfmt import float_text, iso_instant, java_text, joined_line
 
 
 def ride_line(p: str = "") -> Column:
@@ -14,8 +14,8 @@ def ride_line(p: str = "") -> Column:
         F.when(F.col(f"{p}is_start").isNull(), F.lit("null"))
          .when(F.col(f"{p}is_start"), F.lit("START")).otherwise(F.lit("END")),
         F.coalesce(iso_instant(F.col(f"{p}event_time")), F.lit("null")),
-        *[java_text(F.col(f"{p}{c}")) for c in ("start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt",
-                                                 "taxi_id", "driver_id")],
+        *[float_text(F.col(f"{p}{c}")) for c in ("start_lon", "start_lat", "end_lon", "end_lat")],
+        *[java_text(F.col(f"{p}{c}")) for c in ("passenger_cnt", "taxi_id", "driver_id")],
     ])
 
 
@@ -24,7 +24,7 @@ def fare_line(p: str = "") -> Column:
         java_text(F.col(f"{p}ride_id")), java_text(F.col(f"{p}taxi_id")), java_text(F.col(f"{p}driver_id")),
         F.coalesce(iso_instant(F.col(f"{p}start_time")), F.lit("null")),
         java_text(F.col(f"{p}payment_type")),
-        *[java_text(F.col(f"{p}{c}")) for c in ("tip", "tolls", "total_fare")],
+        *[float_text(F.col(f"{p}{c}")) for c in ("tip", "tolls", "total_fare")],
     ])
 
 

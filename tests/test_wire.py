@@ -198,3 +198,51 @@ def test_offset_replay_from_offsets(spark, sf_small):
     want = msgs.where("(kafka_partition = 0 AND kafka_offset >= 10) OR (kafka_partition = 1 AND kafka_offset >= 5) "
                       "OR kafka_partition NOT IN (0, 1)")
     assert got.count() == want.count()
+
+
+def _java_shortest(x):
+    """Shortest round-trip text of a float32 in Java's layout, from NumPy's shortest digits."""
+    import numpy as np
+    if x is None:
+        return "null"
+    x = np.float32(x)
+    if np.isnan(x):
+        return "NaN"
+    if np.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    if x == 0:
+        return "-0.0" if np.signbit(x) else "0.0"
+    if 1e-3 <= abs(float(x)) < 1e7:
+        s = np.format_float_positional(x, unique=True, trim="0")
+        return s if not s.endswith(".") else s + "0"
+    m, e = np.format_float_scientific(x, unique=True, trim="0", exp_digits=1).split("e")
+    m = m if not m.endswith(".") else m + "0"
+    return f"{m}E{int(e)}"
+
+
+def _random_floats():
+    import numpy as np
+    rng = np.random.default_rng(11)
+    r = rng.standard_normal(5000).astype(np.float32) * np.float32(10) ** rng.integers(-8, 12, 5000).astype(np.float32)
+    return [float(v) for v in r] + [1e7, 12345678.0, 3.4028235e38, 1e-4, 0.0, -0.0, 123.0, float("nan"), None]
+
+
+def test_float_text_is_shortest(spark):
+    from ridewatch.functions.textfmt import float_text
+    vals = _random_floats()
+    got = [r.s for r in spark.createDataFrame([(v,) for v in vals], "v float").select(float_text("v").alias("s")).collect()]
+    assert got == [_java_shortest(v) for v in vals]
+
+
+def test_json_round_trip_of_random_floats(spark):
+    vals = [v for v in _random_floats() if v is not None]
+    rows = [(i, i % 2 == 0, T0, v, v, -v, v, 1, 7, 7) for i, v in enumerate(vals)]
+    events = spark.createDataFrame(rows, "ride_id long, is_start boolean, event_time timestamp, start_lon float, "
+                                         "start_lat float, end_lon float, end_lat float, passenger_cnt smallint, "
+                                         "taxi_id long, driver_id long")
+    msgs = wire_ops.export_ride_json(events).select(
+        F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
+        F.col("value").alias("msg_value"))
+    back = wire_ops.ingest_ride_json(msgs).drop("kafka_partition", "kafka_offset")
+    assert back.count() == events.count()
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
