@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewatch.functions.timeutil import MICROS_PER_SECOND, micros, to_limit_us
-from ridewatch.operators.ordering import running_sum_within, sequence_within
+from ridewatch.operators.ordering import sequence_within, session_numbers
 from ridewatch.operators.pairing import END_TIME, START_TIME, ride_summary
 
 
@@ -61,21 +61,16 @@ def taxi_idle_times(events: DataFrame, num_partitions: int | None = None) -> Dat
 def driver_sessions(events: DataFrame, gap=dt.timedelta(minutes=30), num_partitions: int | None = None) -> DataFrame:
     """Work sessions per driver: maximal runs of event times at most ``gap`` apart.
 
-    Distinct (driver, time) values are numbered per driver; a time starts a
-    session when the previous one is more than ``gap`` earlier. A running sum
-    of those starts numbers the sessions, and the events are then grouped by
+    Distinct (driver, time) values are range partitioned per driver in time
+    order; a time starts a session when the previous one is more than ``gap``
+    earlier, and a running count of those starts numbers the sessions, all in
+    one pass (see ``session_numbers``). The events are then grouped by
     (driver, session). ``session_end`` is the last time plus the gap, the
     instant a session window closes.
     """
     gap_us = to_limit_us(gap)
     times = events.select("driver_id", "event_time").distinct()
-    seq = sequence_within(times, ["driver_id"], [F.col("event_time")], "_pos", num_partitions)
-    prev = seq.select("driver_id", (F.col("_pos") + 1).alias("_pos"), F.col("event_time").alias("_prev"))
-    flagged = seq.join(prev, on=["driver_id", "_pos"], how="left").withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (micros("event_time") - micros("_prev") > F.lit(gap_us)), 1)
-                 .otherwise(0))
-    numbered = running_sum_within(flagged.select("driver_id", "event_time", "_pos", "_new"),
-                                  ["driver_id"], [F.col("_pos")], F.col("_new"), "_session", num_partitions)
+    numbered = session_numbers(times, ["driver_id"], "event_time", gap_us, "_session", num_partitions)
     tagged = events.select("driver_id", "event_time", "ride_id").join(
         numbered.select("driver_id", "event_time", "_session"), on=["driver_id", "event_time"], how="inner")
     sessions = tagged.groupBy("driver_id", "_session").agg(

@@ -102,3 +102,33 @@ def running_max_before(df: DataFrame, order: list, value, name: str, num_partiti
     joined = local.join(offsets, on=_PID, how="inner")
     both = (F.least if smallest else F.greatest)(F.col("_before"), F.col("_local"))
     return joined.withColumn(name, both).drop(_PID, _IDX, "_before", "_local", "_val")
+
+
+def session_numbers(df: DataFrame, by: list[str], time_col: str, gap_us: int, name: str,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Number the sessions of each ``by`` group in one range-partitioned pass.
+
+    A row starts a new session when the row before it (in time order, within
+    its group) is more than ``gap_us`` earlier, or when it is the group's
+    first row. The row before is found with a window inside each range
+    partition and, for the first row of a group in a partition, from the last
+    time of that group in the nearest earlier partition (a small table of one
+    row per partition and group). ``name`` is the running count of session
+    starts, completed across partitions the same way.
+    """
+    ranged = _ranged(df, by, [F.col(time_col)], num_partitions)
+    in_part = Window.partitionBy(_PID, *by).orderBy(_IDX)
+    local = ranged.withColumn("_prev", F.lag(time_col).over(in_part))
+    key_w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    lasts = (ranged.groupBy(_PID, *by).agg(F.max(time_col).alias("_last"))
+             .withColumn("_carry", F.lag("_last").over(key_w.orderBy(_PID))))
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    starts = F.when(prev.isNull() | (F.unix_micros(time_col) - F.unix_micros(prev) > F.lit(gap_us)), 1).otherwise(0)
+    flagged = local.join(lasts.select(_PID, *by, "_carry"), on=[_PID, *by], how="inner").withColumn("_new", starts)
+    counted = flagged.withColumn("_local", F.sum("_new").over(in_part.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = flagged.groupBy(_PID, *by).agg(F.sum("_new").alias("_tot"))
+    earlier = key_w.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_before", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).select(_PID, *by, "_before")
+    numbered = counted.join(offsets, on=[_PID, *by], how="inner")
+    return numbered.withColumn(name, F.col("_before") + F.col("_local")).drop(
+        _PID, _IDX, "_prev", "_carry", "_new", "_local", "_before")

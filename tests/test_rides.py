@@ -24,3 +24,12 @@ ORACLE_QUERIES = [
 def test_matches_reference_sql(spark, request, which, name, query, sql):
     folder = request.getfixturevalue(which)
     assert_same(query(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("parts", [1, 37])
+def test_skew_safe_steps_do_not_depend_on_partitioning(spark, sf_small, parts):
+    from ridewatch.operators import drivers
+    events = spark.read.parquet(sf_small + "/ride_events.parquet")
+    assert_same(drivers.driver_sessions(events, num_partitions=parts), sf_small, rides.DRIVER_SESSIONS_SQL)
+    assert_same(drivers.driver_running_counts(events, num_partitions=parts), sf_small, rides.DRIVER_RUNNING_COUNTS_SQL)
+    assert_same(drivers.taxi_idle_times(events, num_partitions=parts), sf_small, rides.TAXI_IDLE_TIMES_SQL)
