@@ -68,19 +68,6 @@ def sequence_within(df: DataFrame, by: list[str], order: list, name: str = "seq"
     return joined.withColumn(name, pos.cast("long")).drop(_PID, _IDX, "_before", "_first")
 
 
-def running_sum_within(df: DataFrame, by: list[str], order: list, value, name: str,
-                       num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``, the running sum of ``value`` within ``by`` in ``order`` (current row included)."""
-    order = [col_of(o) for o in order]
-    value = col_of(value)
-    ranged = _ranged(df, by, order, num_partitions).withColumn("_val", value)
-    offsets = _offsets(ranged, by, F.col("_val")).select(_PID, *by, "_before")
-    local_w = Window.partitionBy(_PID, *by).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum("_val").over(local_w))
-    joined = local.join(offsets, on=[_PID, *by], how="inner")
-    return joined.withColumn(name, F.col("_before") + F.col("_local")).drop(_PID, _IDX, "_before", "_local", "_val")
-
-
 def running_max_before(df: DataFrame, order: list, value, name: str, num_partitions: int | None = None,
                        smallest: bool = False) -> DataFrame:
     """Add ``name``, the largest (or with ``smallest``, the smallest) ``value`` over all rows
