@@ -156,7 +156,7 @@ def _locate_timers(outcomes: DataFrame, arr: DataFrame) -> DataFrame:
     return outcomes.join(fired, on="timer", how="left")
 
 
-def reference_order_alerts(messages: DataFrame, flush: bool = True) -> DataFrame:
+def per_record_alerts(messages: DataFrame, flush: bool = True) -> DataFrame:
     """Alerts exactly as the per-record alert function emits them over the topic in arrival order.
 
     One row per alert (a ride may appear more than once): ride_id, cause

@@ -8,9 +8,9 @@ from ridewatch.operators import source_order
 from ridewatch.sources import tables
 
 
-def reference_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def per_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts exactly as the per-record function emits them, flaws included, in arrival order."""
-    return source_order.reference_order_alerts(tables.ride_messages(spark, folder))
+    return source_order.per_record_alerts(tables.ride_messages(spark, folder))
 
 
 def alert_emission_latency(spark: SparkSession, folder: str) -> DataFrame:
