@@ -116,3 +116,33 @@ def late_events(messages: DataFrame, delay_s: float = 60.0, num_partitions: int
     return (with_max.where(lateness > F.lit(delay_s))
             .select("kafka_partition", "kafka_offset", "ride_id", "is_start", "event_time", "max_before",
                     lateness.alias("lateness_s")))
+
+
+def partition_watermark_lag(messages: DataFrame) -> DataFrame:
+    """How far each topic partition's event time trails the whole topic, minute by minute.
+
+    For every partition and UTC minute of broker append time in which it
+    received decoded messages: ``partition_max``, the largest event time the
+    partition has delivered up to the end of that minute, ``topic_max``, the
+    largest over all partitions up to then, and ``lag_s`` between them. A
+    watermark follows the topic maximum, so a partition lagging by more than
+    the watermark delay makes its rides' ENDs arrive late and their STARTs
+    look overdue.
+
+    Messages are first reduced to one row per (partition, minute); the
+    running maxima then run over minutes, one window per partition and one
+    over the topic's per-minute maxima, both sized by the time span.
+    """
+    from pyspark.sql import Window
+    from ridewatch.functions.timeutil import MICROS_PER_MINUTE
+    ev = decode_good(classify(messages), extra=["append_time"])
+    per_minute = ev.groupBy("kafka_partition", floor_to("append_time", MICROS_PER_MINUTE).alias("minute")) \
+                   .agg(F.max("event_time").alias("_max"))
+    so_far = Window.partitionBy("kafka_partition").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    parts = per_minute.withColumn("partition_max", F.max("_max").over(so_far))
+    topic = per_minute.groupBy("minute").agg(F.max("_max").alias("_tmax"))
+    topic = topic.withColumn("topic_max", F.max("_tmax").over(
+        Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)))
+    joined = parts.join(topic.select("minute", "topic_max"), on="minute", how="inner")
+    lag = (micros("topic_max") - micros("partition_max")) / F.lit(float(MICROS_PER_SECOND))
+    return joined.select("kafka_partition", "minute", "partition_max", "topic_max", lag.alias("lag_s"))

@@ -167,3 +167,8 @@ def alerts_jdbc_sink(spark: SparkSession, folder: str, url: str | None = None) -
 ALERTS_JDBC_SINK_SQL = f"""
 WITH a AS ({_ALERTS})
 SELECT rideid FROM taxi_alarm UNION ALL SELECT CAST(ride_id AS VARCHAR) FROM a"""
+
+
+def partition_watermark_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition and minute, how far its event time trails the whole topic."""
+    return wire.partition_watermark_lag(tables.ride_messages(spark, folder))

@@ -246,3 +246,22 @@ def test_json_round_trip_of_random_floats(spark):
     back = wire_ops.ingest_ride_json(msgs).drop("kafka_partition", "kafka_offset")
     assert back.count() == events.count()
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_partition_watermark_lag_brute_force(spark, sf_small):
+    got = wire.partition_watermark_lag(spark, sf_small).toPandas()
+    dec = wire.ingest_ride_json(spark, sf_small).join(
+        spark.read.parquet(sf_small + "/ride_messages.parquet").select("kafka_partition", "kafka_offset", "append_time"),
+        ["kafka_partition", "kafka_offset"]).toPandas()
+    dec["minute"] = dec["append_time"].dt.floor("min")
+    per = dec.groupby(["kafka_partition", "minute"])["event_time"].max().reset_index()
+    per = per.sort_values("minute")
+    per["partition_max"] = per.groupby("kafka_partition")["event_time"].cummax()
+    topic = per.groupby("minute")["event_time"].max().cummax().rename("topic_max")
+    want = per.join(topic, on="minute")
+    want["lag_s"] = (want["topic_max"] - want["partition_max"]).dt.total_seconds()
+    got = got.sort_values(["kafka_partition", "minute"]).reset_index(drop=True)
+    want = want.sort_values(["kafka_partition", "minute"]).reset_index(drop=True)
+    assert len(got) == len(want)
+    assert (got["lag_s"].round(6) == want["lag_s"].round(6)).all()
+    assert (got["lag_s"] >= 0).all()
