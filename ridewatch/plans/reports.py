@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewatch.operators import reports
+from ridewatch.plans.geo import _FIRST_END, _FIRST_START, _distance
 from ridewatch.session import scratch_path
 from ridewatch.sinks.tables import write_partitioned
 from ridewatch.sources import tables
@@ -40,6 +41,16 @@ def driver_distance_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.driver_distance_totals(tables.ride_events(spark, folder))
 
 
+
+DRIVER_DISTANCE_TOTALS_SQL = f"""
+WITH s AS ({_FIRST_START}), e AS ({_FIRST_END}),
+d AS (SELECT ride_id, min(CASE WHEN is_start THEN driver_id END) AS driver_id FROM ride_events GROUP BY ride_id),
+r AS (SELECT d.driver_id, {_distance('s.lon', 's.lat', 'e.lon', 'e.lat')} AS km
+      FROM s JOIN e USING (ride_id) JOIN d USING (ride_id))
+SELECT driver_id, count(*) AS rides, count(km) AS measured, sum(km) AS total_km, avg(km) AS mean_km
+FROM r GROUP BY driver_id"""
+
+
 def rides_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Rides under way at the start of every minute."""
     return reports.rides_in_progress(tables.ride_events(spark, folder))
@@ -90,6 +101,16 @@ def completed_trips_frame(spark: SparkSession, folder: str) -> DataFrame:
     return reports.completed_trips(tables.ride_events(spark, folder), tables.ride_fares(spark, folder))
 
 
+COMPLETED_TRIPS_SQL = f"""
+WITH s AS ({_FIRST_START}), e AS ({_FIRST_END}),
+f AS (SELECT ride_id, min(total_fare) AS lo, max(total_fare) AS hi FROM ride_fares GROUP BY ride_id)
+SELECT s.ride_id, s.driver_id, s.taxi_id, s.t AS start_time, e.t AS end_time,
+       (epoch_us(e.t) - epoch_us(s.t)) / 1e6 AS duration_s,
+       {_distance('s.lon', 's.lat', 'e.lon', 'e.lat')} AS distance_km,
+       CASE WHEN f.lo = f.hi THEN f.lo END AS total_fare
+FROM s JOIN e USING (ride_id) LEFT JOIN f USING (ride_id)"""
+
+
 def completed_trips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the completed-trip table, write it partitioned by start date and read it back.
 

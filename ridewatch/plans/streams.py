@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewatch.plans import fares as fare_plans
+from ridewatch.plans import rides as ride_plans
+from ridewatch.plans.geo import _cell, _in_area
 from ridewatch.streaming import alerts, rollups
 from ridewatch.streaming.replay import Replay, flush_with_markers, ride_event_markers
 
@@ -213,3 +216,30 @@ def ride_event_table_upsert(spark: SparkSession, folder: str, output: str | None
     from ridewatch.streaming.replay import run_until_idle
     run_until_idle(q)
     return table.current()
+
+
+# With the whole table in one micro-batch nothing is late, so the streams
+# return what these table queries state.
+LONG_RIDE_ALERTS_STREAM_SQL = ride_plans.LONG_RIDE_ALERTS_SQL
+HOURLY_TIPS_STREAM_SQL = fare_plans.HOURLY_TIPS_SQL
+DRIVER_EVENT_COUNTS_STREAM_SQL = ride_plans.DRIVER_EVENT_COUNTS_SQL
+
+OVERDUE_RIDES_STREAM_SQL = """
+WITH s AS (SELECT ride_id, min(event_time) AS st FROM ride_events WHERE is_start GROUP BY ride_id)
+SELECT ride_id FROM s
+WHERE NOT EXISTS (
+  SELECT 1 FROM ride_events e
+  WHERE NOT e.is_start AND e.ride_id = s.ride_id
+    AND epoch_us(e.event_time) - epoch_us(s.st) BETWEEN -86400000000 AND 7200000000)"""
+
+CELL_ACTIVITY_STREAM_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ride_events),
+a AS (SELECT event_time, {_cell('start_lon', 'start_lat')} AS cell, 1 AS dep, 0 AS arr FROM d
+      WHERE is_start AND {_in_area('start_lon', 'start_lat')}
+      UNION ALL
+      SELECT event_time, {_cell('end_lon', 'end_lat')}, 0, 1 FROM d
+      WHERE NOT is_start AND {_in_area('end_lon', 'end_lat')})
+SELECT make_timestamp(epoch_us(event_time) // 900000000 * 900000000) AS window_start,
+       make_timestamp(epoch_us(event_time) // 900000000 * 900000000 + 900000000) AS window_end,
+       cell, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals
+FROM a GROUP BY 1, 2, 3"""

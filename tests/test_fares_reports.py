@@ -21,6 +21,8 @@ ORACLE_QUERIES = [
     ("driver_daily_summary", reports.driver_daily_summary, reports.DRIVER_DAILY_SUMMARY_SQL),
     ("rides_in_progress", reports.rides_in_progress, reports.RIDES_IN_PROGRESS_SQL),
     ("open_rides_by_hour", reports.open_rides_by_hour, reports.OPEN_RIDES_BY_HOUR_SQL),
+    ("driver_distance_totals", reports.driver_distance_totals, reports.DRIVER_DISTANCE_TOTALS_SQL),
+    ("completed_trips", reports.completed_trips, reports.COMPLETED_TRIPS_SQL),
 ]
 
 

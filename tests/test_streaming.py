@@ -280,3 +280,18 @@ def test_topic_replay_stream_continues_after_checkpoint(spark, sf_tiny):
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*want.columns)).count() == 0
     assert os.path.isdir(local_os_path(replay.checkpoint("t")))
+
+
+STREAM_SQL = [
+    ("long_ride_alerts_stream", streams.long_ride_alerts_stream, streams.LONG_RIDE_ALERTS_STREAM_SQL),
+    ("overdue_rides_stream", streams.overdue_rides_stream, streams.OVERDUE_RIDES_STREAM_SQL),
+    ("cell_activity_stream", streams.cell_activity_stream, streams.CELL_ACTIVITY_STREAM_SQL),
+    ("hourly_tips_stream", streams.hourly_tips_stream, streams.HOURLY_TIPS_STREAM_SQL),
+    ("driver_event_counts_stream", streams.driver_event_counts_stream, streams.DRIVER_EVENT_COUNTS_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", STREAM_SQL, ids=[q[0] for q in STREAM_SQL])
+def test_streams_match_reference_sql(spark, odd, name, query, sql):
+    from tests.compare import assert_same
+    assert_same(query(spark, odd), odd, sql)
