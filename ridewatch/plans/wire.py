@@ -68,18 +68,29 @@ def topic_ingest_job(spark: SparkSession, folder: str, output: str | None = None
     """Land the topic as an event table partitioned by event date, and quarantine rejects.
 
     Writes ``<output>/events`` (partitioned by ``event_date``) and
-    ``<output>/rejects``; returns the event table as written.
+    ``<output>/rejects``; returns the event table as written. Payloads are
+    parsed once: a slim projection (keys, reason, the raw bytes of rejects and
+    the decoded fields of good rows) is kept on disk for the two writes and
+    released afterwards; lost blocks are recomputed from the topic.
     """
-    base = output or scratch_path(spark, "topic_ingest")
-    messages = tables.ride_messages(spark, folder)
-    classified = wire.classify(messages)
-    rejects = wire.keep_where(classified, classified.reason.isNotNull(),
-                              [classified.kafka_partition, classified.kafka_offset, classified.msg_value.alias("raw"),
-                               classified.reason])
-    rejects.write.mode("overwrite").parquet(f"{base}/rejects")
-    events = wire.decode_good(classified)
-    written = write_partitioned(events, f"{base}/events", "event_date", "event_time")
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+    from ridewatch.functions import wire as wire_format
     from ridewatch.functions.timeutil import utc_date
+    base = output or scratch_path(spark, "topic_ingest")
+    classified = wire.classify(tables.ride_messages(spark, folder))
+    good = F.col("reason").isNull()
+    slim = classified.select(
+        "kafka_partition", "kafka_offset", "reason",
+        F.when(~good, F.col("msg_value")).alias("raw"),
+        *wire_format.decoded_columns()).persist(StorageLevel.DISK_ONLY)
+    try:
+        slim.where(~good).select("kafka_partition", "kafka_offset", "raw", "reason") \
+            .write.mode("overwrite").parquet(f"{base}/rejects")
+        events = slim.where(good).select(*wire.DECODED_COLUMNS)
+        written = write_partitioned(events, f"{base}/events", "event_date", "event_time")
+    finally:
+        slim.unpersist()
     return written.withColumn("event_date", utc_date("event_time"))
 
 
