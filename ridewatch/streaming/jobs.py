@@ -58,7 +58,7 @@ class AlertJob:
         try:
             rows.write.mode("overwrite").parquet(f"{self.replay.output}/batch={batch_id}")
             if self.jdbc_url and not rows.isEmpty():
-                if self.idempotent:
+                if self.idempotent and jdbc.table_exists(batch.sparkSession, self.jdbc_url, properties=self.jdbc_properties):
                     from ridewatch.operators.alarm import trimmed
                     stored = jdbc.read_table(batch.sparkSession, self.jdbc_url, properties=self.jdbc_properties) \
                         .select(trimmed("rideid").alias("rideid"))

@@ -295,3 +295,18 @@ STREAM_SQL = [
 def test_streams_match_reference_sql(spark, odd, name, query, sql):
     from tests.compare import assert_same
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_idempotent_alert_writes_store_each_id_once(spark):
+    from ridewatch.sinks import jdbc
+    from ridewatch.session import local_os_path
+    from ridewatch.streaming.jobs import AlertJob
+    replay = Replay(spark, "idempotent")
+    url = jdbc.derby_url(local_os_path(f"{replay.base}/db"))
+    job = AlertJob(replay, None, url, idempotent=True)
+    batch = spark.createDataFrame([(1, 0), (2, 0), (3, 0)], "ride_id long, alert_us long")
+    job._write_alerts(batch, 0)
+    job._write_alerts(batch, 0)
+    job._write_alerts(spark.createDataFrame([(3, 0), (4, 0)], "ride_id long, alert_us long"), 1)
+    stored = sorted(r.rideid for r in jdbc.read_table(spark, url).collect())
+    assert stored == ["1", "2", "3", "4"]
