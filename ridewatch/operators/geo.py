@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.functions import geo as G
 from ridewatch.functions.timeutil import MICROS_PER_MINUTE, micros, utc_date, utc_hour
+from ridewatch.session import ship_library
 
 # Largest number of rows of a side table that may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
@@ -277,6 +278,7 @@ def ride_route_cells(events: DataFrame, corrected: bool = False, grid: G.Grid =
     xy = pts.select("ride_id", G.grid_x("slon", grid).cast("long").alias("x0"), G.grid_y("slat", grid).cast("long").alias("y0"),
                     G.grid_x("elon", grid).cast("long").alias("x1"), G.grid_y("elat", grid).cast("long").alias("y1"))
     columns = grid.columns
+    ship_library(events.sparkSession)
 
     def walk(batches):
         for pdf in batches:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ridewatch.functions.timeutil import MICROS_PER_DAY, TWO_HOURS_US, to_limit_us
+from ridewatch.session import ship_library
 
 STATE_SCHEMA = "start_us long, end_us long, alerted boolean, cleanup_ms long"
 ALERT_SCHEMA = "ride_id long, alert_us long"
@@ -113,6 +114,7 @@ def long_ride_alerts_stream(events: DataFrame, limit=TWO_HOURS_US, retention=MIC
     known to be long (its END, or its deadline). Append mode; one row per ride
     within the retention period.
     """
+    ship_library(events.sparkSession)
     watermarked = events.withWatermark("event_time", delay)
     slim = watermarked.select("ride_id", "is_start", F.unix_micros("event_time").alias("t"))
     return slim.groupBy("ride_id").transformWithState(
