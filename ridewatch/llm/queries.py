@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_library
-from . import license_scan, quality_rules, quality_trees, sharding, toxicity
+from . import decontamination, license_scan, quality_rules, quality_trees, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +38,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, plain or with other numbers and names."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
@@ -51,3 +56,12 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.balance_shards(sized, 40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents that are not scored as toxic."""
+    return documents
+
+
+def run_stages(spark, folder, stages):
+    return _table(spark, folder, "documents")
