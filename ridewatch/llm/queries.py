@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_library
-from . import decontamination, jaccard_join, license_scan, quality_rules, quality_trees, sharding, toxicity
+from . import decontamination, jaccard_join, license_scan, packing, quality_rules, quality_trees, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +48,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.link_similar(_table(spark, folder, "documents"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document stands in the packed training sequences."""
+    return packing.pack_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
