@@ -13,7 +13,7 @@ from ..session import scratch_path
 from .components import connected_components
 from .text import Words, blocks, mix, shingles, text_column
 
-BITS = 4096
+BITS = 2048
 LEAF = 8
 
 
@@ -30,6 +30,39 @@ def set_code(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own.copy()).sum() + np.uint64(len(own))], np.uint64)).view(np.int64)[0])
 
 
+def packed_set(own: np.ndarray) -> bytes:
+    """The upper 48 bits of each element, enough to tell the elements of two sets apart."""
+    return own.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked_set(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return mix(out.view(np.uint64).ravel())
+
+
+def signature(own: np.ndarray) -> np.ndarray:
+    """The bitmap of a set: one bit for all elements that agree in their low bits."""
+    bits = np.zeros(BITS, bool)
+    bits[(own & np.uint64(BITS - 1)).astype(np.int64)] = True
+    return np.packbits(bits)
+
+
+def may_link(bitmaps: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of some sets could link with another one, as far as bitmaps and sizes tell."""
+    words = bitmaps.view(np.uint64)
+    collided = sizes - np.bitwise_count(words).sum(1)
+    found = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        n, m = sizes[i], sizes[i + 1:]
+        most = np.bitwise_count(words[i] & words[i + 1:]).sum(1) + np.minimum(collided[i], collided[i + 1:])
+        near = ((100 + percent) * np.minimum(most, np.minimum(n, m)) >= percent * (n + m)) & (
+            100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+        found[i] |= near.any()
+        found[i + 1:] |= near
+    return found
+
+
 class SignatureTree:
     """Sets under nodes that hold the union of their bitmaps and the range of their sizes.
 
@@ -40,12 +73,9 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         order = sorted(range(len(sets)), key=lambda i: int(sets[i][0]))  # similar sets tend to share their first element
-        bitmaps = np.zeros((len(sets), BITS), bool)
-        for row, i in enumerate(order):
-            bitmaps[row, (sets[i] & np.uint64(BITS - 1)).astype(np.int64)] = True
-        packed = np.packbits(bitmaps, axis=1).view(np.uint64)
+        packed = np.stack([signature(sets[i]) for i in order]).view(np.uint64)
         sizes = np.array([len(sets[i]) for i in order])
-        collided = sizes - bitmaps.sum(1)
+        collided = sizes - np.bitwise_count(packed).sum(1)
         level = [(packed[k:k + LEAF], sizes[k:k + LEAF], collided[k:k + LEAF], order[k:k + LEAF])
                  for k in range(0, len(order), LEAF)]
         nodes = [self._node(*part) for part in level]
@@ -105,9 +135,10 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     2. Linked sets of n shingles must share one of the first n - percent * n + 1 in
        any fixed order; shingles of over ``frequent_share`` of the texts come last.
        Classes meet under each such shingle if their sizes allow a link.
-    3. All classes that meet go, with their sets, to the first class of each
-       meeting, where a signature tree finds the links. Meetings over
-       ``block_rows`` are cut into blocks, and each pair of blocks is a task of its own.
+    3. Classes that meet go to the first class of each meeting: first their
+       signatures, which rule out most chance meetings, then the sets of the others.
+       There a signature tree finds the links. Meetings over ``block_rows`` are cut
+       into blocks, and each pair of blocks is a task of its own.
     4. Links are joined to components.
 
     Texts without words have no shingles and link with nothing, as have rows
@@ -127,16 +158,18 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
                 pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(m, pa.int64())]),
                 pa.array([len(s) for s in sets] + [None] * m, pa.int64()), pa.array(codes + [None] * m, pa.int64()),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(tokens[often].view(np.int64))]),
-                pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(times[often])])],
-                ["doc_id", "n", "code", "token", "times"])
+                pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(times[often])]),
+                pa.array([signature(s).tobytes() for s in sets] + [None] * m, pa.binary())],
+                ["doc_id", "n", "code", "token", "times", "bits"])
 
-    texts.mapInArrow(describe, "doc_id long, n long, code long, token long, times long").write.parquet(path)
+    texts.mapInArrow(describe, "doc_id long, n long, code long, token long, times long, bits binary").write.parquet(path)
     described = spark.read.parquet(path)
     rows = described.where("n is not null").select("doc_id", "n", "code")
     total = rows.count()
     # At most (shingles per text) / frequent_share shingles can be this frequent, whatever the number of texts.
     frequent = np.array([r.token for r in described.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
                          .where(F.col("times") >= frequent_share * total).select("token").collect()], np.int64).view(np.uint64)
+    frequent = np.sort(np.append(frequent, np.uint64(2 ** 64 - 1)))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -148,7 +181,7 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
                     continue
                 seen.add(code)
                 first = len(own) - (percent * len(own) + 99) // 100 + 1
-                late = np.isin(own, frequent)
+                late = frequent[np.searchsorted(frequent, own)] == own
                 out.append((np.concatenate((own[~late], own[late]))[:first], len(own), code))
             times = [len(tokens) for tokens, _, _ in out]
             yield pa.record_batch([
@@ -166,7 +199,32 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     met = spark.read.parquet(met_path)
     parts = met.groupBy("meeting").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"))
     classes = rows.where("code is not null").groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    members = (met.join(parts, "meeting").join(classes, "code").where("first_id is not null")
+    signed = described.where("code is not null").groupBy("code").agg(F.max("n").alias("n"), F.max("bits").alias("bits"))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of each run of one meeting that could link with another."""
+        def kept(group: list) -> list:
+            bitmaps = np.frombuffer(b"".join(bits for _, _, bits in group), np.uint8).reshape(len(group), -1)
+            fit = may_link(bitmaps, np.array([n for _, n, _ in group]), percent)
+            return [(last, code) for (code, _, _), f in zip(group, fit, strict=True) if f]
+
+        last, group = None, []
+        for batch in batches:
+            out = []
+            for meeting, *row in zip(*(batch.column(c).to_pylist() for c in ("meeting", "code", "n", "bits")), strict=True):
+                if meeting != last:
+                    out += kept(group) if group else []
+                    last, group = meeting, []
+                group.append(row)
+            yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["meeting", "code"])
+        out = kept(group) if group else []
+        yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["meeting", "code"])
+
+    sized = met.join(parts, "meeting")
+    small = (sized.where("parts = 1").join(signed, "code").select("meeting", "code", "n", "bits")
+             .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(likely, "meeting long, code long"))
+    sized = sized.where("parts > 1").unionByName(small.withColumn("parts", F.lit(1)))
+    members = (sized.join(classes, "code").where("first_id is not null")
                .groupBy("first_id", "code").agg(F.collect_set(F.struct("meeting", "parts")).alias("meetings")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +237,7 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
                     continue
                 for m in meetings:
                     part = code % m["parts"]
-                    out += [(m["meeting"], min(part, k) * m["parts"] + max(part, k), part, doc_id, own.tobytes())
+                    out += [(m["meeting"], min(part, k) * m["parts"] + max(part, k), part, doc_id, packed_set(own))
                             for k in range(m["parts"])]
                 if sum(len(x[4]) for x in out[-64:]) > 1 << 20 or len(out) > 2000:
                     yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names)
@@ -192,7 +250,7 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links within each run of rows of one meeting and task."""
         def links(group: list) -> list[tuple[int, int]]:
-            tree = SignatureTree([np.frombuffer(own, np.uint64) for _, _, own in group])
+            tree = SignatureTree([unpacked_set(own) for _, _, own in group])
             mixed = len({part for part, _, _ in group}) > 1
             return [(group[i][1], group[j][1]) for i, j in tree.links(
                 percent, lambda i, j: not mixed or group[i][0] != group[j][0])]
