@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_library
-from . import decontamination, jaccard_join, license_scan, packing, quality_rules, quality_trees, sharding, toxicity
+from . import decontamination, jaccard_join, license_scan, packing, personal_data, quality_rules, quality_trees, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,6 +54,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as text."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    names = F.array(*(F.lit(k) for k in [*personal_data.KINDS, personal_data.LEARNED]))
+
+    def text(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(text("base"), 256).alias("base_sha256"), text("spans").alias("spans"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
@@ -70,9 +84,30 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents that are not scored as toxic."""
-    return documents
+    """The documents whose text is not scored as toxic; documents without id are judged by their text alone."""
+    names = documents.columns
+    scored = toxicity.score_toxicity(documents, _table(spark, folder, "labels"), keep=tuple(c for c in names if c != "doc_id"))
+    return scored.where("score < 0.5").select(*names)
+
+
+def drop_similar(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """One document of each group that shares most four-word shingles: the one with the smallest id."""
+    grouped = jaccard_join.link_similar(documents)
+    extra = grouped.where("component_id < doc_id").select("doc_id").distinct()
+    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+
+
+def drop_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents that hold no item of the benchmark."""
+    leaks = decontamination.find_leaks(documents, _table(spark, folder, "benchmark")).select("doc_id").distinct()
+    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+
+
+def mask_personal(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """All documents, with personal data masked."""
+    return personal_data.mask_personal_data(documents)
 
 
-def run_stages(spark, folder, stages):
-    return _table(spark, folder, "documents")
+def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Training sequences: the pieces of all documents with their ids."""
+    return packing.pack_documents(documents)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from .learning import SparseRows, fit_logistic, labelled_sample, sigmoid
 from .text import ALPHANUMERIC, BYTE_CODES, LOWER, PLACE_CODES, Block, Words, blocks, mix, text_column
@@ -95,8 +96,8 @@ def train_toxicity(sample: list[tuple[str, int]], min_texts: int = 5, min_lift:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
-                   sample_rows: int = 6000) -> DataFrame:
-    """Probability that each text is toxic, as (doc_id, score).
+                   sample_rows: int = 6000, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Probability that each text is toxic, as (doc_id, score) and the columns named in ``keep``.
 
     A logistic regression on the presence of hashed words is fitted on at most
     ``sample_rows`` labelled texts. Each of them also gives a sentence in two
@@ -110,12 +111,16 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None
     sample = labelled_sample(documents, labels, "toxic", sample_rows, learn)
     weights, bias = train_toxicity([(r.text, r.label) for r in sample.orderBy("doc_id").collect()])
 
+    names = ["doc_id", *keep]
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*names).schema)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.zeros(batch.num_rows)
-            for block in blocks(text_column(batch)):
+            for block in blocks(text_column(batch, "_text")):
                 text, feature = word_presence(block)
                 scores[block.first:block.last] = np.bincount(text, weights[feature], len(block))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sigmoid(scores + bias))], ["doc_id", "score"])
+            yield pa.record_batch([*(batch.column(c) for c in names), pa.array(sigmoid(scores + bias))],
+                                  [*names, "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return documents.select(*names, F.col("text").alias("_text")).mapInArrow(score, f"{fields}, score double")
