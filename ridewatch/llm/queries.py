@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_library
-from . import decontamination, jaccard_join, license_scan, packing, personal_data, quality_rules, quality_trees, sharding, toxicity
+from . import decontamination, jaccard_join, license_scan, packing, personal_data, quality_rules, quality_trees, sharding, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,6 +68,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(text("base"), 256).alias("base_sha256"), text("spans").alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents hold."""
+    left = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
