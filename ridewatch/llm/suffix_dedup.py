@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -129,8 +130,19 @@ def remove_repeats(documents: DataFrame, span: int = 50, partition_bytes: int =
             table = pa.Table.from_batches(held).combine_chunks()
             ids, keys, first = (table.column(c).to_numpy() for c in ("doc_id", "text_key", "first"))
             around = [x for chunk in table.column("around").chunks for x in chunk.to_pylist()]
-            lengths = np.array([len(x) for x in around])
-            data = np.frombuffer(b"".join(around), np.uint8)
+            # Most repeats are whole: the smallest id comes first, and later ones need no closer look.
+            seen, several = {}, Counter()
+            rest = [i for i, (x, own) in enumerate(zip(around, ids.tolist(), strict=True)) if seen.setdefault(x, own) >= own]
+            whole = np.ones(len(ids), bool)
+            whole[rest] = False
+            leads = [x for chunk in table.column("lead").chunks for x in chunk.to_pylist()]
+            several.update(leads[i] for i in rest)
+            rest = [i for i in rest if several[leads[i]] > 1]
+            whole_ends = first + np.array([len(x) for x in around], np.int64)
+            done = [ids[whole], keys[whole], first[whole], whole_ends[whole]]
+            ids, keys, first, around = ids[rest], keys[rest], first[rest], [around[i] for i in rest]
+            lengths = np.array([len(x) for x in around], np.int64)
+            data = np.frombuffer(b"".join([*around, bytes(8)]), np.uint8)
             n = lengths - span + 1
             row = np.repeat(np.arange(len(n)), n)
             within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
@@ -143,8 +155,9 @@ def remove_repeats(documents: DataFrame, span: int = 50, partition_bytes: int =
             begin = found & ~(np.append(False, found[:-1]) & (within > 0))
             end = found & ~(np.append(found[1:], False) & (np.append(within[1:], 0) > 0))
             own = row[begin]
-            return pa.record_batch([pa.array(ids[own]), pa.array(keys[own]), pa.array(first[own] + within[begin]),
-                                    pa.array(first[own] + within[end] + span)], ["doc_id", "text_key", "begin", "end"])
+            found = [ids[own], keys[own], first[own] + within[begin], first[own] + within[end] + span]
+            return pa.record_batch([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(done, found, strict=True)],
+                                   ["doc_id", "text_key", "begin", "end"])
 
         # Rows come sorted by leading bytes; a cut between two leads separates no equal strings.
         last = None
@@ -190,7 +203,7 @@ def remove_repeats(documents: DataFrame, span: int = 50, partition_bytes: int =
         lists = shared.groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
         chosen = written(known.withColumn("text_key", F.xxhash64("text")).join(lists, "doc_id").mapInArrow(
             suffixes, "lead binary, doc_id long, text_key long, first int, around binary"), "suffixes")
-        found = written(chosen.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(
+        found = written(chosen.repartitionByRange("lead").sortWithinPartitions("lead", "doc_id").mapInArrow(
             repeats, "doc_id long, text_key long, begin long, end long"), "repeats")
     finally:
         spark.conf.unset(CLEAN_SHUFFLES) if before is None else spark.conf.set(CLEAN_SHUFFLES, before)
