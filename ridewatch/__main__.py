@@ -73,13 +73,15 @@ def main(argv: list[str] | None = None) -> int:
         from ridewatch.sources.topic import kafka_ride_topic
         from ridewatch.streaming.rollups import driver_event_counts_stream
         events = ingest_ride_json(kafka_ride_topic(spark, args.bootstrap_servers, args.topic))
-        writer = driver_event_counts_stream(events).writeStream.outputMode("update").format("console")
+        writer = driver_event_counts_stream(events).writeStream.outputMode("update").foreach(
+            lambda r: print(f"{r.driver_id}\t{r.event_count}"))
         if args.checkpoint:
             writer = writer.option("checkpointLocation", args.checkpoint)
         writer.start().awaitTermination()
     elif args.command == "replay-alerts":
         from ridewatch.plans.streams import long_ride_alerts_stream
-        long_ride_alerts_stream(spark, args.folder).orderBy("ride_id").show(1000, truncate=False)
+        for row in long_ride_alerts_stream(spark, args.folder).orderBy("ride_id").toLocalIterator():
+            print(row.ride_id)
     return 0
 
 

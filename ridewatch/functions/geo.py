@@ -75,7 +75,8 @@ def grid_y(lat, grid: Grid = CITY) -> Column:
 
 def grid_cell(lon, lat, grid: Grid = CITY) -> Column:
     """Cell id ``x + columns * y``; no bounds check, null for null or NaN points."""
-    cell = (grid_x(lon, grid) + F.lit(grid.columns) * grid_y(lat, grid)).cast("int")
+    # In doubles, so that an infinite coordinate gives null instead of an overflow.
+    cell = (grid_x(lon, grid).cast("double") + F.lit(grid.columns) * grid_y(lat, grid).cast("double")).try_cast("int")
     return F.when(valid(lon, lat), cell)
 
 

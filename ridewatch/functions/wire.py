@@ -21,6 +21,7 @@ from ridewatch.schemas import WIRE_FIELDS, WIRE_TO_COLUMN
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
+PAYLOAD_END = "end of payload"
 REQUIRED = ("rideId", "isStart", "eventTime")
 COORDINATES = ("startLon", "startLat", "endLon", "endLat")
 INTEGERS = ("passengerCnt", "taxiId", "driverId")
@@ -37,8 +38,8 @@ def _typ(field: str) -> str:
     return f"_wt_{field}"
 
 
-def _try_get(x: Column, dtype: str) -> Column:
-    return F.call_function("try_variant_get", x, F.lit("$"), F.lit(dtype))
+def _try_get(x: Column, dtype: str, path: str = "$") -> Column:
+    return F.call_function("try_variant_get", x, F.lit(path), F.lit(dtype))
 
 
 def _is_number(t: Column) -> Column:
@@ -62,8 +63,11 @@ def parse_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     value = F.col(value_col)
     text = value.cast("string")
     step1 = df.withColumn("_wtext", text).withColumn(
-        "_wjson", F.when(value.isNotNull() & F.call_function("is_valid_utf8", F.col("_wtext")),
-                         F.call_function("try_parse_json", F.col("_wtext"))))
+        "_wlist", F.when(value.isNotNull() & F.call_function("is_valid_utf8", F.col("_wtext")), F.call_function(
+            "try_parse_json", F.concat(F.lit("["), F.col("_wtext"), F.lit(f',"{PAYLOAD_END}"]')))))
+    # Wrapped in a list with a closing mark, a payload of one value is told from one with text after it.
+    single = (_try_get(F.col("_wlist"), "string", "$[1]") == PAYLOAD_END) & _try_get(F.col("_wlist"), "variant", "$[2]").isNull()
+    step1 = step1.withColumn("_wjson", F.when(single, _try_get(F.col("_wlist"), "variant", "$[0]"))).drop("_wlist")
     step2 = step1.select("*", *[F.call_function("variant_get", F.col("_wjson"), F.lit(f"$.{f}"), F.lit("variant"))
                                 .alias(_val(f)) for f in WIRE_FIELDS])
     step3 = step2.select("*", *[F.call_function("schema_of_variant", F.col(_val(f))).alias(_typ(f)) for f in WIRE_FIELDS])
@@ -86,7 +90,7 @@ def reject_reason(value_col: str = "msg_value") -> Column:
                .when(F.length(value) == 0, F.lit("empty payload"))
                .when(~F.call_function("is_valid_utf8", F.col("_wtext")), F.lit("invalid utf-8"))
                .when(F.col("_wjson").isNull(), F.lit("not json or truncated json"))
-               .when(~F.ltrim(F.col("_wtext")).startswith("{"), F.lit("not a json object")))
+               .when(~F.ltrim(F.col("_wtext"), F.lit(" \t\r\n")).startswith("{"), F.lit("not a json object")))
     for f in REQUIRED:
         reason = reason.when(~_present(f), F.lit(f"{f} missing or null"))
     reason = reason.when(~F.col(_typ("rideId")).isin(*INTEGER_TYPES), F.lit("rideId is not an integer"))

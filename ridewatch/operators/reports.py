@@ -102,7 +102,7 @@ def rides_in_progress(events: DataFrame, limit=TWO_HOURS_US) -> DataFrame:
     )).alias("d")).where(F.col("d.t").isNotNull())
     deltas = deltas.select(F.timestamp_micros(F.col("d.t")).alias("minute"),
                            F.col("d.a").alias("in_progress"), F.col("d.b").alias("open_over_limit"))
-    span = started.agg(F.min(START_TIME).alias("lo"), F.max(START_TIME).alias("hi")).first()
+    span = started.agg(F.min(micros(START_TIME)).alias("lo"), F.max(micros(START_TIME)).alias("hi")).first()
     spark = events.sparkSession
     if span is None or span.lo is None:
         return spark.createDataFrame([], "minute timestamp, in_progress bigint, open_over_limit bigint")
@@ -112,12 +112,7 @@ def rides_in_progress(events: DataFrame, limit=TWO_HOURS_US) -> DataFrame:
     return _running(deltas, axis, "minute", ["in_progress", "open_over_limit"])
 
 
-def _floor_us(ts, unit: int) -> int:
-    import datetime as dt
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    us = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+def _floor_us(us: int, unit: int) -> int:
     return us - us % unit
 
 
@@ -142,7 +137,7 @@ def open_rides_by_hour(events: DataFrame, limit=TWO_HOURS_US) -> DataFrame:
     )).alias("d")).where(F.col("d.t").isNotNull())
     deltas = deltas.select(F.timestamp_micros(F.col("d.t")).alias("as_of"),
                            F.col("d.o").alias("overdue"), F.col("d.l").alias("long_rides"))
-    span = rides.agg(F.min(START_TIME).alias("lo"), F.max(START_TIME).alias("hi")).first()
+    span = rides.agg(F.min(micros(START_TIME)).alias("lo"), F.max(micros(START_TIME)).alias("hi")).first()
     spark = events.sparkSession
     if span is None or span.lo is None:
         return spark.createDataFrame([], "as_of timestamp, overdue bigint, long_rides bigint, alerts_total bigint")

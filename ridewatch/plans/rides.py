@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewatch.operators import drivers, pairing
 from ridewatch.sources import tables
 
-# A fixed instant inside the two weeks of data, used when no as_of is given.
-DEFAULT_AS_OF = dt.datetime(2024, 3, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
-
 _PAIRS = """
     SELECT ride_id,
            min(CASE WHEN is_start THEN event_time END) AS start_time,
@@ -50,8 +47,10 @@ WHERE start_time IS NOT NULL
   AND (end_time IS NULL OR epoch_us(end_time) - epoch_us(start_time) > 7200000000)"""
 
 
-def long_ride_alerts_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Alerts as they stood at ``as_of`` (default 2024-03-11T00:00Z), ignoring later events."""
+def long_ride_alerts_as_of(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Alerts as they stood at ``as_of`` , ignoring later events.
+
+    Without an instant every event counts, and an open ride is overdue."""
     return pairing.long_ride_alerts_as_of(tables.ride_events(spark, folder), as_of=as_of)
 
 
@@ -61,14 +60,13 @@ WITH p AS (
          min(CASE WHEN is_start THEN event_time END) AS s,
          min(CASE WHEN NOT is_start THEN event_time END) AS e
   FROM ride_events
-  WHERE epoch_us(event_time) <= epoch_us(TIMESTAMPTZ '2024-03-11 00:00:00+00')
   GROUP BY ride_id)
 SELECT ride_id,
        CASE WHEN e IS NOT NULL THEN 'long' ELSE 'overdue' END AS kind
 FROM p
 WHERE s IS NOT NULL AND (
       (e IS NOT NULL AND epoch_us(e) - epoch_us(s) > 7200000000)
-   OR (e IS NULL AND epoch_us(s) + 7200000000 <= epoch_us(TIMESTAMPTZ '2024-03-11 00:00:00+00')))"""
+   OR e IS NULL)"""
 
 
 def unmatched_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,14 @@ def hourly_tips_stream(spark: SparkSession, folder: str) -> DataFrame:
     return got.where(F.col("driver_id") != F.lit(alerts.MARKER_RIDE_ID))
 
 
+def driver_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Work sessions per driver on the event stream, each emitted once closed."""
+    replay = Replay(spark, "driver_sessions_stream")
+    source = replay.table_stream(folder, "ride_events")
+    return _append_replay(spark, "sessions", rollups.driver_sessions_stream(source), replay,
+                          ride_event_markers(spark, source.schema, alerts.MARKER_RIDE_ID))
+
+
 def cell_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Departures and arrivals per cell in 15-minute windows on the event stream."""
     replay = Replay(spark, "cell_activity_stream")
@@ -137,15 +145,15 @@ def rides_with_fares_stream(spark: SparkSession, folder: str) -> DataFrame:
     return got.where(F.col("ride.ride_id") != F.lit(alerts.MARKER_RIDE_ID))
 
 
-def _counts_run(spark: SparkSession, folder: str, name: str, print_rows: int = 0) -> DataFrame:
+def _counts_run(spark: SparkSession, folder: str, name: str, printed: bool = False) -> DataFrame:
     replay = Replay(spark, name)
     source = replay.table_stream(folder, "ride_events")
     counts = rollups.driver_event_counts_stream(source)
     out_path = replay.output
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        if print_rows:
-            batch.orderBy("driver_id").show(print_rows, truncate=False)
+        if printed:
+            batch.foreach(lambda r: print(f"{r.driver_id}\t{r.event_count}"))
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
 
     q = (counts.writeStream.outputMode("update").foreachBatch(emit)
@@ -161,10 +169,10 @@ def driver_event_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _counts_run(spark, folder, "driver_event_counts_stream")
 
 
-def driver_ride_count_job(spark: SparkSession, folder: str, print_rows: int = 20) -> DataFrame:
-    """The running per-driver count job: prints each micro-batch's updated totals to the
-    console and returns the final total per driver."""
-    return _counts_run(spark, folder, "driver_ride_count_job", print_rows=print_rows)
+def driver_ride_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The running per-driver count job: each task prints its updated totals of a micro-batch
+    to its console; the job returns the final total per driver."""
+    return _counts_run(spark, folder, "driver_ride_count_job", printed=True)
 
 
 def _alert_job(spark: SparkSession, folder: str, name: str, url: str | None):

@@ -34,14 +34,23 @@ def dedup_ride_events_stream(events: DataFrame, retention=MICROS_PER_DAY) -> Dat
                   .dropDuplicatesWithinWatermark(["ride_id", "is_start"]))
 
 
+def _distinct_in_window(rows: DataFrame, time: str, length: str, columns: list[str], delay: str) -> DataFrame:
+    """Rows with their window, equal ones once.
+
+    Keyed on the window and on the time as a number, a row is remembered until its
+    window closes; keyed on the time itself, every row behind the watermark would be dropped.
+    """
+    return (rows.withWatermark(time, delay).withColumns({"window": F.window(time, length), "_us": F.unix_micros(time)})
+            .dropDuplicates(["window", "_us", *(c for c in columns if c != time)]))
+
+
 def hourly_tips_stream(fares: DataFrame, delay: str = "60 seconds") -> DataFrame:
     """Hourly tip totals per driver, each window emitted once when the watermark closes it.
 
-    Fully equal fare rows count once: deduplication keyed on every column,
-    including the event time, keeps state only until the watermark passes it.
+    Fully equal fare rows count once, and late rows count while their window is open.
     """
-    wm = fares.withWatermark("start_time", delay).dropDuplicates(FARE_COLUMNS)
-    agg = wm.groupBy(F.window("start_time", "1 hour"), "driver_id").agg(
+    wm = _distinct_in_window(fares, "start_time", "1 hour", FARE_COLUMNS, delay)
+    agg = wm.groupBy("window", "driver_id").agg(
         F.sum(F.col("tip").cast("double")).alias("total_tips"), F.count(F.lit(1)).alias("fares"))
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "driver_id", "total_tips", "fares")
@@ -53,16 +62,16 @@ def cell_activity_stream(events: DataFrame, delay: str = "60 seconds", grid: G.G
     A START in the area departs from its start cell; an END in the area
     arrives in its end cell. Fully equal rows count once.
     """
-    wm = events.withWatermark("event_time", delay).dropDuplicates(RIDE_EVENT_COLUMNS)
+    wm = _distinct_in_window(events, "event_time", "15 minutes", RIDE_EVENT_COLUMNS, delay)
     start_in = F.col("is_start") & G.in_area("start_lon", "start_lat", grid)
     end_in = ~F.col("is_start") & G.in_area("end_lon", "end_lat", grid)
     keyed = wm.where(start_in | end_in).select(
-        "event_time",
+        "window",
         F.when(F.col("is_start"), G.grid_cell("start_lon", "start_lat", grid))
          .otherwise(G.grid_cell("end_lon", "end_lat", grid)).alias("cell"),
         F.when(F.col("is_start"), 1).otherwise(0).alias("_dep"),
         F.when(F.col("is_start"), 0).otherwise(1).alias("_arr"))
-    agg = keyed.groupBy(F.window("event_time", "15 minutes"), "cell").agg(
+    agg = keyed.groupBy("window", "cell").agg(
         F.sum("_dep").cast("long").alias("departures"), F.sum("_arr").cast("long").alias("arrivals"))
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "cell", "departures", "arrivals")

@@ -265,3 +265,12 @@ def test_partition_watermark_lag_brute_force(spark, sf_small):
     assert len(got) == len(want)
     assert (got["lag_s"].round(6) == want["lag_s"].round(6)).all()
     assert (got["lag_s"] >= 0).all()
+
+
+def test_payload_is_one_object(spark):
+    """Payloads made up for the test: text around a good object decides whether it decodes."""
+    good = '{"rideId": 1, "isStart": true, "eventTime": 1709510400}'
+    payloads = {good: True, f"\n\t {good} \n": True, f"{good} junk": False, f"{good}}}": False, f"{good},{good}": False,
+                f"{good} {good}": False, f"[{good}]": False, f'{good},"end of payload"': False, "null": False, "7": False}
+    for text, decodes in payloads.items():
+        assert (wire_ops.ingest_ride_json(_messages(spark, [text])).count() == 1) == decodes, text
