@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
 from .components import connected_components
+from .scratch import steps, written
 from .text import Words, blocks, mix, shingles, text_column
 
 BITS = 2048
@@ -41,25 +41,34 @@ def unpacked_set(packed: bytes) -> np.ndarray:
     return mix(out.view(np.uint64).ravel())
 
 
-def signature(own: np.ndarray) -> np.ndarray:
+def signature(own: np.ndarray, size: int = BITS) -> np.ndarray:
     """The bitmap of a set: one bit for all elements that agree in their low bits."""
-    bits = np.zeros(BITS, bool)
-    bits[(own & np.uint64(BITS - 1)).astype(np.int64)] = True
+    bits = np.zeros(size, bool)
+    bits[(own & np.uint64(size - 1)).astype(np.int64)] = True
     return np.packbits(bits)
 
 
-def may_link(bitmaps: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def own_signature(own: np.ndarray) -> bytes:
+    """A bitmap of two to four bits for each element."""
+    return signature(own, max(64, 2 << len(own).bit_length())).tobytes()
+
+
+def may_link(bitmaps: list[np.ndarray], sizes: list[int], percent: int) -> np.ndarray:
     """Which of some sets could link with another one, as far as bitmaps and sizes tell."""
-    words = bitmaps.view(np.uint64)
-    collided = sizes - np.bitwise_count(words).sum(1)
-    found = np.zeros(len(sizes), bool)
-    for i in range(len(sizes) - 1):
-        n, m = sizes[i], sizes[i + 1:]
-        most = np.bitwise_count(words[i] & words[i + 1:]).sum(1) + np.minimum(collided[i], collided[i + 1:])
-        near = ((100 + percent) * np.minimum(most, np.minimum(n, m)) >= percent * (n + m)) & (
-            100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-        found[i] |= near.any()
-        found[i + 1:] |= near
+    order, found = sorted(range(len(sizes)), key=sizes.__getitem__), np.zeros(len(sizes), bool)
+    for k, i in enumerate(order):
+        for j in order[k + 1:]:
+            if 100 * sizes[i] < percent * sizes[j]:
+                break
+            if found[i] and found[j]:
+                continue
+            a, b = bitmaps[i], bitmaps[j]
+            while len(b) > len(a):  # the halves of a bitmap add up to the bitmap of half the size
+                b = b[:len(b) // 2] | b[len(b) // 2:]
+            most = int(np.bitwise_count(a & b).sum()) + min(
+                sizes[i] - int(np.bitwise_count(a).sum()), sizes[j] - int(np.bitwise_count(b).sum()))
+            if (100 + percent) * most >= percent * (sizes[i] + sizes[j]):
+                found[i] = found[j] = True
     return found
 
 
@@ -144,8 +153,11 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     Texts without words have no shingles and link with nothing, as have rows
     without doc_id. Letters A-Z count as lower case.
     """
-    spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "shingles")
-    texts = documents.select("doc_id", "text")
+    with steps(documents.sparkSession):
+        return _link_similar(documents.select("doc_id", "text"), width, percent, frequent_share, block_rows)
+
+
+def _link_similar(texts: DataFrame, width: int, percent: int, frequent_share: float, block_rows: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,11 +171,11 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
                 pa.array([len(s) for s in sets] + [None] * m, pa.int64()), pa.array(codes + [None] * m, pa.int64()),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(tokens[often].view(np.int64))]),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(times[often])]),
-                pa.array([signature(s).tobytes() for s in sets] + [None] * m, pa.binary())],
+                pa.array([own_signature(s) for s in sets] + [None] * m, pa.binary())],
                 ["doc_id", "n", "code", "token", "times", "bits"])
 
-    texts.mapInArrow(describe, "doc_id long, n long, code long, token long, times long, bits binary").write.parquet(path)
-    described = spark.read.parquet(path)
+    described = written(texts.mapInArrow(
+        describe, "doc_id long, n long, code long, token long, times long, bits binary"), "shingles")
     rows = described.where("n is not null").select("doc_id", "n", "code")
     total = rows.count()
     # At most (shingles per text) / frequent_share shingles can be this frequent, whatever the number of texts.
@@ -194,9 +206,7 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     met = (texts.mapInArrow(leading, "token long, n long, code long")
            .select("code", near.alias("near"), F.first("code").over(by_size).alias("meeting"))
            .where("near").groupBy("meeting", "code").agg(F.lit(1).alias("one")).select("meeting", "code"))
-    met_path = scratch_path(spark, "meetings")
-    met.write.parquet(met_path)
-    met = spark.read.parquet(met_path)
+    met = written(met, "meetings")
     parts = met.groupBy("meeting").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"))
     classes = rows.where("code is not null").groupBy("code").agg(F.min("doc_id").alias("first_id"))
     signed = described.where("code is not null").groupBy("code").agg(F.max("n").alias("n"), F.max("bits").alias("bits"))
@@ -204,8 +214,7 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of each run of one meeting that could link with another."""
         def kept(group: list) -> list:
-            bitmaps = np.frombuffer(b"".join(bits for _, _, bits in group), np.uint8).reshape(len(group), -1)
-            fit = may_link(bitmaps, np.array([n for _, n, _ in group]), percent)
+            fit = may_link([np.frombuffer(bits, np.uint64) for _, _, bits in group], [n for _, n, _ in group], percent)
             return [(last, code) for (code, _, _), f in zip(group, fit, strict=True) if f]
 
         last, group = None, []
@@ -223,8 +232,8 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     sized = met.join(parts, "meeting")
     small = (sized.where("parts = 1").join(signed, "code").select("meeting", "code", "n", "bits")
              .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(likely, "meeting long, code long"))
-    sized = sized.where("parts > 1").unionByName(small.withColumn("parts", F.lit(1)))
-    members = (sized.join(classes, "code").where("first_id is not null")
+    likely_met = written(sized.where("parts > 1").unionByName(small.withColumn("parts", F.lit(1))), "likely")
+    members = (likely_met.join(classes, "code").where("first_id is not null")
                .groupBy("first_id", "code").agg(F.collect_set(F.struct("meeting", "parts")).alias("meetings")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +279,7 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     tasks = (texts.join(members, texts.doc_id == members.first_id).select("text", "code", "first_id", "meetings")
              .mapInArrow(with_sets, "meeting long, task long, part long, doc_id long, own binary"))
     edges = tasks.repartition("meeting", "task").sortWithinPartitions("meeting", "task").mapInArrow(compare, "a long, b long")
-    components = connected_components(edges).withColumnsRenamed({"node": "first_id", "component": "component_id"})
+    components = connected_components(written(edges, "links")).withColumnsRenamed({"node": "first_id", "component": "component_id"})
     named = classes.join(components, "first_id", "left").select("code", F.coalesce("component_id", "first_id").alias("component_id"))
     return rows.join(named, "code", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

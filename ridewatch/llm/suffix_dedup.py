@@ -10,11 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from .scratch import steps, written
 from .text import Block, blocks, text_column
 
 LEAD = 16  # leading bytes by which suffixes are told apart first
-CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def sparse_suffixes(block: Block, span: int) -> tuple[np.ndarray, ...]:
@@ -84,15 +83,7 @@ def remove_repeats(documents: DataFrame, span: int = 50, partition_bytes: int =
     Null texts count as empty. Rows without doc_id are left whole. Rows that share a
     doc_id are not compared with each other.
     """
-    spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    before = spark.conf.get(CLEAN_SHUFFLES, None)
-    spark.conf.set(CLEAN_SHUFFLES, "true")  # steps end in written tables; their shuffle files need not stay
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.option("compression", "zstd").parquet(path)
-        return spark.read.parquet(path)
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +185,7 @@ def remove_repeats(documents: DataFrame, span: int = 50, partition_bytes: int =
             yield pa.record_batch([batch.column("doc_id"), *(pa.array([x[k] for x in out], t) for k, t in enumerate(
                 [pa.int64(), pa.int64(), pa.int64(), pa.binary()]))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    try:
+    with steps(documents.sparkSession):
         known = texts.where("doc_id is not null")
         shared = known.mapInArrow(codes, "code long, doc_id long").selectExpr(
             "code", "doc_id", "min(doc_id) over (partition by code order by doc_id) as low",
@@ -205,8 +196,6 @@ def remove_repeats(documents: DataFrame, span: int = 50, partition_bytes: int =
             suffixes, "lead binary, doc_id long, text_key long, first int, around binary"), "suffixes")
         found = written(chosen.repartitionByRange("lead").sortWithinPartitions("lead", "doc_id").mapInArrow(
             repeats, "doc_id long, text_key long, begin long, end long"), "repeats")
-    finally:
-        spark.conf.unset(CLEAN_SHUFFLES) if before is None else spark.conf.set(CLEAN_SHUFFLES, before)
     spans = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return (texts.withColumn("text_key", F.xxhash64("text")).join(spans, ["doc_id", "text_key"], "left")
             .select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
