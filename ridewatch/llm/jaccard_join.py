@@ -134,7 +134,7 @@ class SignatureTree:
 
 
 def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, frequent_share: float = 0.001,
-                 block_rows: int = 128) -> DataFrame:
+                 block_rows: int = 256) -> DataFrame:
     """Group texts whose sets of ``width``-word shingles have a Jaccard index of ``percent`` or more.
 
     Returns one row per document: doc_id, n_shingles and component_id, the
@@ -232,8 +232,8 @@ def _link_similar(texts: DataFrame, width: int, percent: int, frequent_share: fl
     sized = met.join(parts, "meeting")
     small = (sized.where("parts = 1").join(signed, "code").select("meeting", "code", "n", "bits")
              .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(likely, "meeting long, code long"))
-    likely_met = written(sized.where("parts > 1").unionByName(small.withColumn("parts", F.lit(1))), "likely")
-    members = (likely_met.join(classes, "code").where("first_id is not null")
+    likely_met = written(sized.where("parts > 1").select("meeting", "code").unionByName(small), "likely")
+    members = (likely_met.join(parts, "meeting").join(classes, "code").where("first_id is not null")
                .groupBy("first_id", "code").agg(F.collect_set(F.struct("meeting", "parts")).alias("meetings")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

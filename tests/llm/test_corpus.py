@@ -53,7 +53,7 @@ def test_repeated_passages(spark, texts):
         assert got[i].n_spans == len(re.findall(b"\1+", bytes(covered)))
 
 
-@pytest.mark.parametrize("block_rows", [4, 128])
+@pytest.mark.parametrize("block_rows", [4, 256])
 def test_similar_texts(spark, texts, block_rows):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in
            jaccard_join.link_similar(table(spark, texts), block_rows=block_rows).collect()}
