@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,12 @@ class Encoder(dict):
         return np.frombuffer(ids, np.uint32)
 
 
+@cache
+def worker_encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that later tasks find most pieces known."""
+    return Encoder(path)
+
+
 class LexicalIndex:
     """BM25 over the token ids of one shard of texts."""
 
@@ -124,7 +131,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place, seen = Encoder(tokenizer), TaskContext.get().partitionId() << 32, np.zeros(0, np.int64)
+        encoder, place, seen = worker_encoder(tokenizer), TaskContext.get().partitionId() << 32, np.zeros(0, np.int64)
         names = [c.split()[0] for c in PIECE_COLUMNS.split(", ")] + ["token", "times"]
         types = [pa.int64()] * 6 + [pa.binary(), pa.int64(), pa.int64()]
 
