@@ -78,21 +78,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_is_dir(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, asked of the Hadoop file system."""
-    if is_local_path(path):
-        return os.path.isdir(local_os_path(path))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.operators import wire
 from ridewatch.operators.pairing import dedup_ride_events
+from ridewatch.session import hadoop_path, path_is_dir
 from ridewatch.sinks import jdbc
 from ridewatch.streaming.alerts import MARKER_RIDE_ID, long_ride_alerts_stream
 from ridewatch.streaming.replay import FLUSH_TIMES, Replay
@@ -36,7 +38,7 @@ class AlertJob:
     payloads, the other decodes the good ones and runs the per-ride alert
     processor. Each micro-batch of alerts is written once to
     ``<base>/output/batch=<id>`` (so a replayed batch overwrites itself) and
-    appended to the JDBC alert table, created when absent. Both queries
+    appended to the JDBC alert table, created at the start when absent. Both queries
     checkpoint under ``<base>/checkpoints`` and resume from there.
     """
 
@@ -68,6 +70,8 @@ class AlertJob:
             rows.unpersist()
 
     def start(self):
+        if self.jdbc_url:
+            jdbc.create_table(self.replay.spark, self.jdbc_url, properties=self.jdbc_properties)
         rejects = wire.ingest_rejects(self.messages)
         rq = (rejects.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", self.replay.checkpoint("rejects")).start(self.rejects_path))
@@ -96,13 +100,6 @@ class AlertJob:
         return self.replay.spark.read.parquet(self.replay.output).select("ride_id").distinct()
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this job wrote itself in the same merge."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def upsert_earliest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into ``target`` keyed by (ride_id, is_start), keeping the earlier event.
 
@@ -124,47 +121,65 @@ class EventTableUpsert:
 
     The table is partitioned by ``ride_range = ride_id div range_size``. Ride
     ids grow with time, so a batch touches few ranges: each merge reads only
-    the stored rows of the ranges present in the batch (a semi join on the
-    partition column, pruned at run time), merges them with the batch's
-    earliest row per key, stages the result, and replaces just those
-    partitions with Spark's dynamic partition overwrite. Staging is needed
-    because a path cannot be overwritten while it is read. Re-running a merge,
-    as a restarted stream does for its last batch, gives the same table.
+    the stored rows of those ranges, merges them with the batch's earliest row
+    per key, stages the result, and replaces just those partitions with Spark's
+    dynamic partition overwrite.
+
+    A run that breaks off while partitions are replaced leaves its complete
+    staged copy behind; the next merge brings that copy into the table before
+    it reads it. Merging a batch again gives the same table.
     """
 
+    PUBLISHED = "_PUBLISHED"
+
     def __init__(self, spark: SparkSession, path: str, range_size: int = 1_000_000):
         self.spark = spark
         self.path = path
         self.range_size = range_size
-        self.merges = 0
 
     def current(self) -> DataFrame | None:
-        from ridewatch.session import path_is_dir
         if not path_is_dir(self.spark, self.path):
             return None
         return self.spark.read.parquet(self.path).drop("ride_range")
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+    def _unpublished(self) -> list[str]:
+        """Complete staged copies that never fully reached the table."""
+        fs, folder = hadoop_path(self.spark, f"{self.path}_staging")
+        stages = [s.getPath().toString() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
+        def holds(stage: str, name: str) -> bool:
+            return fs.exists(hadoop_path(self.spark, f"{stage}/{name}")[1])
+
+        return [s for s in stages if holds(s, "_SUCCESS") and not holds(s, self.PUBLISHED)]
+
+    def _publish(self, stage: str) -> None:
+        """Replace the table's partitions by those of a staged copy, and mark the copy as done."""
+        (self.spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ride_range").parquet(self.path))
+        fs, mark = hadoop_path(self.spark, f"{stage}/{self.PUBLISHED}")
+        fs.create(mark).close()
+
+    def merge(self, batch: DataFrame) -> None:
+        for stage in self._unpublished():
+            self._publish(stage)
         cols = batch.columns
         bucket = (F.col("ride_id") / F.lit(self.range_size)).cast("long")
-        incoming = dedup_ride_events(batch).withColumn("ride_range", bucket)
-        from ridewatch.session import path_is_dir
+        merged = dedup_ride_events(batch).select(*cols)
         if path_is_dir(self.spark, self.path):
+            # A literal list of the few touched ranges lets the scan skip all other partitions.
+            ranges = [r[0] for r in batch.select(bucket).distinct().collect()]
             stored = self.spark.read.parquet(self.path)
-            ranges = incoming.select("ride_range").distinct()
-            touched = stored.join(ranges, on="ride_range", how="left_semi")
-            merged = upsert_earliest(touched.select(*cols), incoming.select(*cols))
-        else:
-            merged = incoming.select(*cols)
-        merged = merged.withColumn("ride_range", bucket)
-        stage = f"{self.path}_staging/merge-{batch_id if batch_id is not None else self.merges}"
-        merged.write.mode("overwrite").partitionBy("ride_range").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ride_range").parquet(self.path))
-        _delete_own_folder(self.spark, stage)
-        self.merges += 1
+            touched = stored.where(F.col("ride_range").isin([r for r in ranges if r is not None])
+                                   | (F.col("ride_range").isNull() & F.lit(None in ranges)))
+            merged = upsert_earliest(touched.select(*cols), merged)
+        stage = f"{self.path}_staging/merge-{uuid.uuid4().hex[:12]}"
+        merged.withColumn("ride_range", bucket).write.partitionBy("ride_range").parquet(stage)
+        self._publish(stage)
+        # The copy was written above; without its success mark a half-deleted one is never published again.
+        for own in (f"{stage}/_SUCCESS", stage):
+            fs, path = hadoop_path(self.spark, own)
+            fs.delete(path, True)
 
     def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            self.merge(batch, batch_id)
+            self.merge(batch)

@@ -94,3 +94,16 @@ def test_distance_totals_and_completed_trips(spark, sf_small, scratch):
     assert tot.rides.sum() == len(pdf)
     import os
     assert any(p.startswith("start_date=") for p in os.listdir(scratch + "/trips"))
+
+
+def test_copies_of_a_row_are_combined_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+    from ridewatch.operators.fares import distinct_by_ride
+    odd = F.when(F.col("id") % 3 == 0, F.lit(float("nan"))).otherwise(F.col("id").cast("double"))
+    rows = spark.range(9000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 100).alias("ride_id"), odd.alias("tip"))
+    got = distinct_by_ride(rows)
+    assert got.count() == rows.distinct().count() == 6001
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_collect_set" in plan[plan.index("Exchange hashpartitioning"):]

@@ -244,9 +244,9 @@ def test_upsert_rewrites_only_touched_ranges(spark, scratch):
     def rows(ids, minute):
         return spark.createDataFrame(
             [(i, True, T0 + dt.timedelta(minutes=minute), -74.0, 40.75, -73.9, 40.7, 1, 7, 7) for i in ids], SCHEMA)
-    table.merge(rows([1, 2, 150], 10), 0)
+    table.merge(rows([1, 2, 150], 10))
     old = {f: os.path.getmtime(f) for f in glob.glob(scratch + "/t/ride_range=0/*.parquet")}
-    table.merge(rows([151, 152], 5), 1)
+    table.merge(rows([151, 152], 5))
     assert {f: os.path.getmtime(f) for f in glob.glob(scratch + "/t/ride_range=0/*.parquet")} == old
     got = {(r.ride_id, r.event_time.minute) for r in table.current().collect()}
     assert got == {(1, 10), (2, 10), (150, 10), (151, 5), (152, 5)}
@@ -310,3 +310,35 @@ def test_idempotent_alert_writes_store_each_id_once(spark):
     job._write_alerts(spark.createDataFrame([(3, 0), (4, 0)], "ride_id long, alert_us long"), 1)
     stored = sorted(r.rideid for r in jdbc.read_table(spark, url).collect())
     assert stored == ["1", "2", "3", "4"]
+
+
+def test_broken_off_merge_loses_no_row(spark, scratch, monkeypatch):
+    import shutil
+    from ridewatch.streaming.jobs import EventTableUpsert
+
+    def rows(ids, minute):
+        return spark.createDataFrame(
+            [(i, True, T0 + dt.timedelta(minutes=minute), -74.0, 40.75, -73.9, 40.7, 1, 7, 7) for i in ids], SCHEMA)
+
+    def breaks_off(self, stage):
+        shutil.rmtree(scratch + "/t/ride_range=0")  # replaced partitions vanish before the new ones are in place
+        raise RuntimeError("lost")
+
+    EventTableUpsert(spark, scratch + "/t", range_size=100).merge(rows([1, 2, 150], 10))
+    with monkeypatch.context() as m:
+        m.setattr(EventTableUpsert, "_publish", breaks_off)
+        with pytest.raises(RuntimeError):
+            EventTableUpsert(spark, scratch + "/t", range_size=100).merge(rows([2, 3], 5))
+    table = EventTableUpsert(spark, scratch + "/t", range_size=100)
+    for batch in (rows([2, 3], 5), rows([1], 1), rows([4], 4)):
+        table.merge(batch)
+    got = sorted((r.ride_id, r.event_time.minute) for r in table.current().collect())
+    assert got == [(1, 1), (2, 5), (3, 5), (4, 4), (150, 10)]
+
+
+def test_alert_table_exists_without_alerts(spark, scratch):
+    from ridewatch.sinks import jdbc
+    url = jdbc.derby_url(scratch + "/db")
+    for _ in range(2):
+        jdbc.create_table(spark, url)
+        assert jdbc.read_table(spark, url).count() == 0
