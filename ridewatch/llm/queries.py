@@ -97,8 +97,8 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_similar(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares most four-word shingles: the one with the smallest id."""
-    grouped = jaccard_join.link_similar(documents)
+    """One document of each group that shares four fifths of its five-word shingles: the one with the smallest id."""
+    grouped = jaccard_join.link_similar(documents, width=5, percent=80)
     extra = grouped.where("component_id < doc_id").select("doc_id").distinct()
     return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from ridewatch.llm import (decontamination, jaccard_join, license_scan, packing, personal_data, quality_rules, quality_trees,
-                           sharding, suffix_dedup, toxicity)
+                           queries, sharding, suffix_dedup, toxicity)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +70,13 @@ def test_similar_texts(spark, texts, block_rows):
     assert got == {i: (len(s), name[i]) for i, s in sets.items()}
 
 
+def test_one_of_similar_documents_stays(spark):
+    words = [f"word{k}" for k in range(50)]
+    changed = [*words[:25], "changed", *words[26:]]  # 41 of 51 five-word shingles are shared, 43 of 51 four-word ones
+    documents = table(spark, [(1, " ".join(words)), (2, " ".join(changed)), (3, "something else")])
+    assert sorted(r.doc_id for r in queries.drop_similar(spark, documents, "").collect()) == [1, 3]
+
+
 def test_leaks(spark):
     item = "In the year 1990 Mary bought 12 apples and 5 kg of rice from the old market near the river."
     other = item.replace("1990", "2001").replace("Mary", "Peter").replace("12", "7")
