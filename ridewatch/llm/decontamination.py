@@ -54,9 +54,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_s
     """Documents that hold a benchmark item, as (doc_id, item_id, n_windows, share, changed).
 
     Template windows of both sides meet in a hash join. A pair counts when at
-    least ``min_share`` of the item's windows occur in the document and the slots
-    are consistent: each number or name of the item stands for one value
-    throughout. ``changed`` tells a re-parameterised item from a plain copy.
+    least ``min_share`` of the item's windows occur in one place of the document, or
+    all over it, and the slots are consistent there: each number or name of the item
+    stands for one value throughout. The place with most windows is reported, and
+    ``changed`` tells a re-parameterised item from a plain copy.
 
     Items under ``width`` tokens are matched with windows of their own length,
     down to four tokens; shorter ones are too common to count. The windows of the
@@ -64,26 +65,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_s
     are shuffled. Null texts hold nothing, rows without an id are left out, and
     repeated rows of either table count once.
     """
-    items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
     tokens = F.size(tokens_of(F.col("text")))
-    short = [r.n for r in items.select(tokens.alias("n")).where(F.col("n").between(4, width - 1)).distinct().collect()]
+    items = benchmark.where("item_id is not null").select("item_id", "text").distinct().withColumn("n", tokens)
+    texts = documents.where("doc_id is not null").select("doc_id", "text")
+    short = [r.n for r in items.where(F.col("n").between(4, width - 1)).select("n").distinct().collect()]
+    # Copies of an item start at least its length apart. Hits that start within half of it share one of two overlapping ranges.
+    start, half = F.col("at") - F.col("item_at"), F.expr("n div 2")
+    places = F.array(*(F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in enumerate(
+        [start, F.floor(start / (2 * half)), F.floor((start + half) / (2 * half)), F.lit(0)])))
     hits = None
     for size in sorted([*short, width]):
-        own = items if size == width else items.where(tokens == size)
-        wanted = template_windows(own, ["item_id"], size).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+        own = items.where(F.col("n") >= width if size == width else F.col("n") == size)
+        wanted = template_windows(own, ["item_id", "n"], size).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
         if wanted.count() <= broadcast_windows:
             wanted = F.broadcast(wanted)
         found = template_windows(texts, ["doc_id"], size).join(wanted, "hash")
-        found = found.groupBy("doc_id", "item_id", "item_at").agg(
-            F.min(F.struct("slots", "item_slots")).alias("filled")).withColumn("size", F.lit(size))
+        found = found.withColumn("place", F.explode(places)).groupBy("doc_id", "item_id", "n", "place", "item_at").agg(
+            F.min(F.struct(F.col("slots") != F.col("item_slots"), "slots", "item_slots")).alias("filled")).withColumn("size", F.lit(size))
         hits = found if hits is None else hits.unionByName(found)
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(
         F.col("filled.item_slots").alias("ours"), F.col("filled.slots").alias("theirs")))))
-    leaks = hits.groupBy("doc_id", "item_id", "size").agg(F.count("*").alias("n_windows"), pairs.alias("pairs"))
-    lengths = items.groupBy("item_id").agg(F.max(tokens).alias("n"))
-    return (leaks.join(lengths, "item_id")
-            .withColumn("share", F.least(F.lit(1.0), F.col("n_windows") / (F.col("n") - F.col("size") + 1)))
+    leaks = hits.groupBy("doc_id", "item_id", "n", "size", "place").agg(F.count("*").alias("n_windows"), pairs.alias("pairs"))
+    best = (leaks.withColumn("share", F.col("n_windows") / (F.col("n") - F.col("size") + 1))
             .where((F.col("share") >= min_share) & (F.size(F.array_distinct("pairs.ours")) == F.size("pairs")))
-            .select("doc_id", "item_id", "n_windows", "share",
-                    F.exists("pairs", lambda p: p.ours != p.theirs).alias("changed")))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct(
+                "share", (~F.exists("pairs", lambda p: p.ours != p.theirs)).alias("plain"), "n_windows")).alias("best")))
+    return best.select("doc_id", "item_id", "best.n_windows", "best.share", (~F.col("best.plain")).alias("changed"))

@@ -88,6 +88,16 @@ def test_leaks(spark):
     assert decontamination.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_leak_beside_its_variants(spark):
+    # Made-up question; the page asks it again with other numbers
+    item = "A farmer sells 3 baskets of pears and then 5 baskets of plums at the market. How many baskets were sold?"
+    other = item.replace("3", "7").replace("5", "2")
+    documents = table(spark, [(1, f"{item} {other}"), (2, f"{other} {item}"), (3, f"{other} {other}")])
+    found = {r.doc_id: (r.share == 1, r.changed) for r in
+             decontamination.find_leaks(documents, table(spark, [(9, item)], "item_id")).collect()}
+    assert found == {1: (True, False), 2: (True, False), 3: (True, True)}
+
+
 def test_licenses(spark):
     rows = [(1, "Licensed under CC-BY 4.0. cc by"), (2, None), (3, "the GNU General Public\nLicense, version 3"), (4, "general public"),
             (5, "released under the MIT license"), (6, "All rights reserved " * 3)]
