@@ -26,7 +26,8 @@ def template_windows(texts: DataFrame, keys: list[str], width: int) -> DataFrame
 
     Numbers, names (capitalised inside a sentence) and units after numbers
     become typed placeholders; ``slots`` holds the numbers and names. Windows that
-    are mostly placeholders say nothing and are left out.
+    are mostly placeholders say nothing as templates: theirs is the hash of the exact
+    words and numbers, which are all slots then.
     """
     raw = texts.select(*keys, tokens_of(F.col("text")).alias("_raw"))
 
@@ -36,7 +37,7 @@ def template_windows(texts: DataFrame, keys: list[str], width: int) -> DataFrame
                 .otherwise(F.xxhash64(token)))
 
     tokens = raw.select(*keys, "_raw", F.transform("_raw", template).alias("_tokens"))
-    filled = tokens.select(*keys, "_tokens", F.size("_tokens").alias("_n"), F.when(
+    filled = tokens.select(*keys, "_raw", "_tokens", F.size("_tokens").alias("_n"), F.when(
         F.exists("_tokens", lambda t: t.isin(NUMBER, NAME)),
         F.transform("_raw", lambda t: F.when(t < ":", t))).alias("_values"))
     # A filter on the length would be pushed below and split every text twice.
@@ -45,8 +46,12 @@ def template_windows(texts: DataFrame, keys: list[str], width: int) -> DataFrame
         F.xxhash64(F.slice("_tokens", i, width)).alias("hash"), F.array().cast("array<string>").alias("slots")))
     windows = F.transform(starts, lambda i: F.struct(
         F.xxhash64(F.slice("_tokens", i, width)).alias("hash"), F.array_compact(F.slice("_values", i, width)).alias("slots")))
-    return (filled.select(*keys, F.posexplode(F.when(F.col("_values").isNotNull(), windows).otherwise(plain)).alias("at", "window"))
-            .select(*keys, "at", "window.*").where(F.size("slots") * 2 <= width))
+    exact = F.transform(windows, lambda w, i: F.when(F.size(w.slots) * 2 > width, F.struct(
+        F.lit(None).cast("long").alias("hash"),
+        F.transform(F.slice("_raw", i + 1, width), lambda t: F.when(t < ":", t).otherwise(F.concat(F.lit(MARK[1:]), t))).alias("slots")))
+        .otherwise(w))
+    return (filled.select(*keys, F.posexplode(F.when(F.col("_values").isNotNull(), exact).otherwise(plain)).alias("at", "window"))
+            .select(*keys, "at", F.coalesce("window.hash", F.xxhash64("window.slots")).alias("hash"), "window.slots"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_share: float = 0.5,

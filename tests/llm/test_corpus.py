@@ -98,6 +98,15 @@ def test_leak_beside_its_variants(spark):
     assert found == {1: (True, False), 2: (True, False), 3: (True, True)}
 
 
+def test_leaks_of_numbers_and_titles(spark):
+    # Made-up items of which most windows are numbers or names
+    items = [(1, "Continue: 3 9 27 81 243 729 2187 6561 19683 59049"), (2, "Who wrote The Long Road To The Silver Lake And Other Tales Of The North?")]
+    documents = table(spark, [*items, (3, "Continue: 4 9 27 80 243 728 2187 6560 19683 59048"), (4, f"We ask. {items[1][1]} Nobody knows.")])
+    found = {(r.doc_id, r.item_id, r.share, r.changed) for r in
+             decontamination.find_leaks(documents, table(spark, items, "item_id")).collect()}
+    assert found == {(1, 1, 1.0, False), (2, 2, 1.0, False), (4, 2, 1.0, False)}
+
+
 def test_licenses(spark):
     rows = [(1, "Licensed under CC-BY 4.0. cc by"), (2, None), (3, "the GNU General Public\nLicense, version 3"), (4, "general public"),
             (5, "released under the MIT license"), (6, "All rights reserved " * 3)]
