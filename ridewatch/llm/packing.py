@@ -74,6 +74,19 @@ class LexicalIndex:
         return np.bincount(self.text[at], self.weight[at], len(self.terms))
 
 
+def topic(text: np.ndarray, times: np.ndarray, rarity: np.ndarray, common: int = 32) -> int:
+    """A number by which texts sort next to those they share telling tokens with.
+
+    First comes the most telling token that at least ``common`` texts hold, so that
+    groups are large enough to fill windows; the two most telling shared tokens order them.
+    """
+    tokens, n = np.unique(text, return_counts=True)
+    weight = np.where(times[tokens] > 1, rarity[tokens] * n / (n + 1.2), 0)
+    first = int(tokens[np.argmax(np.where(times[tokens] >= common, weight, 0))])
+    second, third = (int(t) for t in np.resize(tokens[np.argsort(-weight, kind="stable")[:2]], 2))
+    return first << 42 | second << 21 | third
+
+
 def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, start, length, sequence, offset) of pieces that fill windows without gaps.
 
@@ -119,9 +132,10 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
 
     Each text is encoded by the tokenizer file (default: byte_bpe_50k.json in
     TOKENIZER_DIR) and closed by id 1. Full windows of a long text are sequences of
-    their own. The rests are spread over shards of about ``shard_rows``; each
-    shard has a BM25 index, with token frequencies counted over all texts, that
-    finds the neighbours to fill a seed's window with.
+    their own. The rests are sorted by the telling tokens they share and cut into
+    shards of about ``shard_rows``, so that lexical neighbours lie in one shard
+    however many texts there are. Each shard has a BM25 index, with token frequencies
+    counted over all texts, that finds the neighbours to fill a seed's window with.
 
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids
     (unsigned 32-bit, little-endian). Null texts count as empty and still give
@@ -164,6 +178,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
     pieces = encoded.where("length is not null").drop("token", "times")
     counts = encoded.where("token is not null").groupBy("token").agg(F.sum("times").alias("times")).toPandas()
     rarity = np.zeros(int(counts.token.max()) + 1 if len(counts) else 1)
+    times = np.zeros(len(rarity), np.int64)
+    times[counts.token] = counts.times
     texts = pieces.where("start = 0").count()
     rarity[counts.token] = np.log1p((texts - counts.times + 0.5) / (counts.times + 0.5))
     rests = pieces.where(F.col("length") < window)
@@ -177,18 +193,16 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
             return pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], [c.split()[0] for c in PIECE_COLUMNS.split(", ")]
                                    ).cast(pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64())
                                                      for c in PIECE_COLUMNS.split(", ")]))
-        last, group = None, []
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        if rows:
+            yield packed(TaskContext.get().partitionId(), rows)
+
+    def with_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["shard"] != last and group:
-                    yield packed(last, group)
-                    group = []
-                last = row["shard"]
-                group.append(row)
-        if group:
-            yield packed(last, group)
-
-    sharded = (rests.withColumn("shard", F.pmod(F.xxhash64("sequence_id"), F.lit(shards)))
-               .repartition("shard").sortWithinPartitions("shard", "sequence_id"))
+            topics = [topic(np.frombuffer(ids.as_buffer(), np.uint32), times, rarity) for ids in batch.column("ids")]
+            yield batch.append_column("topic", pa.array(topics, pa.int64()))
+
+    sharded = (rests.mapInArrow(with_topic, f"{PIECE_COLUMNS}, topic long").repartitionByRange(shards, "topic", "sequence_id")
+               .sortWithinPartitions("topic", "sequence_id"))
     return pieces.where(F.col("length") == window).unionByName(sharded.mapInArrow(pack, PIECE_COLUMNS))
 

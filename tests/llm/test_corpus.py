@@ -138,6 +138,17 @@ def test_packing(spark, texts):
         assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1].bit_count() == 1 and ends[-1] <= 256
 
 
+def test_neighbours_are_packed_together(spark):
+    rng = random.Random(3)
+    subjects = [["".join(rng.choices(letters, k=4)) for _ in range(12)] for letters in ("bcd", "fgh", "jkl", "mnp", "qrs", "tvw", "xyz", "789")]
+    rows = [(i, " ".join(rng.choices(subjects[i % 8], k=20))) for i in range(640)]
+    sequences = {}
+    for p in packing.pack_documents(table(spark, rows), window=256, shard_rows=16).collect():
+        sequences.setdefault(p.sequence_id, []).append(p.doc_id % 8)
+    most = sum(max(map(own.count, own)) for own in sequences.values())
+    assert most >= 0.8 * sum(map(len, sequences.values()))
+
+
 def test_shards(spark):
     rows = spark.range(5000).selectExpr("id as doc_id", "16 + id % 90 as size", "if(id % 3 = 0, 5, crc32(string(id))) as text_crc32")
     got = sharding.balance_shards(rows, 7).toPandas()
