@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,8 +21,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]++(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Things that may be identifiers: words and number groups with digits, with the name before a colon or equals sign.
-CANDIDATE = re.compile(r"(?:[A-Za-z_]{2,30}[=:]\x20?)?[(+]?[0-9A-Za-z]*+(?<=[0-9])[0-9A-Za-z]*(?:[\x20().-]{1,2}[0-9]+)*")
+#: Things that may be identifiers: words and number groups with digits.
+CANDIDATE = re.compile(r"(?<![0-9A-Za-z])[(+]?(?=[A-Za-z]*+[0-9])[0-9A-Za-z]++(?:[\x20().-]{1,2}[0-9]+)*")
+WORD = re.compile(r"[^\W\d_]+")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -60,12 +62,17 @@ def shape(text: str) -> str:
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", text))
 
 
+def context(word: str) -> str:
+    """The pattern of whatever stands after a word."""
+    return f"{word} *"
+
+
 def patterns_of(text: str, start: int, end: int) -> list[str]:
-    """Lexical patterns of a mention: its shape, its shape without the first group, and the word before it with its shape."""
+    """Patterns of a mention: its shape, its shape without the first group, and the word before it with its shape and alone."""
     own = shape(text[start:end])
     before = re.search(r"([^\W\d_]+)\W*\Z", text[max(0, start - 30):start])
     rest = own.partition(" ")[2]
-    return [own, *([rest] if rest.count("9") >= 7 else []), *([f"{before[1].lower()} {own}"] if before else [])]
+    return [own, *([rest] if rest.count("9") >= 7 else []), *([f"{before[1].lower()} {own}", context(before[1].lower())] if before else [])]
 
 
 def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = (), rounds: int = 3, min_support: int = 5,
@@ -73,11 +80,14 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = (), rounds:
     """Spans of personal data in each text: doc_id, base and spans, arrays of (start, kind, end).
 
     Fixed rules find e-mail and IP addresses, payment cards and phone numbers
-    (``base``). These seeds induce lexical patterns. Patterns and the distinct
-    things they match form a graph that is scored in ``rounds`` over the whole
-    table: a pattern by the mean score of what it matches, a thing by its best
-    pattern. Patterns with ``min_support`` seeds or more and at least ``min_score`` mark
-    further things of kind 4, apart from the seeds, in ``spans``.
+    (``base``). These seeds induce patterns of form and of context. Patterns and the
+    distinct things they match form a graph that is scored in ``rounds`` over the
+    whole table: a form by the mean score of what it matches, a word before things by
+    their scores over all its occurrences, so that only telling words count, and a
+    thing by its best pattern. Things of at least ``min_score`` are accepted; a pattern
+    needs ``min_support`` seeds or things accepted in earlier rounds. So a telling word
+    finds new forms, and these are then found after other words. Patterns of at
+    least ``min_score`` mark further things of kind 4, apart from the seeds, in ``spans``.
 
     Places count code points and ends are exclusive. Null texts hold nothing.
     ``keep`` names further columns to carry along; repeated rows stay.
@@ -91,10 +101,19 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = (), rounds:
         span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
         thing = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("seed", pa.bool_()), ("name", pa.string()),
                                     ("patterns", pa.list_(pa.string()))]))
+        words, kept = Counter(), None
+
+        def counted() -> pa.RecordBatch:
+            n = len(words)
+            return pa.record_batch([*(pa.nulls(n, t) for t in [*kept, pa.int64(), span, thing]), pa.array(words.keys(), pa.string()),
+                                    pa.array(words.values(), pa.int64())], [*names, "_row", "base", "_things", "_word", "_times"])
+
         for batch in batches:
+            kept = [batch.column(c).type for c in names]
             base, things = [], []
             for value in text_column(batch, "_text"):
                 text = value.as_py()
+                words.update(WORD.findall(text.lower()))
                 found = rule_spans(text)
                 own = [(a, b, True, text[a:b], patterns_of(text, a, b)) for a, _, b in found]
                 taken = 0
@@ -109,25 +128,36 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = (), rounds:
                 things.append([dict(zip(("start", "end", "seed", "name", "patterns"), x, strict=True)) for x in own])
             rows = pa.array(range(row, row + len(base)), pa.int64())
             row += len(base)
-            yield pa.record_batch([*(batch.column(c) for c in names), rows, pa.array(base, span), pa.array(things, thing)],
-                                  [*names, "_row", "base", "_things"])
+            yield pa.record_batch([*(batch.column(c) for c in names), rows, pa.array(base, span), pa.array(things, thing),
+                                   pa.nulls(len(base), pa.string()), pa.nulls(len(base), pa.int64())],
+                                  [*names, "_row", "base", "_things", "_word", "_times"])
+            if len(words) > 500_000:
+                yield counted()
+                words.clear()
+        if words:
+            yield counted()
 
     (documents.select("doc_id", *keep, F.col("text").alias("_text")).mapInArrow(
         mentions, f"{fields}, _row long, base array<struct<start:int,kind:int,end:int>>, _things array<struct<start:int,end:int,"
-                  "seed:boolean,name:string,patterns:array<string>>>").write.parquet(path))
-    rows = spark.read.parquet(path)
+                  "seed:boolean,name:string,patterns:array<string>>>, _word string, _times long").write.parquet(path))
+    table = spark.read.parquet(path)
+    rows = table.where("_row is not null").drop("_word", "_times")
     things = rows.select("_row", F.explode("_things").alias("t")).select("_row", "t.*")
     graph_path = scratch_path(spark, "patterns")
-    (things.select("name", F.explode("patterns").alias("pattern"), "seed").groupBy("pattern", "name")
-     .agg(F.max("seed").alias("seed")).write.parquet(graph_path))
-    graph = spark.read.parquet(graph_path)
-    scores = graph.select("pattern", "name", "seed", F.col("seed").cast("double").alias("score"))
+    # Rows without a name hold how often the word of a context occurs at all.
+    words = table.where("_word is not null").select(
+        F.lit(None).cast("string").alias("name"), F.format_string(context("%s"), "_word").alias("pattern"), F.lit(False).alias("seed"), "_times")
+    (things.select("name", F.explode("patterns").alias("pattern"), "seed", F.lit(1).cast("long").alias("_times")).unionByName(words)
+     .groupBy("pattern", "name").agg(F.max("seed").alias("seed"), F.sum("_times").alias("times")).write.parquet(graph_path))
+    graph = spark.read.parquet(graph_path).where("name is not null")
+    totals = spark.read.parquet(graph_path).where("name is null").withColumn("score", F.lit(None).cast("double"))
+    scores = graph.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
-        patterns = scores.groupBy("pattern").agg(F.avg("score").alias("score"), F.count_if("seed").alias("support"))
-        patterns = patterns.where(F.col("support") >= min_support)
+        patterns = scores.unionByName(totals).groupBy("pattern").agg(
+            F.coalesce(F.sum(F.col("score") * F.col("times")) / F.sum(F.when(F.col("name").isNull(), F.col("times"))), F.avg("score")).alias("score"),
+            F.count_if(F.col("score") >= min_score).alias("support")).where(F.col("support") >= min_support)
         best = graph.join(patterns, "pattern").groupBy("name").agg(F.max("score").alias("score"))
-        scores = graph.join(best, "name", "left").select("pattern", "name", "seed", F.when(F.col("seed"), 1.0).otherwise(
-            F.coalesce("score", F.lit(0.0))).alias("score"))
+        scores = graph.join(best, "name", "left").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
     good = patterns.where(F.col("score") >= min_score).select("pattern")
     learned = (things.where("not seed").select("_row", "start", "end", F.explode("patterns").alias("pattern")).join(good, "pattern")
                .groupBy("_row").agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).alias("_learned")))

@@ -124,6 +124,16 @@ def test_personal_data(spark):
     assert masked == ["é mail <email>, call <phone> or <ip> and <card>."] * 2 + [None, "999.1.1.1 a@b"]
 
 
+def test_personal_data_of_unseen_forms(spark):
+    # Invented numbers
+    rows = [f"phone +1 (732) 555-01{k}" for k in range(10, 40)] + [f"tel:+1 (732) 555-02{k}" for k in range(10, 40)]
+    rows += [f"phone 555-123-45{k}" for k in range(10, 16)]
+    others = ["phone X1234567C", "tel:555-123-4567", "reach 555-123-4999", "order 20241130 of the week", "the order 7654321X"]
+    found = personal_data.find_personal_data(table(spark, list(enumerate(others + rows)))).where(f"doc_id < {len(others)}")
+    got = {r.doc_id: [others[r.doc_id][s.start:s.end] for s in r.spans] for r in found.collect()}
+    assert got == {0: ["X1234567C"], 1: ["555-123-4567"], 2: ["555-123-4999"], 3: [], 4: []}
+
+
 def test_packing(spark, texts):
     pieces = packing.pack_documents(table(spark, texts), window=256, shard_rows=30).collect()
     encoder = packing.Encoder(packing.os.path.join(packing.os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
