@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_library
-from . import decontamination, jaccard_join, license_scan, packing, personal_data, quality_rules, quality_trees, sharding, suffix_dedup, toxicity
+from . import collocations, decontamination, hard_negatives, jaccard_join, language_model, license_scan, packing, personal_data, quality_rules, quality_trees, sharding, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,8 +63,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{personal_data.KINDS[kind]}")
+
+    counts = [count(kind) for kind in range(len(personal_data.KINDS))]
     return found.select("doc_id", *counts, F.sha2(text("base"), 256).alias("base_sha256"), text("spans").alias("spans"))
 
 
@@ -89,6 +91,26 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that hold together best."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector first moves on to the next of ten labels."""
+    vectors = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model; a seventh of the ids is held out from training."""
+    documents, held_out = _table(spark, folder, "documents"), _fold(7) == 2
+    model = language_model.train_model(documents.where(~held_out))
+    return language_model.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents whose text is not scored as toxic; documents without id are judged by their text alone."""
     names = documents.columns

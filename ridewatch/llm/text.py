@@ -83,8 +83,9 @@ class Words:
         codes = _WORD_TABLES[key][block.data[self.starts[0]:]]
         place = np.arange(len(codes), dtype=np.int32)
         place -= np.repeat((self.starts - self.starts[0]).astype(np.int32), np.diff(self.starts, append=len(block.data)))
-        place &= WORD_SPAN - 1
-        codes *= PLACE_CODES[place]
+        codes *= PLACE_CODES[place & WORD_SPAN - 1]
+        if (self.ends - self.starts).max() > WORD_SPAN:  # tell the stretches of very long words apart
+            codes *= 2 * (place // WORD_SPAN).astype(np.uint64) + np.uint64(1)
         self.codes = mix(np.add.reduceat(codes, self.starts - self.starts[0]))
 
     def counts(self) -> np.ndarray:
