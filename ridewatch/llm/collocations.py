@@ -32,7 +32,7 @@ def piece_words(block: Block) -> tuple[pa.Array, np.ndarray]:
 
 
 def count_windows(texts: pa.Array, longest: int) -> tuple[list[pa.Array], np.ndarray]:
-    """The distinct windows of ``longest`` words, one column for each place, and how often each occurs.
+    """The distinct windows of ``longest`` words in order, one column for each place, and how often each occurs.
 
     A window begins at every word; places past the end of its piece hold the empty word.
     """
@@ -43,8 +43,11 @@ def count_windows(texts: pa.Array, longest: int) -> tuple[list[pa.Array], np.nda
         pieces.append(piece + before)
         before += len(block.data) + 1
     coded = pa.chunked_array(words, pa.large_binary()).combine_chunks().dictionary_encode()
-    known = pa.concat_arrays([pa.array([b""], pa.large_binary()), coded.dictionary.cast(pa.large_binary())])
-    ids, piece = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1, np.concatenate([*pieces, np.zeros(0, int)])
+    ranked = pc.sort_indices(coded.dictionary).to_numpy()
+    known = pa.concat_arrays([pa.array([b""], pa.large_binary()), coded.dictionary.take(pa.array(ranked))])
+    rank = np.empty(len(ranked), np.int64)
+    rank[ranked] = np.arange(1, len(ranked) + 1)
+    ids, piece = rank[coded.indices.to_numpy()], np.concatenate([*pieces, np.zeros(0, int)])
     lead = [ids]
     for k in range(1, longest):
         column = np.zeros(len(ids), np.int64)
@@ -68,7 +71,7 @@ def mine_collocations(documents: DataFrame, longest: int = 3, min_count: int = 1
 
     1. Each task counts only windows of ``longest`` words that begin at every word,
        padded at the end of a piece. Their counts are summed over the table.
-    2. A ROLLUP over the places of the window sums them to shorter and shorter
+    2. A ROLLUP over the leading places sums the windows to shorter and shorter
        prefixes: the count of every phrase, without an n-gram pass for each length.
     3. Only phrases frequent enough go on to the joins that look up the parts.
 
@@ -76,7 +79,7 @@ def mine_collocations(documents: DataFrame, longest: int = 3, min_count: int = 1
     phrase. Null texts are empty, a null language is 'und', repeated rows count each
     time, and an empty table gives no rows. Texts of any length are counted whole.
     """
-    places = [f"_w{k}" for k in range(longest)]
+    places = [f"_w{k}" for k in range(longest - 1)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,16 +96,18 @@ def mine_collocations(documents: DataFrame, longest: int = 3, min_count: int = 1
     with steps(documents.sparkSession):
         counted = (documents.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("_group"), F.col("text").alias("_text"))
                    .mapInArrow(windows, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times")))
+        # In order, windows share their beginnings with the next: they take less room here and in the next shuffle.
+        counted = written(counted.sortWithinPartitions("lang", "phrase"), "windows")
         word = F.split("phrase", " ")
-        # Windows too rare to be phrases themselves need not be told apart by their last word.
-        last = F.when(F.col("times") >= min_count, word[longest - 1]).otherwise(F.lit(""))
-        placed = counted.select("lang", *(word[k].alias(p) for k, p in enumerate(places[:-1])), last.alias(places[-1]), "times")
-        summed = placed.rollup("lang", *places).agg(F.sum("times").alias("f"))
-        # Places that were summed over are null.
+        summed = (counted.select("lang", *(word[k].alias(p) for k, p in enumerate(places)), "times")
+                  .rollup("lang", *places).agg(F.sum("times").alias("f")))
+        # Places that were summed over are null; those past the end of a piece are empty.
         size = sum(F.when(F.col(p).isNotNull(), 1).otherwise(0) for p in places)
-        whole = F.coalesce(F.element_at(F.array(*places), F.greatest(size, F.lit(1))) != "", F.lit(False))
+        whole = F.element_at(F.array(*places), F.greatest(size, F.lit(1))) != ""
         found = summed.where(F.col("lang").isNotNull() & ((size == 0) | (whole & (F.col("f") >= min_count))))
-        phrases = written(found.select("lang", F.concat_ws(" ", *places).alias("phrase"), size.alias("size"), "f"), "phrases")
+        full = counted.where((F.col("times") >= min_count) & ~F.col("phrase").endswith(" "))
+        phrases = written(found.select("lang", F.concat_ws(" ", *places).alias("phrase"), size.alias("size"), "f").unionByName(
+            full.select("lang", "phrase", F.lit(longest).alias("size"), F.col("times").alias("f"))), "phrases")
 
     known = phrases.where("size > 0").select("lang", "phrase", "f")
     words = phrases.where("size > 1").select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("_words"), "size")
