@@ -1,87 +1,99 @@
-"""An n-gram language model that grows with its corpus: trained, kept and queried in shards."""
+"""An n-gram language model that grows with its corpus, held in as many tries as it needs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ngram_trie import Trie, build_trie, groups, memory_mapped, packed, unpacked
+from .ngram_trie import NONE, TOLD, Trie, build_trie, groups, memory_mapped, packed
 from .scratch import steps, written
 from .text import Block, Words, blocks, mix, text_column
 
 END = np.uint64(0x5851F42D4C957F2D)
-CHUNK_BYTES = 4 << 20
-
-
-@dataclass
-class LanguageModel:
-    """Tries in ``shards`` (shard, trie), and what all tasks need to know: totals and the most frequent tokens."""
-
-    shards: DataFrame
-    parts: int
-    tokens: int
-    words: int
-    frequent: np.ndarray
-    counts: np.ndarray
+CHUNK_BYTES = 8 << 20
+WINDOW = [("contexts", np.uint64), ("before", np.uint32), ("after", np.uint32), ("text", np.uint32)]
+ZSTD = pa.Codec("zstd")
 
 
 def token_codes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the lower-case words of each text, each text closed by END, and where the texts begin."""
     words = Words(block, lower=True)
-    sizes = words.counts() + 1
-    begin = np.concatenate(([0], np.cumsum(sizes)))
+    begin = np.concatenate(([0], np.cumsum(words.counts() + 1)))
     tokens = np.full(begin[-1], END)
     tokens[np.arange(len(words.codes)) + np.repeat(np.arange(len(block)), words.counts())] = words.codes
     return tokens, begin
 
 
-def windows(block: Block, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, context, context before, word after, place among the frequent tokens from 1) for every token.
+def windows(block: Block, frequent: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns of WINDOW for every token, by rising context.
 
     The context of a token is the token itself. A frequent one is joined with the
-    token before it, so that no context holds a large share of all tokens.
+    token before it, so that no context holds a large share of all tokens; its lowest
+    bits then tell which one it is. ``before`` is TOLD where the context says it all.
     """
     tokens, begin = token_codes(block)
-    text = np.repeat(np.arange(len(block)), np.diff(begin))
     place = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
     often = frequent[place] == tokens if len(frequent) else np.zeros(len(tokens), bool)
-    contexts, earlier = tokens.copy(), np.concatenate((tokens[:1], tokens[:-1]))
+    earlier = np.concatenate((tokens[:1], tokens[:-1]))
     earlier[begin[:-1]] = 0
-    contexts[often] = mix(earlier[often] * np.uint64(3) + tokens[often])
-    short = lambda codes: codes & np.uint64(0xFFFFFFFF) | np.uint64(1)
-    before, after = short(np.concatenate((contexts[:1], contexts[:-1]))), short(np.append(tokens[1:], END))
-    before[begin[:-1]], after[begin[1:] - 1] = 0, 0
-    return text, contexts, before.astype(np.uint32), after.astype(np.uint32), np.where(often, place + 1, 0).astype(np.uint16)
+    joined = mix(earlier * np.uint64(3) + tokens) & ~np.uint64(0xFFFF) | place.astype(np.uint64) << np.uint64(1)
+    contexts = np.where(often, joined, tokens | np.uint64(1))
+    high = np.uint32(1 << 31)
+    before = np.concatenate((contexts[:1], contexts[:-1])) >> np.uint64(20)
+    before = np.where(often & ~np.concatenate((often[:1], often[:-1])), TOLD, before.astype(np.uint32) | high)
+    after = np.where(often, (place + 1).astype(np.uint32), tokens.astype(np.uint32) | high)
+    after = np.append(after[1:], NONE)
+    before[begin[:-1]], after[begin[1:] - 1] = NONE, NONE
+    order = np.argsort(contexts, kind="stable")
+    text = np.repeat(np.arange(len(block)), np.diff(begin))
+    return {name: column[order].astype(kind) for (name, kind), column in zip(WINDOW, (contexts, before, after, text), strict=True)}
+
 
+def squeezed(columns: dict[str, np.ndarray]) -> bytes:
+    """The columns of WINDOW, all first bytes first, so that what neighbours share takes no room."""
+    columns = columns | {"contexts": np.diff(columns["contexts"], prepend=np.uint64(0))}
+    rows = np.concatenate([np.ascontiguousarray(columns[name]).view(np.uint8).reshape(-1, kind().itemsize) for name, kind in WINDOW], 1)
+    return ZSTD.compress(np.ascontiguousarray(rows.T), asbytes=True)
 
-def by_shard(contexts: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
-    """The ranges of sorted contexts that belong to each shard."""
-    shard = ((contexts >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
-    first = groups(shard)
-    for a, b in zip(first, np.append(first[1:], len(shard)), strict=True):
-        yield int(shard[a]), slice(a, b)
 
+def restored(data: pa.Buffer, n: int) -> dict[str, np.ndarray]:
+    size = sum(kind().itemsize for _, kind in WINDOW)
+    rows, at, out = np.frombuffer(ZSTD.decompress(data, n * size), np.uint8).reshape(size, n).T, 0, {}
+    for name, kind in WINDOW:
+        out[name] = np.ascontiguousarray(rows[:, at:at + kind().itemsize]).view(kind).ravel()
+        at += kind().itemsize
+    return out | {"contexts": np.cumsum(out["contexts"], dtype=np.uint64)}
 
-def train_model(documents: DataFrame, frequent_share: float = 0.001, shard_tokens: int = 4_000_000) -> LanguageModel:
-    """Learn how likely each word is after the two before it, from all texts.
 
-    1. Tokens are counted: lower-case words, and one end for each text. At most
-       1 / ``frequent_share`` tokens can be frequent; these alone come to the driver.
-    2. Every task counts its distinct windows of three tokens and sends them to the
-       shard of the middle one, which knows all that comes before and after it.
-    3. Each shard becomes a trie. Their number grows with the corpus, to hold about
-       ``shard_tokens`` tokens each, and is at least the number of shuffle partitions.
+def score_texts(documents: DataFrame, learn: Column | None = None, frequent_share: float = 0.001, shard_tokens: int = 2_000_000) -> DataFrame:
+    """Log10 probability of each text under a model learned from all texts that meet ``learn``.
 
-    Null texts have an end only. Repeated rows count each time. Without rows, all words are unknown.
+    Tokens are lower-case words and one end for each text. The result has doc_id,
+    n_tokens, n_known (tokens that occur in training), train_tokens, base_score and score.
+    ``base_score`` takes each token by itself, with one added to every count. ``score``
+    predicts each token from the two before it and falls back to shorter contexts; what a
+    context leaves to words it has not seen is shared out by their base probability. A word
+    seen after a context takes no part of that share, so all probabilities after a context
+    add up to one at most.
+
+    1. Tokens are counted. At most 1 / ``frequent_share`` of them can be frequent, and
+       these alone come to the driver.
+    2. Each token goes once, with its neighbours, to the shard of its context. There are
+       as many shards as shuffle partitions, or more if they would exceed ``shard_tokens``.
+    3. A shard builds a trie from the windows of its training texts and looks all its
+       windows up there. The sums come back by text.
+
+    Null texts have an end only. Rows that are equal or lack a doc_id give a row each.
+    Without training texts all words are unknown.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("text").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                             F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,99 +102,63 @@ def train_model(documents: DataFrame, frequent_share: float = 0.001, shard_token
                 yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(times)], ["token", "times"])
 
     with steps(spark):
-        known = written(texts.mapInArrow(counted, "token long, times long").groupBy("token").agg(F.sum("times").alias("times")), "tokens")
-        words, total = known.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
-        often = sorted((r.token % (1 << 64), r.times) for r in known.where(F.col("times") > frequent_share * total).collect())
-        frequent, counts = np.array([t for t, _ in often], np.uint64), np.array([n for _, n in often], np.int64)
-        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // shard_tokens)
-
-        def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in blocks(text_column(batch), CHUNK_BYTES):
-                    _, *columns, _ = windows(block, frequent)
-                    order = np.lexsort(columns[::-1])
-                    columns = [c[order] for c in columns]
-                    first = groups(*columns)
-                    columns = dict(zip(("contexts", "before", "after", "times"), [*(c[first] for c in columns), np.diff(first, append=len(order))], strict=True))
-                    out = [(shard, packed({k: c[own] for k, c in columns.items()}, "zstd")) for shard, own in by_shard(columns["contexts"], parts)]
-                    yield pa.record_batch([pa.array([x[k] for x in out], t) for k, t in enumerate((pa.int64(), pa.binary()))], ["shard", "data"])
-
-        def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def trie(shard: int, held: list[dict]) -> pa.RecordBatch:
-                data = packed(build_trie(*(np.concatenate([h[k] for h in held]) for k in ("contexts", "before", "after", "times"))))
-                return pa.record_batch([pa.array([shard]), pa.array([data], pa.binary())], ["shard", "trie"])
-
-            last, held = None, []
-            for batch in batches:
-                for shard, data in zip(batch.column("shard").to_pylist(), batch.column("data"), strict=True):
-                    if held and shard != last:
-                        yield trie(last, held)
-                        held = []
-                    last = shard
-                    held.append(unpacked(data.as_buffer()))
-            if held:
-                yield trie(last, held)
-
-        shards = written(texts.mapInArrow(sent, "shard long, data binary").repartition("shard").sortWithinPartitions("shard")
-                         .mapInArrow(built, "shard long, trie binary"), "tries")
-    return LanguageModel(shards, parts, total, words, frequent, counts)
-
-
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Log10 probability of each text as (doc_id, n_tokens, n_known, base_score, score).
-
-    ``n_known`` counts the tokens that occur in training, and ``base_score`` takes each
-    token by itself, with one added to every count. ``score`` predicts each token from the
-    two before it and falls back to shorter contexts; what a context leaves to words
-    it has not seen is shared out by their base probability. A word seen after a context takes
-    no part of that share, so all probabilities after a context add up to one at most.
-
-    Every token goes to the shard of its context once; the sums come back by text.
-    Null texts have an end only, and rows that are equal or lack a doc_id give a row each.
-    """
-    frequent, counts, parts, room = model.frequent, model.counts, model.parts, model.tokens + model.words + 1
+        known = written(texts.where("learn").select("text").mapInArrow(counted, "token long, times long")
+                        .groupBy("token").agg(F.sum("times").alias("times")), "tokens")
+    words, total = known.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+    often = sorted((r.token % (1 << 64), r.times) for r in known.where(F.col("times") > max(frequent_share, 1 / 32768) * total).collect())
+    frequent, counts = np.array([t for t, _ in often], np.uint64), np.array([n for _, n in often] or [0], np.int64)
+    parts, room = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // shard_tokens), total + words + 1
+    names, longs = ["shard", "size", "windows", "rows", "ids", "learn"], pa.list_(pa.int64())
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            ids = batch.column("doc_id")
             for block in blocks(text_column(batch), CHUNK_BYTES):
-                columns = windows(block, frequent)
-                order = np.argsort(columns[1], kind="stable")
-                text, contexts, before, after, often = (c[order] for c in columns)
-                out = []
-                for shard, own in by_shard(contexts, parts):
-                    texts, place = np.unique(text[own], return_inverse=True)
-                    data = packed({"text": place.astype(np.uint32), "contexts": contexts[own], "before": before[own], "after": after[own],
-                                   "often": often[own]}, "zstd")
-                    out.append((shard, data, texts + row, ids.take(pa.array(texts + block.first)).to_pylist()))
+                columns, out = windows(block, frequent), []
+                shard = ((columns["contexts"] >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
+                first = groups(shard)
+                for a, b in zip(first, np.append(first[1:], len(shard)), strict=True):
+                    own = {name: column[a:b] for name, column in columns.items()}
+                    held, own["text"] = np.unique(own["text"].astype(np.int64), return_inverse=True)
+                    own["text"] = own["text"].astype(np.uint32)
+                    at = pa.array(held + block.first)
+                    out.append((shard[a], b - a, squeezed(own), held + row, batch.column("doc_id").take(at).to_pylist(), batch.column("learn").take(at).to_pylist()))
                 row += len(block)
-                longs = pa.list_(pa.int64())
-                yield pa.record_batch([pa.array([x[k] for x in out], t) for k, t in enumerate((pa.int64(), pa.binary(), longs, longs))],
-                                      ["shard", "data", "rows", "ids"])
+                yield pa.record_batch([pa.array([x[k] for x in out], t) for k, t in enumerate(
+                    (pa.int64(), pa.int64(), pa.binary(), longs, longs, pa.list_(pa.bool_())))], names)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, trie = None, None
-        for batch in batches:
-            for shard, data, held, rows, ids in zip(*(batch.column(c) for c in ("shard", "data", "trie", "rows", "ids")), strict=True):
-                if held.is_valid:
-                    last, trie = shard.as_py(), Trie(memory_mapped(held.as_buffer()))
-                    continue
-                if shard.as_py() != last:  # nothing in training came this way
-                    last, trie = shard.as_py(), Trie(build_trie(*(np.zeros(0, t) for t in (np.uint64, np.uint32, np.uint32, np.int64))))
-                w = unpacked(data.as_buffer())
-                seen, followed, score = trie.look_up(w["contexts"], w["before"], w["after"])
-                if len(counts):
-                    seen = np.where(w["often"] > 0, counts[np.maximum(w["often"].astype(np.int64), 1) - 1], seen)
+        def answers(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+            taught = []
+            for size, data, _, _, learned in held:
+                own = restored(data, size)
+                chosen = learned[own["text"]]
+                taught.append([own[name][chosen] for name in ("contexts", "before", "after")])
+            trie = Trie(memory_mapped(packed(build_trie(*(np.concatenate(x) for x in zip(*taught, strict=True))))))
+            taught.clear()
+            for size, data, rows, ids, _ in held:
+                own = restored(data, size)
+                seen, followed, score = trie.look_up(own["contexts"], own["before"], own["after"])
+                place = (own["contexts"] & np.uint64(0xFFFF)).astype(np.int64)
+                seen = np.where(place & 1, seen, counts[np.minimum(place >> 1, len(counts) - 1)])
                 base = np.log10((seen + 1) / room)
                 score += np.where(followed, 0, base)
-                n = len(rows.values)
-                yield pa.record_batch([rows.values, ids.values, *(pa.array(np.bincount(w["text"], x, n)) for x in (None, seen > 0, base, score))],
-                                      ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+                sums = [np.bincount(own["text"], x, len(rows)) for x in (None, seen > 0, base, score)]
+                yield pa.record_batch([rows, ids, *map(pa.array, sums)], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    questions = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(asked, "shard long, data binary, rows array<long>, ids array<long>")
-    both = questions.unionByName(model.shards, allowMissingColumns=True)
-    sums = (both.repartition("shard").sortWithinPartitions("shard", F.col("trie").isNull())
+        last, held = None, []
+        for batch in batches:
+            for shard, size, data, rows, ids, learned in zip(*(batch.column(c) for c in names), strict=True):
+                if held and shard != last:
+                    yield from answers(held)
+                    held = []
+                last = shard
+                held.append((size.as_py(), data.as_buffer(), rows.values, ids.values, learned.values.to_numpy(zero_copy_only=False)))
+        if held:
+            yield from answers(held)
+
+    sums = (texts.mapInArrow(asked, "shard long, size long, windows binary, rows array<long>, ids array<long>, learn array<boolean>")
+            .repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(answered, "row long, doc_id long, n_tokens long, n_known double, base_score double, score double"))
     return sums.groupBy("row", "doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))).select(
-        "doc_id", "n_tokens", F.col("n_known").cast("long").alias("n_known"), "base_score", "score")
+        "doc_id", "n_tokens", F.col("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

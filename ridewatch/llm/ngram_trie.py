@@ -14,30 +14,28 @@ import pyarrow as pa
 DISCOUNT = 0.75
 STEP = 1 / 4096  # of quantised log-probabilities, which reach down to -16
 WORD_BITS = np.uint64(32)
+#: Nothing stands there; or what stands there is told by the context itself.
+NONE, TOLD = np.uint32(0), np.uint32(1)
 
 
-def packed(arrays: dict[str, np.ndarray], compression: str | None = None) -> bytes:
+def packed(arrays: dict[str, np.ndarray]) -> pa.Buffer:
     """Named arrays as one Arrow file."""
     columns = [pa.LargeListArray.from_arrays(pa.array([0, len(a)], pa.int64()), pa.array(a)) for a in arrays.values()]
     batch, sink = pa.record_batch(columns, list(arrays)), pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=compression)) as file:
+    with pa.ipc.new_file(sink, batch.schema) as file:
         file.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    return sink.getvalue()
 
 
-def unpacked(data: pa.NativeFile | bytes) -> dict[str, np.ndarray]:
-    batch = pa.ipc.open_file(data).get_batch(0)
-    return {name: column.values.to_numpy() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
-
-
-def memory_mapped(data: bytes) -> dict[str, np.ndarray]:
+def memory_mapped(data: pa.Buffer) -> dict[str, np.ndarray]:
     """The arrays of a packed file as views of a mapped copy, which vanishes with them."""
     handle, path = tempfile.mkstemp()
     with os.fdopen(handle, "wb") as file:
         file.write(data)
     mapped = pa.memory_map(path)
     os.unlink(path)
-    return unpacked(mapped)
+    batch = pa.ipc.open_file(mapped).get_batch(0)
+    return {name: column.values.to_numpy() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
 
 
 class EliasFano:
@@ -104,15 +102,18 @@ def groups(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def build_trie(contexts: np.ndarray, before: np.ndarray, after: np.ndarray, times: np.ndarray) -> dict[str, np.ndarray]:
-    """A trie of counted windows (context before, context, word after), 0 where there is none.
+def build_trie(contexts: np.ndarray, before: np.ndarray, after: np.ndarray) -> dict[str, np.ndarray]:
+    """A trie of all windows (context before, context, word after).
 
     Levels: contexts; the words after each; the contexts before each; and for these
     pairs the words after again, each as its place among the words after the
     context, so that the numbers stay small. Probabilities follow absolute discounting.
     """
     order = np.lexsort((before, after, contexts))
-    contexts, before, after, times = (x[order] for x in (contexts, before, after, times))
+    contexts, before, after = (x[order] for x in (contexts, before, after))
+    distinct = groups(contexts, before, after)
+    times = np.diff(distinct, append=len(contexts))
+    contexts, before, after = (x[distinct] for x in (contexts, before, after))
     first = groups(contexts)
     context = np.repeat(np.arange(len(first)), np.diff(first, append=len(contexts)))
     out = EliasFano.encode(contexts[first], "contexts") | {"counts": np.bincount(context, times, len(first)).astype(np.int64)}
@@ -133,7 +134,7 @@ def build_trie(contexts: np.ndarray, before: np.ndarray, after: np.ndarray, time
     pointers = np.searchsorted(owner, np.arange(len(first) + 1))
     out |= EliasFano.encode(pointers + np.arange(len(pointers)), "pointers")  # the places added keep them distinct
 
-    preceded = np.flatnonzero(before)
+    preceded = np.flatnonzero(before > TOLD)
     preceded = preceded[np.lexsort((word[preceded], before[preceded], context[preceded]))]
     context, before, word, times = (x[preceded] for x in (context, before, word, times))
     begin = groups(context, before)
@@ -172,7 +173,7 @@ class Trie:
         known = place >= 0
         own = np.where(known, place, 0)
         base = own.astype(np.uint64) << WORD_BITS
-        pair = np.where(known & (before > 0), self.before.find(base | before), -1)
+        pair = np.where(known & (before > TOLD), self.before.find(base | before), -1)
         word = np.where(known & (after > 0), self.after.find(base | after), -1)
         both = np.flatnonzero((pair >= 0) & (word >= 0))
         triple = np.full(len(place), -1)
@@ -182,4 +183,4 @@ class Trie:
                                  ((triple < 0) & (word >= 0), word, "after.scores"), (known & (word < 0), own, "contexts.left")):
             where = where & (after > 0)
             steps[where] += self.arrays[level][at[where]]
-        return np.where(known, self.arrays["counts"][own] if len(self.arrays["counts"]) else 0, 0), pair >= 0, -STEP * steps
+        return np.where(known, self.arrays["counts"][own] if len(self.arrays["counts"]) else 0, 0), (pair >= 0) | known & (before == TOLD), -STEP * steps

@@ -105,10 +105,9 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a language model; a seventh of the ids is held out from training."""
-    documents, held_out = _table(spark, folder, "documents"), _fold(7) == 2
-    model = language_model.train_model(documents.where(~held_out))
-    return language_model.score_texts(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    held_out = _fold(7) == 2
+    scored = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ridewatch.llm.language_model import score_texts, train_model
+from ridewatch.llm.language_model import score_texts
 from ridewatch.llm.ngram_trie import DISCOUNT, STEP, EliasFano
 
 
@@ -25,10 +26,12 @@ def expected(train, texts, share):
     def places(text):
         own = tokens(text)
         contexts = [(own[i - 1] if i else None, t) if t in often else t for i, t in enumerate(own)]
-        return [(contexts[i - 1] if i else None, own[i - 1] if i else None, t, contexts[i - 2] if i > 1 else None) for i, t in enumerate(own)]
+        # The context of a frequent word holds the rare word before it
+        before = [None if i < 2 or own[i - 1] in often and own[i - 2] not in often else contexts[i - 2] for i in range(len(own))]
+        return [(contexts[i - 1] if i else None, t, before[i]) for i, t in enumerate(own)]
 
     seen = [p for text in train for p in places(text)]
-    two, three = Counter((c, t) for c, _, t, _ in seen if c), Counter((b, c, t) for c, _, t, b in seen if b)
+    two, three = Counter((c, t) for c, t, _ in seen if c), Counter((b, c, t) for c, t, b in seen if b)
     after, types = Counter(), Counter()
     for gram, n in [*two.items(), *three.items()]:
         after[gram[:-1]] += n
@@ -44,7 +47,7 @@ def expected(train, texts, share):
     out = []
     for text in texts:
         base = score = 0
-        for context, _, t, before in places(text):
+        for context, t, before in places(text):
             own = log10((counts[t] + 1) / (total + len(counts) + 1))
             base += own
             p = before and step((before, context, t))
@@ -65,11 +68,12 @@ def test_scores(spark, share):
     make = lambda n: " ".join(vocabulary[min(int(rng.expovariate(0.15)), 39)] for _ in range(n))
     train = [make(rng.randint(0, 60)) for _ in range(80)] + [None, "", "W1é w2é", "no " * 4000, "x" * 9000]
     texts = train + [make(30) for _ in range(20)] + ["unknown words only", "w1é unknown w2é", "\n"]
-    table = spark.createDataFrame([(i if i % 9 else None, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, score int").repartition(3)
-    model = train_model(spark.createDataFrame([(t,) for t in train], "text string").repartition(4), frequent_share=share, shard_tokens=500)
-    got = sorted(map(tuple, score_texts(table, model).collect()), key=lambda r: (r[0] or -1, r[1:]))
+    table = spark.createDataFrame([(i if i % 9 else None, t, i < len(train), 1) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, known boolean, score int").repartition(3)
+    scored = score_texts(table, F.col("known"), frequent_share=share, shard_tokens=500).collect()
+    assert {r.train_tokens for r in scored} == {sum(len(tokens(t)) for t in train)}
+    got = sorted(((r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in scored), key=lambda r: (r[0] or -1, r[1:]))
     wanted = sorted(((i if i % 9 else None, *r) for i, r in enumerate(expected(train, texts, share))), key=lambda r: (r[0] or -1, r[1:]))
-    assert model.tokens == sum(len(tokens(t)) for t in train)
     for ours, theirs in zip(got, wanted, strict=True):
         assert ours[:3] == theirs[:3] and ours[3] == pytest.approx(theirs[3])
         assert abs(ours[4] - theirs[4]) <= 2 * STEP * ours[1]
@@ -78,17 +82,17 @@ def test_scores(spark, share):
 def test_probabilities_add_up_to_one_at_most(spark):
     rng = random.Random(4)
     words = list("abcdef")
-    model = train_model(spark.createDataFrame([(" ".join(rng.choices(words[:5], [9, 4, 2, 1, 1], k=rng.randint(0, 5))),) for _ in range(60)], "text string"))
+    train = [(None, " ".join(rng.choices(words[:5], [9, 4, 2, 1, 1], k=rng.randint(0, 5)))) for _ in range(60)]
     texts = ["", *words, *(f"{a} {b}" for a in words for b in words), *(f"{a} {b} {c}" for a in words for b in words for c in words)]
-    scored = score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    table = spark.createDataFrame([*train, *enumerate(texts)], "doc_id long, text string")
+    scored = score_texts(table, F.col("doc_id").isNull()).where("doc_id is not null")
     assert 0.3 < sum(10 ** r.score for r in scored.collect()) <= 1
 
 
 def test_no_texts(spark):
-    empty = spark.createDataFrame([], "doc_id long, text string")
-    model = train_model(empty)
-    assert score_texts(empty, model).count() == 0
-    assert [tuple(r) for r in score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).collect()] == [(1, 3, 0, 0.0, 0.0)]
+    assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    scored = score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False))
+    assert [tuple(r) for r in scored.collect()] == [(1, 3, 0, 0, 0.0, 0.0)]
 
 
 @pytest.mark.parametrize("most, n", [(1 << 63, 5000), (1 << 64, 3), (6000, 5000), (10, 10), (1, 1), (5, 0)])
