@@ -17,7 +17,7 @@ from .text import Block, Words, blocks, mix, text_column
 END = np.uint64(0x5851F42D4C957F2D)
 CHUNK_BYTES = 8 << 20
 WINDOW = [("contexts", np.uint64), ("before", np.uint32), ("after", np.uint32), ("text", np.uint32)]
-ZSTD = pa.Codec("zstd")
+ZSTD = pa.Codec("zstd", 3)
 
 
 def token_codes(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +70,20 @@ def restored(data: pa.Buffer, n: int) -> dict[str, np.ndarray]:
     return out | {"contexts": np.cumsum(out["contexts"], dtype=np.uint64)}
 
 
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """Rows that share a key and stand together."""
+    held: list[dict] = []
+    for batch in batches:
+        for row in zip(*batch.columns, strict=True):
+            row = dict(zip(batch.schema.names, row, strict=True))
+            if held and row[key] != held[0][key]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
 def score_texts(documents: DataFrame, learn: Column | None = None, frequent_share: float = 0.001, shard_tokens: int = 2_000_000) -> DataFrame:
     """Log10 probability of each text under a model learned from all texts that meet ``learn``.
 
@@ -86,7 +100,7 @@ def score_texts(documents: DataFrame, learn: Column | None = None, frequent_shar
     2. Each token goes once, with its neighbours, to the shard of its context. There are
        as many shards as shuffle partitions, or more if they would exceed ``shard_tokens``.
     3. A shard builds a trie from the windows of its training texts and looks all its
-       windows up there. The sums come back by text.
+       windows up there. The sums go back to the chunk of texts they came from.
 
     Null texts have an end only. Rows that are equal or lack a doc_id give a row each.
     Without training texts all words are unknown.
@@ -108,57 +122,70 @@ def score_texts(documents: DataFrame, learn: Column | None = None, frequent_shar
     often = sorted((r.token % (1 << 64), r.times) for r in known.where(F.col("times") > max(frequent_share, 1 / 32768) * total).collect())
     frequent, counts = np.array([t for t, _ in often], np.uint64), np.array([n for _, n in often] or [0], np.int64)
     parts, room = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // shard_tokens), total + words + 1
-    names, longs = ["shard", "size", "windows", "rows", "ids", "learn"], pa.list_(pa.int64())
+    lists = [pa.list_(t) for t in (pa.int64(), pa.int64(), pa.bool_())]
+    sent = dict(zip(["shard", "chunk", "size", "windows", "texts", "ids", "tokens", "learn"],
+                    [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()), *lists], strict=True))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        chunk = TaskContext.get().partitionId() << 33
         for batch in batches:
             for block in blocks(text_column(batch), CHUNK_BYTES):
-                columns, out = windows(block, frequent), []
+                columns, out, own_rows = windows(block, frequent), [], slice(block.first, block.last)
+                # What belongs to the chunk as a whole travels with its first part only.
+                about = [batch.column("doc_id")[own_rows].to_pylist(), np.bincount(columns["text"], minlength=len(block))]
+                learned = batch.column("learn").to_numpy(zero_copy_only=False)[own_rows]
                 shard = ((columns["contexts"] >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
                 first = groups(shard)
                 for a, b in zip(first, np.append(first[1:], len(shard)), strict=True):
                     own = {name: column[a:b] for name, column in columns.items()}
-                    held, own["text"] = np.unique(own["text"].astype(np.int64), return_inverse=True)
-                    own["text"] = own["text"].astype(np.uint32)
-                    at = pa.array(held + block.first)
-                    out.append((shard[a], b - a, squeezed(own), held + row, batch.column("doc_id").take(at).to_pylist(), batch.column("learn").take(at).to_pylist()))
-                row += len(block)
-                yield pa.record_batch([pa.array([x[k] for x in out], t) for k, t in enumerate(
-                    (pa.int64(), pa.int64(), pa.binary(), longs, longs, pa.list_(pa.bool_())))], names)
+                    texts, place = np.unique(own["text"], return_inverse=True)
+                    data = squeezed(own | {"text": place.astype(np.uint32)})
+                    out.append((shard[a], chunk, b - a, data, texts.astype(np.int32), *about, learned[texts]))
+                    about = [None, None]
+                chunk += 1
+                yield pa.record_batch([pa.array([x[k] for x in out], t) for k, t in enumerate(sent.values())], list(sent))
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def answers(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        def answers(held: list[dict]) -> Iterator[pa.RecordBatch]:
             taught = []
-            for size, data, _, _, learned in held:
-                own = restored(data, size)
-                chosen = learned[own["text"]]
+            for part in held:
+                own = restored(part["windows"].as_buffer(), part["size"].as_py())
+                chosen = part["learn"].values.to_numpy(zero_copy_only=False)[own["text"]]
                 taught.append([own[name][chosen] for name in ("contexts", "before", "after")])
             trie = Trie(memory_mapped(packed(build_trie(*(np.concatenate(x) for x in zip(*taught, strict=True))))))
             taught.clear()
-            for size, data, rows, ids, _ in held:
-                own = restored(data, size)
+            for part in held:
+                own = restored(part["windows"].as_buffer(), part["size"].as_py())
                 seen, followed, score = trie.look_up(own["contexts"], own["before"], own["after"])
                 place = (own["contexts"] & np.uint64(0xFFFF)).astype(np.int64)
                 seen = np.where(place & 1, seen, counts[np.minimum(place >> 1, len(counts) - 1)])
                 base = np.log10((seen + 1) / room)
                 score += np.where(followed, 0, base)
-                sums = [np.bincount(own["text"], x, len(rows)) for x in (None, seen > 0, base, score)]
-                yield pa.record_batch([rows, ids, *map(pa.array, sums)], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+                sums = [pa.array([np.bincount(own["text"], x, len(part["texts"]))]) for x in (seen > 0, base, score)]
+                yield pa.record_batch([*(pa.array([part[c].as_py()], sent[c]) for c in ("chunk", "texts", "ids", "tokens")), *sums],
+                                      ["chunk", "texts", "ids", "tokens", "known", "base", "score"])
 
-        last, held = None, []
-        for batch in batches:
-            for shard, size, data, rows, ids, learned in zip(*(batch.column(c) for c in names), strict=True):
-                if held and shard != last:
-                    yield from answers(held)
-                    held = []
-                last = shard
-                held.append((size.as_py(), data.as_buffer(), rows.values, ids.values, learned.values.to_numpy(zero_copy_only=False)))
-        if held:
+        for held in runs(batches, "shard"):
             yield from answers(held)
 
-    sums = (texts.mapInArrow(asked, "shard long, size long, windows binary, rows array<long>, ids array<long>, learn array<boolean>")
-            .repartition("shard").sortWithinPartitions("shard")
-            .mapInArrow(answered, "row long, doc_id long, n_tokens long, n_known double, base_score double, score double"))
-    return sums.groupBy("row", "doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))).select(
-        "doc_id", "n_tokens", F.col("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts of each chunk with the sums of all shards."""
+        def rows(held: list[dict]) -> pa.RecordBatch:
+            ids, tokens = next((p["ids"].values, p["tokens"].values) for p in held if p["ids"].is_valid)
+            sums = np.zeros((3, len(ids)))
+            for part in held:
+                for total_, name in zip(sums, ("known", "base", "score"), strict=True):
+                    total_[part["texts"].values.to_numpy()] += part[name].values.to_numpy()
+            return pa.record_batch([ids, tokens, pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                                   ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+        for held in runs(batches, "chunk"):
+            yield rows(held)
+
+    questions = texts.mapInArrow(asked, "shard long, chunk long, size long, windows binary, texts array<int>, ids array<long>, "
+                                        "tokens array<long>, learn array<boolean>")
+    sums = questions.repartition("shard").sortWithinPartitions("shard").mapInArrow(
+        answered, "chunk long, texts array<int>, ids array<long>, tokens array<long>, known array<double>, base array<double>, score array<double>")
+    scored = sums.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
+        gathered, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
