@@ -159,4 +159,6 @@ def encode_payload(prefix: str = "") -> Column:
         F.col(f"{p}taxi_id").alias("taxiId"),
         F.col(f"{p}driver_id").alias("driverId"),
     )
-    return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
+    text = F.to_json(body, {"ignoreNullFields": "false"})
+    # The epoch itself is the one time that would print in scientific notation.
+    return F.encode(F.replace(text, F.lit('"eventTime":0E-9'), F.lit('"eventTime":0.000000000')), "UTF-8")

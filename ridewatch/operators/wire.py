@@ -63,16 +63,20 @@ def export_ride_json(events: DataFrame) -> DataFrame:
     return events.select(wire.encode_payload().alias("value"))
 
 
-def ride_messages_from_trips(trips: DataFrame, key_by_ride: bool = False) -> DataFrame:
-    """Topic messages for every trip: a START and, once ended, an END.
+def ride_messages(events: DataFrame, key_by_ride: bool = False) -> DataFrame:
+    """Topic messages of ride events.
 
     Messages are keyless by default. ``key_by_ride`` keys them by the ride id
     as text, so a ride's two events land in the same topic partition and a
     lagging partition cannot make its END look late against its START.
     """
-    ev = trip_events(trips)
     key = F.encode(F.col("ride_id").cast("string"), "UTF-8") if key_by_ride else F.lit(None).cast("binary")
-    return ev.select(F.lit(RIDE_TOPIC).alias("topic"), key.alias("msg_key"), wire.encode_payload().alias("msg_value"))
+    return events.select(F.lit(RIDE_TOPIC).alias("topic"), key.alias("msg_key"), wire.encode_payload().alias("msg_value"))
+
+
+def ride_messages_from_trips(trips: DataFrame, key_by_ride: bool = False) -> DataFrame:
+    """Topic messages for every trip: a START and, once ended, an END."""
+    return ride_messages(trip_events(trips), key_by_ride)
 
 
 def topic_offset_replay(messages: DataFrame, starting_offsets: dict[int, int] | None = None) -> DataFrame:

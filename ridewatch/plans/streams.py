@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from ridewatch.plans import fares as fare_plans
 from ridewatch.plans import rides as ride_plans
 from ridewatch.plans.geo import _cell, _in_area
+from ridewatch.schemas import RIDE_EVENT_COLUMNS, RIDE_EVENT_DDL, RIDE_TOPIC
+from ridewatch.session import scratch_path
+from ridewatch.sinks.topic import publish
 from ridewatch.streaming import alerts, rollups
-from ridewatch.streaming.replay import Replay, flush_with_markers, ride_event_markers
+from ridewatch.streaming.history import EventDedup, RunningCounts, TripPublisher, arriving_rows
+from ridewatch.streaming.replay import Replay, flush_with_markers, ride_event_markers, run_until_idle
 
 
 def _alert_replay(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -83,13 +87,48 @@ def _fare_markers(spark: SparkSession, schema) -> list[DataFrame]:
     return frames
 
 
-def dedup_ride_events_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """First arrival of each ride and side on the event stream, keys kept for 24 h of event time."""
-    replay = Replay(spark, "dedup_ride_events_stream")
-    source = replay.table_stream(folder, "ride_events")
-    got = _append_replay(spark, "dedup", rollups.dedup_ride_events_stream(source), replay,
-                         ride_event_markers(spark, source.schema, alerts.MARKER_RIDE_ID))
-    return got.where(F.col("ride_id") != F.lit(alerts.MARKER_RIDE_ID))
+def _run_batches(spark: SparkSession, folder: str, table: str, job, base: str, max_files: int | None) -> None:
+    """Feed a table to a micro-batch job in order of arrival, as far as its checkpoint under ``base`` hasn't read it."""
+    rows = arriving_rows(spark, folder, table, max_files)
+    run_until_idle(rows.writeStream.foreachBatch(job.foreach_batch).option("checkpointLocation", f"{base}/checkpoint").start())
+
+
+def dedup_ride_events_stream(spark: SparkSession, folder: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
+    """First arrival of each ride and side on the event stream, keys remembered for 24 h of event time.
+
+    ``base`` holds the job's state and result; a run with the same one goes on where the last one stopped.
+    """
+    base = base or scratch_path(spark, "dedup_ride_events_stream")
+    _run_batches(spark, folder, "ride_events", EventDedup(spark, base), base, max_files)
+    return spark.read.schema(RIDE_EVENT_DDL).parquet(f"{base}/output").select(*RIDE_EVENT_COLUMNS)
+
+
+def driver_running_counts_stream(spark: SparkSession, folder: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Every event of the stream with its driver's event total after it, in order of arrival.
+
+    ``base`` holds the job's state and result; a run with the same one goes on counting where the last one stopped.
+    """
+    base = base or scratch_path(spark, "driver_running_counts_stream")
+    _run_batches(spark, folder, "ride_events", RunningCounts(spark, base), base, max_files)
+    return spark.read.parquet(f"{base}/output").select("driver_id", "ride_id", "is_start", "event_time", "running_count")
+
+
+def ride_publisher_stream(spark: SparkSession, folder: str, base: str | None = None, max_files: int | None = None,
+                          bootstrap_servers: str | None = None, finish: bool = True) -> DataFrame:
+    """Publish trips to the ride topic as they come in, each END once the stream's time has reached it.
+
+    ``finish`` sends the ENDs still waiting when the input has been read; without it a
+    later run with the same ``base`` goes on from there. Without Kafka servers the topic is a folder
+    under ``base``, whose messages are returned.
+    """
+    base = base or scratch_path(spark, "ride_publisher_stream")
+    topic = f"{base}/topic"
+    publisher = TripPublisher(spark, f"{base}/state", lambda messages: publish(
+        messages, RIDE_TOPIC, bootstrap_servers, None if bootstrap_servers else topic))
+    _run_batches(spark, folder, "trips", publisher, base, max_files)
+    if finish:
+        publisher.finish()
+    return spark.createDataFrame([], "topic string, msg_key binary, msg_value binary") if bootstrap_servers else spark.read.parquet(topic)
 
 
 def hourly_tips_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +197,6 @@ def _counts_run(spark: SparkSession, folder: str, name: str, printed: bool = Fal
 
     q = (counts.writeStream.outputMode("update").foreachBatch(emit)
          .option("checkpointLocation", replay.checkpoint("counts")).start())
-    from ridewatch.streaming.replay import run_until_idle
     run_until_idle(q)
     updates = spark.read.parquet(out_path)
     return updates.groupBy("driver_id").agg(F.max_by("event_count", "batch_id").alias("event_count"))
@@ -221,7 +259,6 @@ def ride_event_table_upsert(spark: SparkSession, folder: str, output: str | None
     table = EventTableUpsert(spark, output or f"{replay.base}/table")
     q = (source.writeStream.foreachBatch(table.foreach_batch)
          .option("checkpointLocation", replay.checkpoint("upsert")).start())
-    from ridewatch.streaming.replay import run_until_idle
     run_until_idle(q)
     return table.current()
 

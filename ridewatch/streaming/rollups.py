@@ -1,5 +1,5 @@
 """Stateful streaming rollups that stay in the JVM: running counts,
-deduplication, windowed tips and cell activity, and the ride-fare join."""
+windowed tips and cell activity, and the ride-fare join."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewatch.functions import geo as G
-from ridewatch.functions.timeutil import MICROS_PER_DAY, to_limit_us
 from ridewatch.schemas import FARE_COLUMNS, RIDE_EVENT_COLUMNS
 
 
@@ -20,20 +19,6 @@ def driver_event_counts_stream(events: DataFrame) -> DataFrame:
     return events.select("driver_id").groupBy("driver_id").agg(F.count(F.lit(1)).alias("event_count"))
 
 
-def dedup_ride_events_stream(events: DataFrame, retention=MICROS_PER_DAY) -> DataFrame:
-    """First arrival of each (ride_id, is_start); the key is forgotten about ``retention`` after it.
-
-    ``dropDuplicatesWithinWatermark`` evicts a key once the watermark passes
-    its first event time plus the delay, and the watermark trails the largest
-    event time by that same delay, so a delay of half the retention keeps
-    each key for the retention period of event time. Rows later than that
-    delay are dropped.
-    """
-    half_s = to_limit_us(retention) // 2_000_000
-    return (events.withWatermark("event_time", f"{half_s} seconds")
-                  .dropDuplicatesWithinWatermark(["ride_id", "is_start"]))
-
-
 def _distinct_in_window(rows: DataFrame, time: str, length: str, columns: list[str], delay: str) -> DataFrame:
     """Rows with their window, equal ones once.
 
