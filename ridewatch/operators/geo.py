@@ -67,19 +67,28 @@ def ride_headings(events: DataFrame) -> DataFrame:
                          G.heading_degrees("start_lon", "start_lat", "end_lon", "end_lat").alias("heading"))
 
 
+def nulls_last(*columns: str) -> list:
+    """Fields by which a struct minimum or order puts null last: each column after its null flag."""
+    return [field for c in columns for field in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))]
+
+
+def coarse_cell(lon: str, lat: str, factor: int, grid: G.Grid = G.CITY):
+    """Cell of a grid whose cells are ``factor`` by ``factor`` grid cells."""
+    return (F.floor(G.grid_x(lon, grid) / F.lit(factor)) + F.lit(1000) * F.floor(G.grid_y(lat, grid) / F.lit(factor))).cast("int")
+
+
 def earliest_points(events: DataFrame, start: bool) -> DataFrame:
     """Per ride, the earliest START (or END) row: its time, driver, taxi and point.
 
-    Ties on time go to the smallest longitude, then latitude. One aggregation
+    Ties on time go to the smallest longitude, then latitude, null last. One aggregation
     on ``ride_id``; the struct minimum orders by time, lon, lat.
     """
     lon, lat = ("start_lon", "start_lat") if start else ("end_lon", "end_lat")
     side = events.where(F.col("is_start") if start else ~F.col("is_start"))
-    first = F.min(F.struct(F.col("event_time").alias("t"), F.col(lon).alias("lon"), F.col(lat).alias("lat"),
-                           F.col("driver_id").alias("driver_id"), F.col("taxi_id").alias("taxi_id")))
+    first = F.min(F.struct(F.col("event_time").alias("t"), *nulls_last(lon, lat), "driver_id", "taxi_id"))
     agg = side.groupBy("ride_id").agg(first.alias("_r"))
-    return agg.select("ride_id", F.col("_r.t").alias("event_time"), F.col("_r.lon").alias("lon"),
-                      F.col("_r.lat").alias("lat"), F.col("_r.driver_id").alias("driver_id"),
+    return agg.select("ride_id", F.col("_r.t").alias("event_time"), F.col(f"_r.{lon}").alias("lon"),
+                      F.col(f"_r.{lat}").alias("lat"), F.col("_r.driver_id").alias("driver_id"),
                       F.col("_r.taxi_id").alias("taxi_id"))
 
 
@@ -87,20 +96,19 @@ def ride_endpoints(events: DataFrame) -> DataFrame:
     """Per ride, in one aggregation: the earliest START row (time, start point, driver, taxi),
     the earliest END row (time, end point), and the smallest driver and taxi ids of its STARTs.
 
-    Ties on time go to the smallest longitude, then latitude.
+    Ties on time go to the smallest longitude, then latitude, null last.
     """
     is_start = F.col("is_start")
-    s = F.struct(F.col("event_time").alias("t"), F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat"),
-                 F.col("driver_id").alias("driver_id"), F.col("taxi_id").alias("taxi_id"))
-    e = F.struct(F.col("event_time").alias("t"), F.col("end_lon").alias("lon"), F.col("end_lat").alias("lat"))
+    s = F.struct(F.col("event_time").alias("t"), *nulls_last("start_lon", "start_lat"), "driver_id", "taxi_id")
+    e = F.struct(F.col("event_time").alias("t"), *nulls_last("end_lon", "end_lat"))
     agg = events.groupBy("ride_id").agg(
         F.min(F.when(is_start, s)).alias("_s"), F.min(F.when(~is_start, e)).alias("_e"),
         F.min(F.when(is_start, F.col("driver_id"))).alias("driver_id"),
         F.min(F.when(is_start, F.col("taxi_id"))).alias("taxi_id"))
-    return agg.select("ride_id", F.col("_s.t").alias("start_time"), F.col("_s.lon").alias("slon"),
-                      F.col("_s.lat").alias("slat"), F.col("_s.driver_id").alias("row_driver_id"),
+    return agg.select("ride_id", F.col("_s.t").alias("start_time"), F.col("_s.start_lon").alias("slon"),
+                      F.col("_s.start_lat").alias("slat"), F.col("_s.driver_id").alias("row_driver_id"),
                       F.col("_s.taxi_id").alias("row_taxi_id"), F.col("_e.t").alias("end_time"),
-                      F.col("_e.lon").alias("elon"), F.col("_e.lat").alias("elat"), "driver_id", "taxi_id")
+                      F.col("_e.end_lon").alias("elon"), F.col("_e.end_lat").alias("elat"), "driver_id", "taxi_id")
 
 
 def pickup_cell_counts(events: DataFrame, grid: G.Grid = G.CITY) -> DataFrame:
@@ -195,13 +203,8 @@ def od_cell_flows(events: DataFrame, fares: DataFrame, factor: int = 10, grid: G
     """
     ends = ride_endpoints(events).where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     rides = ends.where(G.in_area("slon", "slat", grid) & G.in_area("elon", "elat", grid))
-
-    def coarse(lon, lat):
-        return (F.floor(G.grid_x(lon, grid) / F.lit(factor))
-                + F.lit(1000) * F.floor(G.grid_y(lat, grid) / F.lit(factor))).cast("int")
-
-    rides = rides.select("ride_id", utc_date("start_time").alias("day"), coarse("slon", "slat").alias("origin"),
-                         coarse("elon", "elat").alias("destination"),
+    rides = rides.select("ride_id", utc_date("start_time").alias("day"), coarse_cell("slon", "slat", factor, grid).alias("origin"),
+                         coarse_cell("elon", "elat", factor, grid).alias("destination"),
                          ((micros("end_time") - micros("start_time")) / F.lit(float(MICROS_PER_MINUTE))).alias("minutes"))
     from ridewatch.operators.fares import distinct_by_ride
     per_ride = (distinct_by_ride(fares.select("ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip",

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridewatch.operators import reports
-from ridewatch.plans.geo import _FIRST_END, _FIRST_START, _distance
+from ridewatch.functions.timeutil import utc_date
+from ridewatch.operators import audit, eta, fleet, reports
+from ridewatch.plans.geo import _FIRST_END, _FIRST_START, _coarse, _distance, _in_area
 from ridewatch.session import scratch_path
 from ridewatch.sinks.tables import write_partitioned
 from ridewatch.sources import tables
@@ -119,3 +121,58 @@ def completed_trips(spark: SparkSession, folder: str, output: str | None = None)
     """
     path = output or scratch_path(spark, "completed_trips")
     return write_partitioned(completed_trips_frame(spark, folder), path, "start_date", "start_time")
+
+
+def taxi_supply_by_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Free taxis in each coarse cell at every hour, beside the pick-ups there in that hour."""
+    return fleet.taxi_supply(tables.ride_events(spark, folder))
+
+
+TAXI_SUPPLY_BY_CELL_SQL = f"""
+WITH b AS (SELECT min(epoch_us(event_time)) // 3600000000 AS lo, max(epoch_us(event_time)) // 3600000000 AS hi FROM ride_events),
+h AS (SELECT make_timestamp(x * 3600000000) AS hour FROM b, range(b.lo, b.hi + 1) t(x)),
+l AS (SELECT h.hour, r.*, row_number() OVER (PARTITION BY h.hour, taxi_id ORDER BY event_time DESC, is_start, ride_id DESC,
+                                             end_lon NULLS LAST, end_lat NULLS LAST) AS rn
+      FROM h JOIN ride_events r ON r.event_time <= h.hour),
+s AS (SELECT hour, {_coarse('end_lon', 'end_lat')} AS cell, 1 AS free, 0 AS picked
+      FROM l WHERE rn = 1 AND NOT is_start AND {_in_area('end_lon', 'end_lat')}),
+p AS (SELECT make_timestamp(epoch_us(t) // 3600000000 * 3600000000) AS hour, {_coarse('lon', 'lat')} AS cell, 0 AS free, 1 AS picked
+      FROM ({_FIRST_START}) WHERE {_in_area('lon', 'lat')})
+SELECT hour, cell, CAST(sum(free) AS BIGINT) AS free_taxis, CAST(sum(picked) AS BIGINT) AS pickups
+FROM (SELECT * FROM s UNION ALL SELECT * FROM p) GROUP BY 1, 2"""
+
+
+def ride_eta_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn durations from finished rides, keep what was learned as a table, and predict every ride from it.
+
+    The table lies at ``output``, or in a fresh folder under the session's checkpoint
+    directory. ``eta.predict_durations`` takes it again for rides that start later.
+    """
+    path = output or scratch_path(spark, "ride_durations")
+    rides = eta.ride_starts(tables.ride_events(spark, folder))
+    learned = eta.learn_durations(rides)
+    learned.write.mode("append").parquet(path)
+    return eta.predict_durations(rides, spark.read.schema(learned.schema).parquet(path))
+
+
+def ride_event_audit_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Set aside the events that break what the alerts assume, and count all by day and verdict.
+
+    ``<output>/verdict=ok`` is the clean event table. The other folders hold the events set
+    aside, equal ones once with their number in ``copies``.
+    """
+    path = output or scratch_path(spark, "ride_event_audit")
+    audited = audit.audited_events(tables.ride_events(spark, folder))
+    audited.write.partitionBy("verdict").parquet(path)
+    return (spark.read.schema(audited.schema).parquet(path).groupBy(utc_date("event_time").alias("day"), "verdict")
+            .agg(F.sum("copies").alias("events")))
+
+
+RIDE_EVENT_AUDIT_JOB_SQL = f"""
+WITH f AS (SELECT ride_id, min(event_time) FILTER (WHERE is_start) AS s,
+                  count(DISTINCT taxi_id) > 1 OR count(DISTINCT driver_id) > 1 AS conflict FROM ride_events GROUP BY ride_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY ride_id, is_start ORDER BY event_time) AS rn FROM ride_events)
+SELECT {_UTC_DATE.format(c='event_time')} AS day,
+       CASE WHEN rn > 1 THEN 'repeated' WHEN s IS NULL THEN 'no_start' WHEN conflict THEN 'conflict'
+            WHEN NOT is_start AND event_time < s THEN 'reversed' ELSE 'ok' END AS verdict, count(*) AS events
+FROM r JOIN f USING (ride_id) GROUP BY 1, 2"""

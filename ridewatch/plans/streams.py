@@ -260,7 +260,8 @@ def ride_event_table_upsert(spark: SparkSession, folder: str, output: str | None
     q = (source.writeStream.foreachBatch(table.foreach_batch)
          .option("checkpointLocation", replay.checkpoint("upsert")).start())
     run_until_idle(q)
-    return table.current()
+    stored = table.current()
+    return spark.createDataFrame([], source.schema) if stored is None else stored
 
 
 # With the whole table in one micro-batch nothing is late, so the streams

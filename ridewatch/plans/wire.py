@@ -158,6 +158,22 @@ SELECT CAST(ride_id AS VARCHAR) FROM a
 WHERE CAST(ride_id AS VARCHAR) NOT IN (SELECT {_TRIM} FROM taxi_alarm)"""
 
 
+def alarm_ride_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver, taxi, pick-up point, times and duration of every ride in the alert table."""
+    return alarm.ride_details(tables.taxi_alarm(spark, folder), tables.ride_events(spark, folder))
+
+
+ALARM_RIDE_DETAILS_SQL = f"""
+WITH t AS (SELECT DISTINCT TRY_CAST(x AS BIGINT) AS ride_id FROM (SELECT {_TRIM} AS x FROM taxi_alarm)
+           WHERE regexp_matches(x, '^[+-]?[0-9]+$') AND TRY_CAST(x AS BIGINT) IS NOT NULL),
+s AS (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY event_time, driver_id, taxi_id, start_lon NULLS LAST, start_lat NULLS LAST) AS rn
+      FROM ride_events WHERE is_start),
+e AS (SELECT ride_id, min(event_time) AS end_time FROM ride_events WHERE NOT is_start GROUP BY ride_id)
+SELECT t.ride_id, driver_id, taxi_id, event_time AS start_time, end_time, (epoch_us(end_time) - epoch_us(event_time)) / 6e7 AS minutes,
+       start_lon, start_lat
+FROM t LEFT JOIN (SELECT * FROM s WHERE rn = 1) s ON s.ride_id = t.ride_id LEFT JOIN e ON e.ride_id = t.ride_id"""
+
+
 def alerts_jdbc_sink(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Append recomputed alerts to the alert table over JDBC and return the table's content.
 

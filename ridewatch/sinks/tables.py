@@ -17,5 +17,4 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, time_col: st
     """
     keyed = df.withColumn(partition_col, utc_date(time_col))
     keyed.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
-    written = df.sparkSession.read.parquet(path)
-    return written.select(*df.columns)
+    return df.sparkSession.read.schema(keyed.schema).parquet(path).select(*df.columns)
