@@ -15,36 +15,99 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import scratch_path
-from .text import text_column
+from .text import Block, blocks, text_column
 
 END_ID = 1
-#: The tokenizer's own split of a text into pieces that it encodes one by one.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters on whose classes all Unicode versions agree.
+#: Texts of other characters are encoded whole: on the classes of these all Unicode versions agree.
 COMMON = regex.compile(r"[\t\n\r\x20-\x7e¡-¬®-ɏ]*+")
+LETTER, NUMBER, SPACE, OTHER, CLOSE = range(5)
+CLASSES = np.array([LETTER if regex.match(r"\p{L}", chr(c)) else NUMBER if regex.match(r"\p{N}", chr(c)) else SPACE if chr(c).isspace() else OTHER
+                    for c in range(0x250)], np.uint8)
+#: The tokenizer keeps these endings apart from what follows.
+ENDINGS = [b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"]
 PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class Encoder(dict):
-    """Ids of texts; the ids of pieces seen before are looked up instead of computed."""
+def piece_starts(block: Block) -> np.ndarray:
+    """Where the pieces begin that the tokenizer encodes one by one; the close of a text is a piece as well.
 
-    def __init__(self, path: str, limit: int = 500_000):
-        super().__init__()
+    A piece is a run of letters, numbers, other marks or white space. One blank before a run
+    belongs to it, and any other last white space before a run stands alone.
+    """
+    data = np.append(block.data, np.zeros(3, np.uint8))
+    kinds = CLASSES[np.minimum(data, 127)]
+    lead = np.flatnonzero(data >= 0xC0)
+    kinds[lead] = kinds[lead + 1] = CLASSES[(data[lead] & 0x1F).astype(np.int64) << 6 | data[lead + 1] & 0x3F]
+    kinds[block.offsets[1:] - 1] = CLOSE
+    begins = np.diff(kinds, prepend=CLOSE) != 0
+    begins[block.offsets[:-1]] = True
+    last = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & (kinds[1:] != CLOSE))
+    begins[last] = True
+    begins[last[data[last] == 0x20] + 1] = False
+    marks = np.flatnonzero((data[:-3] == 0x27) & begins[:-3])
+    for ending in ENDINGS:
+        found = marks[np.all([data[marks + 1 + k] == c for k, c in enumerate(ending)], axis=0)]
+        begins[found + 1], begins[found + 1 + len(ending)] = False, True
+    return np.flatnonzero(begins[:len(block.data)])
+
+
+class Encoder:
+    """Token ids of texts, each closed by END_ID. The ids of pieces seen before are looked up instead of computed."""
+
+    def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.tokenizer.encode_special_tokens = True
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        self[piece] = ids = self._ids(piece)
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        ids = b"".join(map(self.__getitem__, PIECES.findall(text))) if COMMON.fullmatch(text) else self._ids(text)
-        return np.frombuffer(ids, np.uint32)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with the end of a text as the only known piece, under the empty name."""
+        self.places, self.ids, self.ends = {b"": 0}, np.array([END_ID], np.uint32), np.array([0, 1])
+
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: list[bytes], size: int = 1000) -> None:
+        """Look pieces up as the lines of one text instead of one by one; the token of a line feed stands between them."""
+        blank = [p for p in pieces if p.isspace()]
+        ids = self.whole([p.decode() for p in blank])
+        sizes = [np.array([len(i) for i in ids], np.int64)]
+        pieces = [p for p in pieces if not p.isspace()]
+        for found in self.whole([b"\n".join([b"", *pieces[k:k + size]]).decode() for k in range(0, len(pieces), size)]):
+            breaks = found == self.line_feed
+            sizes.append(np.diff(np.flatnonzero(breaks), append=len(found)) - 1)
+            ids.append(found[~breaks])
+        self.places.update(zip(blank + pieces, range(len(self.places), len(self.places) + len(blank) + len(pieces)), strict=True))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))))
+        self.ids = np.concatenate((self.ids, *ids))
+
+    def encode_block(self, block: Block) -> list[np.ndarray]:
+        starts = piece_starts(block)
+        offsets = np.append(starts, len(block.data)).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data))])
+        coded = pieces.dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        if len(self.places) > self.limit:
+            self.forget()
+        self.learn([n for n in names if n not in self.places])
+        place = np.array([self.places[n] for n in names])[coded.indices.to_numpy()]
+        closes = np.searchsorted(starts, block.offsets[1:] - 1)
+        place[closes] = 0
+        begins, lengths = self.ends[place], self.ends[place + 1] - self.ends[place]
+        ends = np.cumsum(lengths)
+        own = self.ids[np.arange(ends[-1]) + np.repeat(begins - (ends - lengths), lengths)]
+        return np.split(own, ends[closes][:-1])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        plain = np.array([bool(COMMON.fullmatch(t)) and not any(s in t for s in self.special) for t in texts.to_pylist()], bool)
+        out: list = [None] * len(texts)
+        at = iter(np.flatnonzero(plain))
+        for block in blocks(texts.filter(pa.array(plain))):
+            for ids in self.encode_block(block):
+                out[next(at)] = ids
+        for i in np.flatnonzero(~plain):
+            out[i] = np.append(self.whole([texts[i].as_py()])[0], np.uint32(END_ID))
+        return out
 
 
 @cache
@@ -58,7 +121,7 @@ class LexicalIndex:
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, k: float = 1.2, b: float = 0.75):
         counted = [np.unique(t, return_counts=True) for t in texts]
-        self.terms = [t for t, _ in counted]
+        self.terms, self.rarity = [t for t, _ in counted], rarity
         sizes = np.array([len(t) for t in texts], float)
         text = np.repeat(np.arange(len(texts)), [len(t) for t in self.terms])
         term, times = np.concatenate(self.terms).astype(np.int64), np.concatenate([n for _, n in counted]).astype(float)
@@ -67,24 +130,28 @@ class LexicalIndex:
         self.text, self.weight = text[order], weight[order]
         self.begins = np.searchsorted(term[order], np.arange(len(rarity) + 1))
 
-    def scores(self, query: int) -> np.ndarray:
+    def scores(self, query: int, telling: int = 64) -> np.ndarray:
+        """BM25 of all texts for the most telling tokens of one of them; the common ones hardly tell texts apart."""
         terms = self.terms[query]
+        if len(terms) > telling:
+            terms = terms[np.argpartition(self.rarity[terms], -telling)[-telling:]]
         first, n = self.begins[terms], self.begins[terms + np.uint32(1)] - self.begins[terms]
         at = np.arange(n.sum()) + np.repeat(first - np.concatenate(([0], np.cumsum(n)[:-1])), n)
         return np.bincount(self.text[at], self.weight[at], len(self.terms))
 
 
-def topic(text: np.ndarray, times: np.ndarray, rarity: np.ndarray, common: int = 32) -> int:
+def topic(text: np.ndarray, shared: np.ndarray, common: np.ndarray) -> int:
     """A number by which texts sort next to those they share telling tokens with.
 
-    First comes the most telling token that at least ``common`` texts hold, so that
-    groups are large enough to fill windows; the two most telling shared tokens order them.
+    First comes the most telling token by its weight in ``common``, that of tokens which many texts
+    hold, so that groups are large enough to fill windows; the two most telling ``shared`` tokens order them.
     """
     tokens, n = np.unique(text, return_counts=True)
-    weight = np.where(times[tokens] > 1, rarity[tokens] * n / (n + 1.2), 0)
-    first = int(tokens[np.argmax(np.where(times[tokens] >= common, weight, 0))])
-    second, third = (int(t) for t in np.resize(tokens[np.argsort(-weight, kind="stable")[:2]], 2))
-    return first << 42 | second << 21 | third
+    share = n / (n + 1.2)
+    first, weight = tokens[np.argmax(common[tokens] * share)], shared[tokens] * share
+    second = np.argmax(weight)
+    weight[second] = -1
+    return int(first) << 42 | int(tokens[second]) << 21 | int(tokens[np.argmax(weight)])
 
 
 def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -154,8 +221,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
 
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_column(batch), strict=True):
-                ids = np.append(encoder.encode(text.as_py()), np.uint32(END_ID))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(text_column(batch)), strict=True):
                 found = np.unique(ids)
                 if found[-1] >= len(seen):
                     seen = np.append(seen, np.zeros(int(found[-1]) + 1 - len(seen), np.int64))
@@ -182,6 +248,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
     times[counts.token] = counts.times
     texts = pieces.where("start = 0").count()
     rarity[counts.token] = np.log1p((texts - counts.times + 0.5) / (counts.times + 0.5))
+    shared, common = np.where(times > 1, rarity, 0), np.where(times >= 32, rarity, 0)
     rests = pieces.where(F.col("length") < window)
     shards = 1 + rests.count() // shard_rows
 
@@ -199,7 +266,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
 
     def with_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            topics = [topic(np.frombuffer(ids.as_buffer(), np.uint32), times, rarity) for ids in batch.column("ids")]
+            topics = [topic(np.frombuffer(ids.as_buffer(), np.uint32), shared, common) for ids in batch.column("ids")]
             yield batch.append_column("topic", pa.array(topics, pa.int64()))
 
     sharded = (rests.mapInArrow(with_topic, f"{PIECE_COLUMNS}, topic long").repartitionByRange(shards, "topic", "sequence_id")

@@ -1,10 +1,13 @@
 """Corpus operators against brute force on small tables, odd rows included. All texts are made up."""
 
 import hashlib
+import os
 import random
 import re
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from ridewatch.llm import (decontamination, jaccard_join, license_scan, packing, personal_data, quality_rules, quality_trees,
                            queries, sharding, suffix_dedup, toxicity)
@@ -135,14 +138,17 @@ def test_personal_data_of_unseen_forms(spark):
 
 
 def test_packing(spark, texts):
+    rng = random.Random(9)
+    marks = ["'", "s", "ll", "re", " ", "  ", "\n", "\t", "é", "9", "²", ".", "--", "A", "日本", "\xa0", "<|endoftext|>"]
+    texts = texts + [(len(texts) + k, "".join(rng.choices(marks, k=rng.randint(1, 30)))) for k in range(300)]
     pieces = packing.pack_documents(table(spark, texts), window=256, shard_rows=30).collect()
-    encoder = packing.Encoder(packing.os.path.join(packing.os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start * 4 == len(ids.setdefault(p.doc_id, b""))
         ids[p.doc_id] += p.ids
         sequences.setdefault(p.sequence_id, []).append((p.offset, p.length))
-    assert ids == {i: encoder._ids(t or "") + b"\1\0\0\0" for i, t in texts}
+    assert ids == {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes() for i, t in texts}
     for parts in sequences.values():
         ends = [0, *(a + n for a, n in sorted(parts))]
         assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1].bit_count() == 1 and ends[-1] <= 256
