@@ -9,6 +9,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +52,25 @@ def piece_starts(block: Block) -> np.ndarray:
     return np.flatnonzero(begins[:len(block.data)])
 
 
+def byte_merges(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level tokenizer, whose ids follow its order of merging, for encoding pieces fast.
+
+    Its file spells printable bytes as they are and moves all others up by 256, in order.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    meaning = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    words = {bytes(map(meaning.__getitem__, word)): i for word, i in tokenizer.get_vocab(with_added_tokens=False).items() if not set(word) - set(meaning)}
+    special = {t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()}
+    return tiktoken.Encoding("pieces", pat_str=r" ?[^\s]+|\s", mergeable_ranks={w: i for w, i in words.items() if w not in special}, special_tokens={})
+
+
 class Encoder:
     """Token ids of texts, each closed by END_ID. The ids of pieces seen before are looked up instead of computed."""
 
     def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.merges = byte_merges(self.tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.forget()
@@ -73,7 +88,8 @@ class Encoder:
         ids = self.whole([p.decode() for p in blank])
         sizes = [np.array([len(i) for i in ids], np.int64)]
         pieces = [p for p in pieces if not p.isspace()]
-        for found in self.whole([b"\n".join([b"", *pieces[k:k + size]]).decode() for k in range(0, len(pieces), size)]):
+        for k in range(0, len(pieces), size):
+            found = self.merges.encode_to_numpy(b"\n".join([b"", *pieces[k:k + size]]).decode())
             breaks = found == self.line_feed
             sizes.append(np.diff(np.flatnonzero(breaks), append=len(found)) - 1)
             ids.append(found[~breaks])
@@ -86,7 +102,8 @@ class Encoder:
         offsets = np.append(starts, len(block.data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data))])
         coded = pieces.dictionary_encode()
-        names = coded.dictionary.to_pylist()
+        raw, at = coded.dictionary.buffers()[2].to_pybytes(), np.frombuffer(coded.dictionary.buffers()[1], np.int64).tolist()
+        names = [raw[a:b] for a, b in zip(at, at[1:len(coded.dictionary) + 1], strict=False)]
         if len(self.places) > self.limit:
             self.forget()
         self.learn([n for n in names if n not in self.places])
