@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -144,11 +144,12 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     2. Linked sets of n shingles must share one of the first n - percent * n + 1 in
        any fixed order; shingles of over ``frequent_share`` of the texts come last.
        Classes meet under each such shingle if their sizes allow a link.
-    3. Classes that meet go to the first class of each meeting: first their
-       signatures, which rule out most chance meetings, then the sets of the others.
-       There a signature tree finds the links. Meetings over ``block_rows`` are cut
-       into blocks, and each pair of blocks is a task of its own.
-    4. Links are joined to components.
+    3. Signatures rule out most chance meetings. Then each class sends its set to the largest
+       meeting it takes part in, where a signature tree finds the links. A meeting over
+       ``block_rows`` is cut into blocks that all hold its first class as well.
+    4. Links are joined to components. Only meetings whose classes still lie in several of them
+       compare again, and only across these: the classes outside the largest component, in blocks,
+       with each other and with all others. So a large group of near copies is sent once, not in all pairs of blocks.
 
     Texts without words have no shingles and link with nothing, as have rows
     without doc_id. Letters A-Z count as lower case.
@@ -232,54 +233,82 @@ def _link_similar(texts: DataFrame, width: int, percent: int, frequent_share: fl
     sized = met.join(parts, "meeting")
     small = (sized.where("parts = 1").join(signed, "code").select("meeting", "code", "n", "bits")
              .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(likely, "meeting long, code long"))
-    likely_met = written(sized.where("parts > 1").select("meeting", "code").unionByName(small), "likely")
-    members = (likely_met.join(parts, "meeting").join(classes, "code").where("first_id is not null")
-               .groupBy("first_id", "code").agg(F.collect_set(F.struct("meeting", "parts")).alias("meetings")))
+    met = written(sized.where("parts > 1").select("meeting", "code").unionByName(small), "likely")
+    names = ["meeting", "task", "component", "doc_id", "own"]
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set once per task where it is wanted."""
         for batch in batches:
             out = []
-            for own, code, doc_id, meetings in zip(shingle_sets(batch, width), *(
-                    batch.column(c).to_pylist() for c in ("code", "first_id", "meetings")), strict=True):
+            for own, code, doc_id, component, tasks in zip(shingle_sets(batch, width), *(
+                    batch.column(c).to_pylist() for c in ("code", "first_id", "component", "tasks")), strict=True):
                 if not len(own) or set_code(own) != code:  # another text under the same id
                     continue
-                for m in meetings:
-                    part = code % m["parts"]
-                    out += [(m["meeting"], min(part, k) * m["parts"] + max(part, k), part, doc_id, packed_set(own))
-                            for k in range(m["parts"])]
-                if sum(len(x[4]) for x in out[-64:]) > 1 << 20 or len(out) > 2000:
-                    yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names)
-                    out = []
+                packed = packed_set(own)
+                for t in tasks:
+                    out.append((t["meeting"], t["task"], component, doc_id, packed))
+                    if len(out) >= 2000 or len(packed) * len(out) > 1 << 23:
+                        yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names)
+                        out = []
             if out:
                 yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names)
 
-    names = ["meeting", "task", "part", "doc_id", "own"]
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links within each run of rows of one meeting and task."""
+        """Links between components within each run of rows of one meeting and task."""
         def links(group: list) -> list[tuple[int, int]]:
+            if len({component for component, _, _ in group}) < 2:
+                return []
             tree = SignatureTree([unpacked_set(own) for _, _, own in group])
-            mixed = len({part for part, _, _ in group}) > 1
-            return [(group[i][1], group[j][1]) for i, j in tree.links(
-                percent, lambda i, j: not mixed or group[i][0] != group[j][0])]
+            return [(group[i][1], group[j][1]) for i, j in tree.links(percent, lambda i, j: group[i][0] != group[j][0])]
 
         last, group = None, []
         for batch in batches:
             found = []
             for meeting, task, *row in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
                 if (meeting, task) != last:
-                    found += links(group) if len(group) > 1 else []
+                    found += links(group)
                     last, group = (meeting, task), []
                 group.append(row)
             yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-        found = links(group) if len(group) > 1 else []
+        found = links(group)
         yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    tasks = (texts.join(members, texts.doc_id == members.first_id).select("text", "code", "first_id", "meetings")
-             .mapInArrow(with_sets, "meeting long, task long, part long, doc_id long, own binary"))
-    edges = tasks.repartition("meeting", "task").sortWithinPartitions("meeting", "task").mapInArrow(compare, "a long, b long")
-    components = connected_components(written(edges, "links")).withColumnsRenamed({"node": "first_id", "component": "component_id"})
+    def compared(tasks: DataFrame, known: DataFrame, name: str) -> DataFrame:
+        """Links found by ``tasks`` (code, meeting, task) between classes of different components in ``known``."""
+        members = (tasks.join(known, "code").where("first_id is not null").groupBy("first_id", "code", "component")
+                   .agg(F.collect_set(F.struct("meeting", "task")).alias("tasks")))
+        sets = (texts.join(members, texts.doc_id == members.first_id).select("text", "code", "first_id", "component", "tasks")
+                .mapInArrow(with_sets, "meeting long, task long, component long, doc_id long, own binary"))
+        return written(sets.repartition("meeting", "task").sortWithinPartitions("meeting", "task").mapInArrow(compare, "a long, b long"), name)
+
+    def blocks_of(count: str) -> Column:
+        return F.ceil(F.col(count) / block_rows).cast("long")
+
+    def numbers(count: Column) -> Column:
+        return F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array().cast("array<long>"))
+
+    # First round: each class in its largest meeting, whose first class joins every block.
+    largest = (met.join(met.groupBy("meeting").agg(F.count("*").alias("size")), "meeting").groupBy("code")
+               .agg(F.max(F.struct("size", "meeting")).alias("m")).select("code", "m.meeting", blocks_of("m.size").alias("blocks")))
+    tasks = largest.select("code", "meeting", F.pmod("code", "blocks").alias("task"))
+    hosts = largest.select(F.col("meeting").alias("code"), "meeting", F.pmod("code", "blocks").alias("task"))
+    edges = compared(tasks.unionByName(hosts).distinct(), classes.withColumn("component", F.col("first_id")), "links")
+
+    # Second round: what still lies apart. The largest component of a meeting needs no comparison with itself.
+    components = connected_components(edges).withColumnsRenamed({"node": "first_id"})
+    named = classes.join(components, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
+    apart = met.join(named, "code").groupBy("meeting", "component").agg(F.count("*").alias("n")).groupBy("meeting").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("components")).where("components > 1")
+    apart = apart.select("meeting", F.col("main.component").alias("main"), blocks_of("main.n").alias("mains"),
+                         F.ceil((F.col("all") - F.col("main.n")) / block_rows).cast("long").alias("others"), (F.col("all") <= block_rows).alias("single"))
+    mine, others, mains = F.pmod("code", "others"), F.col("others"), F.col("mains")
+    with_main = F.when(F.col("component") == F.col("main"), F.transform(numbers(others), lambda i: i * F.col("mains") + F.pmod("code", "mains")))
+    with_others = F.concat(F.transform(numbers(mains), lambda j: mine * mains + j),
+                           F.transform(numbers(others), lambda k: others * mains + F.least(mine, k) * others + F.greatest(mine, k)))
+    wanted = F.when(F.col("single"), F.array(F.lit(0).cast("long"))).otherwise(F.coalesce(with_main, with_others))
+    again = met.join(apart, "meeting").join(named.select("code", "component"), "code").select("code", "meeting", F.explode(wanted).alias("task"))
+    edges = edges.unionByName(compared(again, named, "more_links"))
+    components = connected_components(edges).withColumnsRenamed({"node": "first_id", "component": "component_id"})
     named = classes.join(components, "first_id", "left").select("code", F.coalesce("component_id", "first_id").alias("component_id"))
     return rows.join(named, "code", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
