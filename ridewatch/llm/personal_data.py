@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ..session import scratch_path
 from .text import text_column
@@ -94,7 +95,8 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = (), rounds:
     """
     spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "mentions")
     names = ["doc_id", *keep]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*names).schema)
+    found = StructType.fromDDL("_row long, base array<struct<start:int,kind:int,end:int>>, _things array<struct<start:int,end:int,"
+                               "seed:boolean,name:string,patterns:array<string>>>, _word string, _times long")
 
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
@@ -138,8 +140,7 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = (), rounds:
             yield counted()
 
     (documents.select("doc_id", *keep, F.col("text").alias("_text")).mapInArrow(
-        mentions, f"{fields}, _row long, base array<struct<start:int,kind:int,end:int>>, _things array<struct<start:int,end:int,"
-                  "seed:boolean,name:string,patterns:array<string>>>, _word string, _times long").write.parquet(path))
+        mentions, StructType([*(StructField(f.name, f.dataType) for f in documents.select(*names).schema), *found])).write.parquet(path))
     table = spark.read.parquet(path)
     rows = table.where("_row is not null").drop("_word", "_times")
     things = rows.select("_row", F.explode("_things").alias("t")).select("_row", "t.*")
@@ -170,12 +171,14 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     Where spans overlap, the first one names the kind for all. Columns and rows stay as they are.
     """
-    others = tuple(c for c in documents.columns if c != "doc_id")
-    found = find_personal_data(documents, keep=others)
+    # The whole row travels as one column, so that its names can't clash with those used on the way.
+    found = find_personal_data(documents.select("doc_id", "text", F.struct(*documents.columns).alias("_document")), keep=("_document",))
+    text = F.col("_document.text")
     names = F.array(*(F.lit(f"<{k}>") for k in [*KINDS, LEARNED]))
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
     masked = F.aggregate("spans", start, lambda done, s: F.struct(
-        F.when(s.start >= done.at, F.concat(done.done, F.substring(F.col("text"), done.at + 1, s.start - done.at), F.get(names, s.kind)))
+        F.when(s.start >= done.at, F.concat(done.done, F.substring(text, done.at + 1, s.start - done.at), F.get(names, s.kind)))
         .otherwise(done.done).alias("done"), F.greatest(done.at, s.end).alias("at")),
-        lambda done: F.concat(done.done, F.substring(F.col("text"), done.at + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(*documents.columns)
+        lambda done: F.concat(done.done, F.substring(text, done.at + 1, F.length(text))))
+    cleaned = F.when(F.size("spans") > 0, masked).otherwise(text).alias("text")
+    return found.select(*(cleaned if c == "text" else F.col("_document").getField(c).alias(c) for c in documents.columns))

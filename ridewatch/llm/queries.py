@@ -112,9 +112,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents whose text is not scored as toxic; documents without id are judged by their text alone."""
-    names = documents.columns
-    scored = toxicity.score_toxicity(documents, _table(spark, folder, "labels"), keep=tuple(c for c in names if c != "doc_id"))
-    return scored.where("score < 0.5").select(*names)
+    whole = documents.select("doc_id", "text", F.struct(*documents.columns).alias("_document"))
+    scored = toxicity.score_toxicity(whole, _table(spark, folder, "labels"), keep=("_document",))
+    return scored.where("score < 0.5").select("_document.*")
 
 
 def drop_similar(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .learning import SparseRows, fit_logistic, labelled_sample, sigmoid
 from .text import ALPHANUMERIC, BYTE_CODES, LOWER, PLACE_CODES, Block, Words, blocks, mix, text_column
@@ -112,7 +113,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None
     weights, bias = train_toxicity([(r.text, r.label) for r in sample.orderBy("doc_id").collect()])
 
     names = ["doc_id", *keep]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*names).schema)
+    schema = StructType([*documents.select(*names).schema, StructField("score", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,4 +124,4 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None
             yield pa.record_batch([*(batch.column(c) for c in names), pa.array(sigmoid(scores + bias))],
                                   [*names, "score"])
 
-    return documents.select(*names, F.col("text").alias("_text")).mapInArrow(score, f"{fields}, score double")
+    return documents.select(*names, F.col("text").alias("_text")).mapInArrow(score, schema)
