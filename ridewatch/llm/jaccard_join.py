@@ -53,23 +53,24 @@ def own_signature(own: np.ndarray) -> bytes:
     return signature(own, max(64, 2 << len(own).bit_length())).tobytes()
 
 
-def may_link(bitmaps: list[np.ndarray], sizes: list[int], percent: int) -> np.ndarray:
-    """Which of some sets could link with another one, as far as bitmaps and sizes tell."""
-    order, found = sorted(range(len(sizes)), key=sizes.__getitem__), np.zeros(len(sizes), bool)
-    for k, i in enumerate(order):
-        for j in order[k + 1:]:
-            if 100 * sizes[i] < percent * sizes[j]:
-                break
-            if found[i] and found[j]:
-                continue
-            a, b = bitmaps[i], bitmaps[j]
-            while len(b) > len(a):  # the halves of a bitmap add up to the bitmap of half the size
-                b = b[:len(b) // 2] | b[len(b) // 2:]
-            most = int(np.bitwise_count(a & b).sum()) + min(
-                sizes[i] - int(np.bitwise_count(a).sum()), sizes[j] - int(np.bitwise_count(b).sum()))
-            if (100 + percent) * most >= percent * (sizes[i] + sizes[j]):
-                found[i] = found[j] = True
-    return found
+def may_link(bitmaps: list[np.ndarray], sizes: list[int], components: list[int], percent: int) -> np.ndarray:
+    """Which of some sets could link with one of another component, as far as bitmaps and sizes tell."""
+    order = np.argsort(np.array(sizes), kind="stable")
+    ordered, size, component = [bitmaps[i] for i in order], np.array(sizes)[order], np.array(components)[order]
+    found, length = np.zeros(len(order), bool), 0
+    for i, end in enumerate(np.searchsorted(size, size * 100 // percent, "right")):
+        if len(ordered[i]) != length:  # the parts of a larger set's bitmap add up to a bitmap of this length
+            length, first = len(ordered[i]), i
+            bits = np.stack([np.bitwise_or.reduce(b.reshape(-1, length)) for b in ordered[i:]])
+            collided = size[i:] - np.bitwise_count(bits).sum(1, dtype=np.int64)
+        others = np.arange(i + 1, end)
+        others = others[(component[others] != component[i]) & ~(found[others] & found[i])]
+        most = (np.bitwise_count(bits[others - first] & bits[i - first]).sum(1, dtype=np.int64)
+                + np.minimum(collided[others - first], collided[i - first]))
+        fit = others[(100 + percent) * most >= percent * (size[others] + size[i])]
+        if len(fit):
+            found[fit] = found[i] = True
+    return found[np.argsort(order)]
 
 
 class SignatureTree:
@@ -150,6 +151,7 @@ def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, freque
     4. Links are joined to components. Only meetings whose classes still lie in several of them
        compare again, and only across these: the classes outside the largest component, in blocks,
        with each other and with all others. So a large group of near copies is sent once, not in all pairs of blocks.
+       In both rounds signatures are compared first: a set is sent only where it could link two components.
 
     Texts without words have no shingles and link with nothing, as have rows
     without doc_id. Letters A-Z count as lower case.
@@ -212,28 +214,34 @@ def _link_similar(texts: DataFrame, width: int, percent: int, frequent_share: fl
     classes = rows.where("code is not null").groupBy("code").agg(F.min("doc_id").alias("first_id"))
     signed = described.where("code is not null").groupBy("code").agg(F.max("n").alias("n"), F.max("bits").alias("bits"))
 
+    places = ["meeting", "task", "component", "code"]
+
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of each run of one meeting that could link with another."""
+        """Rows of each run of one meeting and task that could link with one of another component."""
         def kept(group: list) -> list:
-            fit = may_link([np.frombuffer(bits, np.uint64) for _, _, bits in group], [n for _, n, _ in group], percent)
-            return [(last, code) for (code, _, _), f in zip(group, fit, strict=True) if f]
+            fit = may_link([np.frombuffer(bits, np.uint64) for *_, bits in group], [n for *_, n, _ in group], [c for c, *_ in group], percent)
+            return [(*last, component, code) for (component, code, _, _), f in zip(group, fit, strict=True) if f]
 
         last, group = None, []
         for batch in batches:
             out = []
-            for meeting, *row in zip(*(batch.column(c).to_pylist() for c in ("meeting", "code", "n", "bits")), strict=True):
-                if meeting != last:
+            for meeting, task, *row in zip(*(batch.column(c).to_pylist() for c in [*places, "n", "bits"]), strict=True):
+                if (meeting, task) != last:
                     out += kept(group) if group else []
-                    last, group = meeting, []
+                    last, group = (meeting, task), []
                 group.append(row)
-            yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["meeting", "code"])
+            yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in range(4)], places)
         out = kept(group) if group else []
-        yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["meeting", "code"])
+        yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in range(4)], places)
+
+    def promising(tasks: DataFrame) -> DataFrame:
+        """The rows of ``tasks`` (meeting, task, component, code) that signatures do not rule out."""
+        return (tasks.join(signed, "code").select(*places, "n", "bits").repartition("meeting", "task").sortWithinPartitions("meeting", "task")
+                .mapInArrow(likely, ", ".join(f"{c} long" for c in places)))
 
     sized = met.join(parts, "meeting")
-    small = (sized.where("parts = 1").join(signed, "code").select("meeting", "code", "n", "bits")
-             .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(likely, "meeting long, code long"))
-    met = written(sized.where("parts > 1").select("meeting", "code").unionByName(small), "likely")
+    small = promising(sized.where("parts = 1").select("meeting", F.lit(0).alias("task"), F.col("code").alias("component"), "code"))
+    met = written(sized.where("parts > 1").select("meeting", "code").unionByName(small.select("meeting", "code")), "likely")
     names = ["meeting", "task", "component", "doc_id", "own"]
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +283,8 @@ def _link_similar(texts: DataFrame, width: int, percent: int, frequent_share: fl
 
     def compared(tasks: DataFrame, known: DataFrame, name: str) -> DataFrame:
         """Links found by ``tasks`` (code, meeting, task) between classes of different components in ``known``."""
-        members = (tasks.join(known, "code").where("first_id is not null").groupBy("first_id", "code", "component")
+        members = (promising(tasks.join(known.where("first_id is not null").select("code", "component"), "code"))
+                   .join(known.select("code", "first_id"), "code").groupBy("first_id", "code", "component")
                    .agg(F.collect_set(F.struct("meeting", "task")).alias("tasks")))
         sets = (texts.join(members, texts.doc_id == members.first_id).select("text", "code", "first_id", "component", "tasks")
                 .mapInArrow(with_sets, "meeting long, task long, component long, doc_id long, own binary"))

@@ -207,3 +207,9 @@ def test_scores_of_odd_rows(spark, texts):
 def test_digest_matches_whole_text(spark):
     left = suffix_dedup.remove_repeats(table(spark, [(1, "é" * 40)])).first()
     assert hashlib.sha256(left.kept).digest() == hashlib.sha256(("é" * 40).encode()).digest()
+
+
+def test_only_sets_that_could_link_two_components_are_sent():
+    sets = [np.arange(k, k + 100, dtype=np.uint64) * np.uint64(2654435761) for k in (0, 2, 5000, 5001, 9000)]
+    bitmaps = [np.frombuffer(jaccard_join.own_signature(s), np.uint64) for s in sets]
+    assert jaccard_join.may_link(bitmaps, [100] * 5, [1, 2, 3, 3, 4], 85).tolist() == [True, True, False, False, False]
