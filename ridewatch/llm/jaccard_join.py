@@ -134,6 +134,22 @@ class SignatureTree:
         return found
 
 
+def likely_in(rows: DataFrame, ids: DataFrame, name: str, bits: int = 1 << 25) -> DataFrame:
+    """The ``rows`` whose doc_id is in column ``name`` of ``ids``, and few others: a small bitmap of hashed ids tells.
+
+    It goes to every task, so that rows can be left out before they are shuffled.
+    """
+    def hashed(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bits)) + 1
+
+    bitmap = (ids.select(hashed(name).alias("h")).groupBy(F.bitmap_bucket_number("h").alias("_bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("h")).alias("_bitmap")))
+    at = F.bitmap_bit_position(hashed("doc_id")).cast("int")
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(hashed("doc_id")) == F.col("_bucket"))
+            .where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0).select(*rows.columns))
+
+
 def link_similar(documents: DataFrame, width: int = 4, percent: int = 85, frequent_share: float = 0.001,
                  block_rows: int = 256) -> DataFrame:
     """Group texts whose sets of ``width``-word shingles have a Jaccard index of ``percent`` or more.
@@ -286,7 +302,8 @@ def _link_similar(texts: DataFrame, width: int, percent: int, frequent_share: fl
         members = (promising(tasks.join(known.where("first_id is not null").select("code", "component"), "code"))
                    .join(known.select("code", "first_id"), "code").groupBy("first_id", "code", "component")
                    .agg(F.collect_set(F.struct("meeting", "task")).alias("tasks")))
-        sets = (texts.join(members, texts.doc_id == members.first_id).select("text", "code", "first_id", "component", "tasks")
+        members = written(members, "members")
+        sets = (likely_in(texts, members, "first_id").join(members, F.col("doc_id") == F.col("first_id")).select("text", "code", "first_id", "component", "tasks")
                 .mapInArrow(with_sets, "meeting long, task long, component long, doc_id long, own binary"))
         return written(sets.repartition("meeting", "task").sortWithinPartitions("meeting", "task").mapInArrow(compare, "a long, b long"), name)
 

@@ -213,3 +213,10 @@ def test_only_sets_that_could_link_two_components_are_sent():
     sets = [np.arange(k, k + 100, dtype=np.uint64) * np.uint64(2654435761) for k in (0, 2, 5000, 5001, 9000)]
     bitmaps = [np.frombuffer(jaccard_join.own_signature(s), np.uint64) for s in sets]
     assert jaccard_join.may_link(bitmaps, [100] * 5, [1, 2, 3, 3, 4], 85).tolist() == [True, True, False, False, False]
+
+
+def test_rows_of_other_ids_are_left_out_before_the_join(spark):
+    rows = table(spark, [(i - 500, "a") for i in range(1000)] + [(None, "a")])
+    ids = spark.createDataFrame([(i - 500,) for i in range(0, 1000, 50)], "first_id long")
+    kept = {r.doc_id for r in jaccard_join.likely_in(rows, ids, "first_id").collect()}
+    assert {i - 500 for i in range(0, 1000, 50)} <= kept and len(kept) < 25
