@@ -83,18 +83,19 @@ def rides_with_fares_stream(events: DataFrame, fares: DataFrame, delay: str = "6
 
 
 def driver_sessions_stream(events: DataFrame, gap: str = "30 minutes", delay: str = "60 seconds",
-                           rsd: float = 0.01) -> DataFrame:
+                           lg_registers: int = 14) -> DataFrame:
     """Work sessions per driver on a stream: session windows with a gap, emitted once closed.
 
     A session closes ``gap`` after its last event; ``session_end`` is that
     closing instant. Rows arriving after their session was emitted are not
     counted. A fleet id can stay in one session for days, so distinct rides
-    are estimated with a fixed-size HyperLogLog++ sketch (exact below a few
-    hundred rides) instead of keeping every ride id in state; the table
-    version counts them exactly.
+    are estimated with an HLL sketch instead of keeping every ride id in state; the
+    table version counts them exactly. Every event starts as a session of its
+    own, so the sketch must be small while it holds few rides: this one takes
+    some 40 bytes for an event and at most 2 ** ``lg_registers`` (standard error 0.8%).
     """
     wm = events.withWatermark("event_time", delay)
     agg = wm.groupBy("driver_id", F.session_window("event_time", gap)).agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("ride_id", rsd).alias("rides"))
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_estimate(F.hll_sketch_agg("ride_id", lg_registers)).alias("rides"))
     return agg.select("driver_id", F.col("session_window.start").alias("session_start"),
                       F.col("session_window.end").alias("session_end"), "events", "rides")
