@@ -41,3 +41,8 @@ def test_filters_reach_the_scan(spark, sf_small):
 def test_fare_dedup_shares_the_ride_shuffle(spark, sf_small):
     plan = _plan(fares.fare_corrections(spark, sf_small))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_route_traffic_is_summed_without_ride_ids(spark, sf_tiny):
+    after_walk = _plan(geo.route_cell_traffic(spark, sf_tiny)).split("MapInPandas")[0]
+    assert "keys=[cell" in after_walk and "ride_id" not in after_walk
