@@ -8,6 +8,10 @@ watermark reaches START + limit with no END. State and timers are removed
 is lost or arrives after the deadline do not stay in state forever, and
 repeated events within the retention period cannot raise a second alert.
 
+Rides are dealt into groups by a hash of their id. A group's rides lie in one state
+value and are handled together in NumPy, so a micro-batch costs a few state
+calls for each group instead of several for each ride.
+
 Late events are processed like any others: the stateful step receives event
 times as plain numbers, not the watermarked column, so Spark does not drop
 rows behind the watermark before they reach the processor.
@@ -17,14 +21,19 @@ from __future__ import annotations
 
 from typing import Iterator
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ridewatch.functions.timeutil import MICROS_PER_DAY, TWO_HOURS_US, to_limit_us
 from ridewatch.session import ship_library
 
-STATE_SCHEMA = "start_us long, end_us long, alerted boolean, cleanup_ms long"
+STATE_SCHEMA = "rides binary, timer_ms long"
+RIDE = np.dtype([("ride_id", "<i8"), ("start_us", "<i8"), ("end_us", "<i8"), ("cleanup_ms", "<i8"), ("alerted", "?")])
+UNKNOWN = np.iinfo(np.int64).max
+NO_ID = -1
 ALERT_SCHEMA = "ride_id long, alert_us long"
 
 # Reserved ride id of the rows that flush a finite replay; never a real ride.
@@ -32,7 +41,7 @@ MARKER_RIDE_ID = -(2 ** 63)
 
 
 class RideAlertProcessor(StatefulProcessor):
-    """Per-ride alert state machine; see the module docstring."""
+    """Alert state machine for groups of rides; see the module docstring."""
 
     def __init__(self, limit_us: int = TWO_HOURS_US, retention_us: int = MICROS_PER_DAY):
         self.limit_us = int(limit_us)
@@ -40,84 +49,88 @@ class RideAlertProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.ride = handle.getValueState("ride", STATE_SCHEMA)
-
-    def _deadline_ms(self, start_us: int) -> int:
-        return (start_us + self.limit_us) // 1000
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        first_start = first_end = latest = None
-        for r in rows:
-            t = r.t
-            if r.is_start:
-                first_start = t if first_start is None or t < first_start else first_start
-            else:
-                first_end = t if first_end is None or t < first_end else first_end
-            latest = t if latest is None or t > latest else latest
-        stored = self.ride.get()
-        if stored is not None:
-            start_us, end_us, alerted, cleanup_ms = stored
+        self.group = handle.getValueState("group", STATE_SCHEMA)
+
+    def _stored(self) -> tuple[np.ndarray, int | None]:
+        stored = self.group.get()
+        return (np.zeros(0, RIDE), None) if stored is None else (np.frombuffer(stored[0], RIDE), stored[1])
+
+    def _deadlines_ms(self, rides: np.ndarray) -> np.ndarray:
+        """When each ride alerts without an END; far in the future for all others."""
+        waiting = ~rides["alerted"] & (rides["start_us"] != UNKNOWN) & (rides["end_us"] == UNKNOWN)
+        return np.where(waiting, (np.where(waiting, rides["start_us"], 0) + self.limit_us) // 1000, UNKNOWN)
+
+    def _store(self, rides: np.ndarray, timer_ms: int | None) -> None:
+        """Keep the rides, with one timer for the next of their deadlines and cleanups."""
+        due = int(min(self._deadlines_ms(rides).min(), rides["cleanup_ms"].min())) if len(rides) else None
+        if due != timer_ms:
+            if timer_ms is not None:
+                self.handle.deleteTimer(timer_ms)
+            if due is not None:
+                self.handle.registerTimer(due)
+        if due is None:
+            self.group.clear()
         else:
-            start_us = end_us = cleanup_ms = None
-            alerted = False
-        old_start, old_end = start_us, end_us
-        if first_start is not None and (start_us is None or first_start < start_us):
-            start_us = first_start
-        if first_end is not None and (end_us is None or first_end < end_us):
-            end_us = first_end
-        out = []
-        if not alerted and start_us is not None:
-            if end_us is not None:
-                if old_start is not None and old_end is None:
-                    self.handle.deleteTimer(self._deadline_ms(old_start))
-                if end_us - start_us > self.limit_us:
-                    alerted = True
-                    out.append(Row(ride_id=key[0], alert_us=end_us))
-            elif old_start != start_us:
-                if old_start is not None:
-                    self.handle.deleteTimer(self._deadline_ms(old_start))
-                self.handle.registerTimer(self._deadline_ms(start_us))
-        new_cleanup = (latest + self.retention_us) // 1000
-        if cleanup_ms is None or new_cleanup > cleanup_ms:
-            if cleanup_ms is not None:
-                self.handle.deleteTimer(cleanup_ms)
-            self.handle.registerTimer(new_cleanup)
-            cleanup_ms = new_cleanup
-        self.ride.update((start_us, end_us, alerted, cleanup_ms))
-        return iter(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        stored = self.ride.get()
-        if stored is None:
+            self.group.update((rides.tobytes(), due))
+
+    @staticmethod
+    def _alerts(key, rides: np.ndarray, alert_us: np.ndarray) -> Iterator[pd.DataFrame]:
+        if not len(rides):
             return iter([])
-        start_us, end_us, alerted, cleanup_ms = stored
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        out = []
-        if not alerted and start_us is not None and end_us is None and fired == self._deadline_ms(start_us):
-            alerted = True
-            out.append(Row(ride_id=key[0], alert_us=start_us + self.limit_us))
-        if cleanup_ms is not None and fired >= cleanup_ms:
-            self.ride.clear()
-        else:
-            self.ride.update((start_us, end_us, alerted, cleanup_ms))
-        return iter(out)
+        ids = pd.array([None] * len(rides) if key[0] == NO_ID else rides["ride_id"], dtype="Int64")
+        return iter([pd.DataFrame({"ride_id": ids, "alert_us": alert_us})])
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        stored, timer_ms = self._stored()
+        parts = [stored]
+        for frame in rows:
+            t, is_start = frame["t"].to_numpy(np.int64), frame["is_start"].to_numpy(bool)
+            new = np.zeros(len(frame), RIDE)
+            new["ride_id"] = frame["ride_id"].to_numpy(np.int64)
+            new["start_us"], new["end_us"] = np.where(is_start, t, UNKNOWN), np.where(is_start, UNKNOWN, t)
+            new["cleanup_ms"] = (t + self.retention_us) // 1000
+            parts.append(new)
+        both = np.concatenate(parts)
+        both = both[np.argsort(both["ride_id"], kind="stable")]
+        first = np.unique(both["ride_id"], return_index=True)[1]
+        rides = both[first]
+        for name, merge in (("start_us", np.minimum), ("end_us", np.minimum), ("cleanup_ms", np.maximum), ("alerted", np.logical_or)):
+            rides[name] = merge.reduceat(both[name], first)
+        known = ~rides["alerted"] & (rides["start_us"] != UNKNOWN) & (rides["end_us"] != UNKNOWN)
+        long = known & (np.where(known, rides["end_us"], 0) - np.where(known, rides["start_us"], 0) > self.limit_us)
+        rides["alerted"] |= long
+        self._store(rides, timer_ms)
+        return self._alerts(key, rides[long], rides["end_us"][long])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        stored, _ = self._stored()
+        rides = stored.copy()
+        passed = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs() - 1)
+        overdue = self._deadlines_ms(rides) <= passed
+        rides["alerted"] |= overdue
+        self._store(rides[rides["cleanup_ms"] > passed], None)
+        return self._alerts(key, rides[overdue], rides["start_us"][overdue] + self.limit_us)
 
     def close(self) -> None:
         pass
 
 
 def long_ride_alerts_stream(events: DataFrame, limit=TWO_HOURS_US, retention=MICROS_PER_DAY,
-                            delay: str = "60 seconds") -> DataFrame:
+                            delay: str = "60 seconds", groups: int = 1024) -> DataFrame:
     """Alerts on a stream of ride events (columns ride_id, is_start, event_time).
 
     Output rows: ride_id and alert_us, the event time at which the ride was
     known to be long (its END, or its deadline). Append mode; one row per ride
-    within the retention period.
+    within the retention period. ``groups`` is the number of state values that
+    rides are dealt into; it must stay the same for a checkpoint.
     """
     ship_library(events.sparkSession)
     watermarked = events.withWatermark("event_time", delay)
-    slim = watermarked.select("ride_id", "is_start", F.unix_micros("event_time").alias("t"))
-    return slim.groupBy("ride_id").transformWithState(
+    slim = watermarked.where(F.col("event_time").isNotNull()).select(
+        F.when(F.col("ride_id").isNull(), NO_ID).otherwise(F.pmod(F.xxhash64("ride_id"), F.lit(groups))).alias("ride_group"),
+        F.coalesce(F.col("ride_id").cast("long"), F.lit(0).cast("long")).alias("ride_id"),
+        F.coalesce("is_start", F.lit(False)).alias("is_start"), F.unix_micros("event_time").alias("t"))
+    return slim.groupBy("ride_group").transformWithStateInPandas(
         RideAlertProcessor(to_limit_us(limit), to_limit_us(retention)), ALERT_SCHEMA, "append", "EventTime")
 
 
