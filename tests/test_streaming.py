@@ -3,6 +3,7 @@ queries, and the registered stream queries on small tables."""
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -342,3 +343,31 @@ def test_alert_table_exists_without_alerts(spark, scratch):
     for _ in range(2):
         jdbc.create_table(spark, url)
         assert jdbc.read_table(spark, url).count() == 0
+
+
+def test_a_group_of_rides_costs_few_state_calls():
+    class Handle:
+        """Stands in for Spark's state and counts how often it is asked."""
+        calls, value, timers = 0, None, set()
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            self.calls += 1
+            return self.value
+
+        def update(self, value):
+            self.calls, self.value = self.calls + 1, value
+
+        def registerTimer(self, at):
+            self.calls += 1
+            self.timers.add(at)
+
+    handle, processor = Handle(), alerts.RideAlertProcessor()
+    processor.init(handle)
+    hour = 3_600_000_000
+    rows = pd.DataFrame({"ride_id": [*range(1000)] * 2, "is_start": [True] * 1000 + [False] * 1000,
+                         "t": [0] * 1000 + [(1 + i % 3) * hour for i in range(1000)]})
+    got = pd.concat(processor.handleInputRows((0,), iter([rows[:700], rows[700:]]), None))
+    assert sorted(got.ride_id) == [i for i in range(1000) if i % 3 == 2] and handle.calls <= 3
