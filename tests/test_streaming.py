@@ -371,3 +371,8 @@ def test_a_group_of_rides_costs_few_state_calls():
                          "t": [0] * 1000 + [(1 + i % 3) * hour for i in range(1000)]})
     got = pd.concat(processor.handleInputRows((0,), iter([rows[:700], rows[700:]]), None))
     assert sorted(got.ride_id) == [i for i in range(1000) if i % 3 == 2] and handle.calls <= 3
+
+
+def test_session_state_starts_small(spark, sf_tiny):
+    plan = rollups.driver_sessions_stream(rides.tables.ride_events(spark, sf_tiny))._jdf.queryExecution().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
