@@ -18,6 +18,17 @@ BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09]] = True
+#: Bytes of text whose windows a task sorts at a time; sorting takes some thirty times this memory.
+PART_BYTES = 1 << 22
+
+
+def parts_of(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Cut texts into runs of about ``limit`` bytes; a longer text is a run of its own."""
+    ends, first = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + limit, "right")))
+        yield texts.slice(first, last - first)
+        first = last
 
 
 def piece_words(block: Block) -> tuple[pa.Array, np.ndarray]:
@@ -45,12 +56,12 @@ def count_windows(texts: pa.Array, longest: int) -> tuple[list[pa.Array], np.nda
     coded = pa.chunked_array(words, pa.large_binary()).combine_chunks().dictionary_encode()
     ranked = pc.sort_indices(coded.dictionary).to_numpy()
     known = pa.concat_arrays([pa.array([b""], pa.large_binary()), coded.dictionary.take(pa.array(ranked))])
-    rank = np.empty(len(ranked), np.int64)
+    rank = np.empty(len(ranked), np.int32)
     rank[ranked] = np.arange(1, len(ranked) + 1)
     ids, piece = rank[coded.indices.to_numpy()], np.concatenate([*pieces, np.zeros(0, int)])
     lead = [ids]
     for k in range(1, longest):
-        column = np.zeros(len(ids), np.int64)
+        column = np.zeros(len(ids), np.int32)
         column[:-k] = np.where(piece[k:] == piece[:-k], ids[k:], 0)
         lead.append(column)
     order = np.lexsort(lead[::-1])
@@ -85,12 +96,13 @@ def mine_collocations(documents: DataFrame, longest: int = 3, min_count: int = 1
         for batch in batches:
             langs, texts = batch.column("_group"), text_column(batch, "_text")
             for lang in langs.unique():
-                columns, times = count_windows(texts.filter(pc.equal(langs, lang)), longest)
-                phrase = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()))
-                yield pa.record_batch([pa.repeat(lang, len(times)), phrase.cast(pa.binary()).cast(pa.string()), pa.array(times, pa.int64())],
-                                      ["lang", "phrase", "times"])
+                for part in parts_of(texts.filter(pc.equal(langs, lang)), PART_BYTES):
+                    columns, times = count_windows(part, longest)
+                    phrase = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()))
+                    yield pa.record_batch([pa.repeat(lang, len(times)), phrase.cast(pa.binary()).cast(pa.string()), pa.array(times, pa.int64())],
+                                          ["lang", "phrase", "times"])
 
-    def part(phrase: str, first: int | Column, size: int | Column) -> Column:
+    def words_of(phrase: str, first: int | Column, size: int | Column) -> Column:
         return F.array_join(F.slice(phrase, first, size), " ")
 
     with steps(documents.sparkSession):
@@ -112,7 +124,7 @@ def mine_collocations(documents: DataFrame, longest: int = 3, min_count: int = 1
     known = phrases.where("size > 0").select("lang", "phrase", "f")
     words = phrases.where("size > 1").select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("_words"), "size")
     cuts = words.select("lang", "phrase", "a", F.explode(F.transform(F.sequence(F.lit(1), F.col("size") - 1), lambda k: F.struct(
-        k.alias("k"), part("_words", 1, k).alias("first"), part("_words", k + 1, F.col("size") - k).alias("rest")))).alias("cut"))
+        k.alias("k"), words_of("_words", 1, k).alias("first"), words_of("_words", k + 1, F.col("size") - k).alias("rest")))).alias("cut"))
     exact = "decimal(15,0)"
     scored = (cuts.select("lang", "phrase", "a", "cut.*")
               .join(known.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l")), ["lang", "first"])
@@ -121,7 +133,7 @@ def mine_collocations(documents: DataFrame, longest: int = 3, min_count: int = 1
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("best")))
     if longest > 2:
         inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda n: F.transform(
-            F.sequence(F.lit(1), F.col("size") - n + 1), lambda at: part("_words", at, n))))
+            F.sequence(F.lit(1), F.col("size") - n + 1), lambda at: words_of("_words", at, n))))
         holders = (words.where("size > 2").select("lang", "a", F.explode(F.array_distinct(inner)).alias("phrase"))
                    .groupBy("lang", "phrase").agg(F.max("a").alias("_longer")))
         scored = scored.join(holders, ["lang", "phrase"], "left").where(

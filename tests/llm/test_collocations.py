@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from ridewatch.llm.collocations import mine_collocations
+from ridewatch.llm.collocations import mine_collocations, parts_of
 
 
 def expected(rows, longest, least, absorb, top):
@@ -47,3 +48,8 @@ def test_phrases(spark, longest, top):
 
 def test_no_texts(spark):
     assert mine_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_texts_are_sorted_in_parts_of_bounded_size():
+    texts = pa.array(["a" * 5, "b" * 5, "", "c" * 20, "d", "e" * 9], pa.large_string())
+    assert [part.to_pylist() for part in parts_of(texts, 10)] == [["a" * 5, "b" * 5, ""], ["c" * 20], ["d", "e" * 9]]
