@@ -10,7 +10,8 @@ repeated events within the retention period cannot raise a second alert.
 
 Rides are dealt into groups by a hash of their id. A group's rides lie in one state
 value and are handled together in NumPy, so a micro-batch costs a few state
-calls for each group instead of several for each ride.
+calls for each group instead of several for each ride. Before the shuffle, events are
+bundled by group, since Spark hands rows to a stateful processor one at a time.
 
 Late events are processed like any others: the stateful step receives event
 times as plain numbers, not the watermarked column, so Spark does not drop
@@ -23,6 +24,8 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -35,6 +38,8 @@ RIDE = np.dtype([("ride_id", "<i8"), ("start_us", "<i8"), ("end_us", "<i8"), ("c
 UNKNOWN = np.iinfo(np.int64).max
 NO_ID = -1
 ALERT_SCHEMA = "ride_id long, alert_us long"
+BUNDLE_SCHEMA = "ride_group long, ride_id array<long>, is_start array<boolean>, t array<long>"
+BUNDLE_EVENTS = 1 << 18
 
 # Reserved ride id of the rows that flush a finite replay; never a real ride.
 MARKER_RIDE_ID = -(2 ** 63)
@@ -84,9 +89,9 @@ class RideAlertProcessor(StatefulProcessor):
         stored, timer_ms = self._stored()
         parts = [stored]
         for frame in rows:
-            t, is_start = frame["t"].to_numpy(np.int64), frame["is_start"].to_numpy(bool)
-            new = np.zeros(len(frame), RIDE)
-            new["ride_id"] = frame["ride_id"].to_numpy(np.int64)
+            ride_id, is_start, t = (np.hstack(frame[c].to_numpy()) for c in ("ride_id", "is_start", "t"))
+            new = np.zeros(len(t), RIDE)
+            new["ride_id"] = ride_id
             new["start_us"], new["end_us"] = np.where(is_start, t, UNKNOWN), np.where(is_start, UNKNOWN, t)
             new["cleanup_ms"] = (t + self.retention_us) // 1000
             parts.append(new)
@@ -115,6 +120,35 @@ class RideAlertProcessor(StatefulProcessor):
         pass
 
 
+def bundle_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each group of rides, with lists of its events.
+
+    Of a ride's STARTs, and of its ENDs, only the earliest and the latest are kept: the others change no alert and no cleanup.
+    """
+    def bundled(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys = ["ride_group", "ride_id", "is_start"]
+        sides = pa.Table.from_batches(held).group_by(keys).aggregate([("t", "min"), ("t", "max")])
+        again = sides.filter(pc.less(sides["t_min"], sides["t_max"]))
+        events = pa.concat_tables([sides.select([*keys, "t_min"]).rename_columns([*keys, "t"]),
+                                   again.select([*keys, "t_max"]).rename_columns([*keys, "t"])]).sort_by("ride_group").combine_chunks()
+        group = events["ride_group"].to_numpy()
+        first = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
+        ends = pa.array(np.append(first, len(group)), pa.int32())
+        return pa.record_batch([pa.array(group[first]), *(pa.ListArray.from_arrays(ends, events[c].combine_chunks()) for c in ("ride_id", "is_start", "t"))],
+                               ["ride_group", "ride_id", "is_start", "t"])
+
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.num_rows
+        if size >= BUNDLE_EVENTS:
+            yield bundled(held)
+            held, size = [], 0
+    if held:
+        yield bundled(held)
+
+
 def long_ride_alerts_stream(events: DataFrame, limit=TWO_HOURS_US, retention=MICROS_PER_DAY,
                             delay: str = "60 seconds", groups: int = 1024) -> DataFrame:
     """Alerts on a stream of ride events (columns ride_id, is_start, event_time).
@@ -130,7 +164,7 @@ def long_ride_alerts_stream(events: DataFrame, limit=TWO_HOURS_US, retention=MIC
         F.when(F.col("ride_id").isNull(), NO_ID).otherwise(F.pmod(F.xxhash64("ride_id"), F.lit(groups))).alias("ride_group"),
         F.coalesce(F.col("ride_id").cast("long"), F.lit(0).cast("long")).alias("ride_id"),
         F.coalesce("is_start", F.lit(False)).alias("is_start"), F.unix_micros("event_time").alias("t"))
-    return slim.groupBy("ride_group").transformWithStateInPandas(
+    return slim.mapInArrow(bundle_events, BUNDLE_SCHEMA).groupBy("ride_group").transformWithStateInPandas(
         RideAlertProcessor(to_limit_us(limit), to_limit_us(retention)), ALERT_SCHEMA, "append", "EventTime")
 
 

@@ -4,6 +4,7 @@ queries, and the registered stream queries on small tables."""
 import datetime as dt
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -373,6 +374,17 @@ def test_a_group_of_rides_costs_few_state_calls():
     assert sorted(got.ride_id) == [i for i in range(1000) if i % 3 == 2] and handle.calls <= 3
 
 
+def test_events_reach_the_alert_state_in_bundles():
+    events = pa.record_batch({"ride_group": [i % 4 for i in range(1000)] * 3, "ride_id": [*range(1000)] * 3,
+                              "is_start": [True] * 2000 + [False] * 1000, "t": [*range(3000)]})
+    repeated = pa.record_batch({"ride_group": [-1] * 5000, "ride_id": [0] * 5000, "is_start": [True] * 5000, "t": [*range(5000)]})
+    got = {r["ride_group"]: r for batch in alerts.bundle_events(iter([events, repeated])) for r in batch.to_pylist()}
+    assert sorted(got) == [-1, 0, 1, 2, 3] and sorted(got[-1]["t"]) == [0, 4999]
+    for group in range(4):
+        found = set(zip(got[group]["ride_id"], got[group]["is_start"], got[group]["t"], strict=True))
+        assert found == {(t % 1000, t < 2000, t) for t in range(3000) if t % 4 == group}
+
+
 def test_session_state_starts_small(spark, sf_tiny):
     plan = rollups.driver_sessions_stream(rides.tables.ride_events(spark, sf_tiny))._jdf.queryExecution().toString()
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
