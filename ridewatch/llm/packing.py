@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -16,11 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import scratch_path
-from .text import Block, blocks, text_column
+from .text import EMPTY, LINE_FEED, Block, blocks, text_column
 
 END_ID = 1
 #: Texts of other characters are encoded whole: on the classes of these all Unicode versions agree.
-COMMON = regex.compile(r"[\t\n\r\x20-\x7e¡-¬®-ɏ]*+")
+UNCOMMON = r"[^\t\n\r\x20-\x7e¡-¬®-ɏ]"
+#: So much text is encoded at a time: longer blocks repeat more of their pieces, but take more memory.
+ENCODED_BYTES = 4 << 20
 LETTER, NUMBER, SPACE, OTHER, CLOSE = range(5)
 CLASSES = np.array([LETTER if regex.match(r"\p{L}", chr(c)) else NUMBER if regex.match(r"\p{N}", chr(c)) else SPACE if chr(c).isspace() else OTHER
                     for c in range(0x250)], np.uint8)
@@ -66,70 +70,73 @@ def byte_merges(tokenizer: Tokenizer) -> tiktoken.Encoding:
 
 
 class Encoder:
-    """Token ids of texts, each closed by END_ID. The ids of pieces seen before are looked up instead of computed."""
+    """Token ids of texts, each closed by END_ID. A piece that a block of texts repeats is encoded once."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
         self.merges = byte_merges(self.tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.forget()
-
-    def forget(self) -> None:
-        """Start anew with the end of a text as the only known piece, under the empty name."""
-        self.places, self.ids, self.ends = {b"": 0}, np.array([END_ID], np.uint32), np.array([0, 1])
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, pieces: list[bytes], size: int = 1000) -> None:
-        """Look pieces up as the lines of one text instead of one by one; the token of a line feed stands between them."""
-        blank = [p for p in pieces if p.isspace()]
-        ids = self.whole([p.decode() for p in blank])
-        sizes = [np.array([len(i) for i in ids], np.int64)]
-        pieces = [p for p in pieces if not p.isspace()]
-        for k in range(0, len(pieces), size):
-            found = self.merges.encode_to_numpy(b"\n".join([b"", *pieces[k:k + size]]).decode())
-            breaks = found == self.line_feed
-            sizes.append(np.diff(np.flatnonzero(breaks), append=len(found)) - 1)
-            ids.append(found[~breaks])
-        self.places.update(zip(blank + pieces, range(len(self.places), len(self.places) + len(blank) + len(pieces)), strict=True))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))))
-        self.ids = np.concatenate((self.ids, *ids))
+    def encode_pieces(self, pieces: pa.Array, size: int = 1 << 14) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces and of a text's end, with the first place and the number of each one's ids.
+
+        Pieces are encoded as the lines of one text instead of one by one; the token of a line feed stands between them.
+        """
+        is_blank = pc.ascii_is_space(pieces)
+        blank = self.whole(pieces.filter(is_blank).to_pylist())
+        lines = pc.binary_join_element_wise(pieces.filter(pc.invert(is_blank)), EMPTY, LINE_FEED)
+        found = []
+        for k in range(0, len(lines), size):
+            at, end = (np.frombuffer(lines.buffers()[1], np.int64)[i] for i in (k, min(k + size, len(lines))))
+            found.append(self.merges.encode_to_numpy(lines.buffers()[2][at:end].to_pybytes().decode()))
+        found = np.concatenate([*found, *blank, np.array([END_ID])]).astype(np.uint32)
+        breaks = np.flatnonzero(found[:len(found) - 1 - sum(map(len, blank))] == self.line_feed)
+        is_blank = is_blank.to_numpy(zero_copy_only=False)
+        first, n = np.zeros(len(pieces) + 1, np.int32), np.ones(len(pieces) + 1, np.int32)
+        n[:-1][~is_blank] = np.diff(breaks, prepend=-1) - 1
+        first[:-1][~is_blank] = breaks - n[:-1][~is_blank]
+        n[:-1][is_blank] = [len(ids) for ids in blank]
+        first[:-1][is_blank] = (breaks[-1] + 1 if len(breaks) else 0) + np.cumsum(n[:-1][is_blank]) - n[:-1][is_blank]
+        first[-1] = len(found) - 1
+        return found, first, n
 
     def encode_block(self, block: Block) -> list[np.ndarray]:
         starts = piece_starts(block)
         offsets = np.append(starts, len(block.data)).astype(np.int64)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data))])
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data))])
         coded = pieces.dictionary_encode()
-        raw, at = coded.dictionary.buffers()[2].to_pybytes(), np.frombuffer(coded.dictionary.buffers()[1], np.int64).tolist()
-        names = [raw[a:b] for a, b in zip(at, at[1:len(coded.dictionary) + 1], strict=False)]
-        if len(self.places) > self.limit:
-            self.forget()
-        self.learn([n for n in names if n not in self.places])
-        place = np.array([self.places[n] for n in names])[coded.indices.to_numpy()]
+        ids, first, n = self.encode_pieces(coded.dictionary)
+        place = coded.indices.to_numpy().copy()
         closes = np.searchsorted(starts, block.offsets[1:] - 1)
-        place[closes] = 0
-        begins, lengths = self.ends[place], self.ends[place + 1] - self.ends[place]
-        ends = np.cumsum(lengths)
-        own = self.ids[np.arange(ends[-1]) + np.repeat(begins - (ends - lengths), lengths)]
-        return np.split(own, ends[closes][:-1])
+        place[closes] = len(coded.dictionary)
+        lengths = n[place]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        own = np.repeat(first[place] - (ends - lengths), lengths)
+        own += np.arange(ends[-1], dtype=np.int32)
+        return np.split(ids[own], ends[closes][:-1])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        plain = np.array([bool(COMMON.fullmatch(t)) and not any(s in t for s in self.special) for t in texts.to_pylist()], bool)
+        odd = pc.match_substring_regex(texts, UNCOMMON)
+        for special in self.special:
+            odd = pc.or_(odd, pc.match_substring(texts, special))
         out: list = [None] * len(texts)
-        at = iter(np.flatnonzero(plain))
-        for block in blocks(texts.filter(pa.array(plain))):
+        odd = odd.to_numpy(zero_copy_only=False)
+        at = iter(np.flatnonzero(~odd))
+        for block in blocks(texts.filter(pa.array(~odd)), ENCODED_BYTES):
             for ids in self.encode_block(block):
                 out[next(at)] = ids
-        for i in np.flatnonzero(~plain):
+        for i in np.flatnonzero(odd):
             out[i] = np.append(self.whole([texts[i].as_py()])[0], np.uint32(END_ID))
         return out
 
 
 @cache
 def worker_encoder(path: str) -> Encoder:
-    """One encoder for all tasks that a Python worker runs, so that later tasks find most pieces known."""
+    """One encoder for all tasks that a Python worker runs."""
     return Encoder(path)
 
 
@@ -236,7 +243,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
         def batch_of(rows: list) -> pa.RecordBatch:
             return pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
 
-        for batch in batches:
+        for batch in (batch.slice(k, 2048) for batch in batches for k in range(0, batch.num_rows, 2048)):
             rows, held = [], 0
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(text_column(batch)), strict=True):
                 found = np.unique(ids)
@@ -284,9 +291,15 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
     def with_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             topics = [topic(np.frombuffer(ids.as_buffer(), np.uint32), shared, common) for ids in batch.column("ids")]
-            yield batch.append_column("topic", pa.array(topics, pa.int64()))
-
-    sharded = (rests.mapInArrow(with_topic, f"{PIECE_COLUMNS}, topic long").repartitionByRange(shards, "topic", "sequence_id")
-               .sortWithinPartitions("topic", "sequence_id"))
+            own = [bisect_right(bounds, place) for place in zip(topics, batch.column("sequence_id").to_pylist(), strict=True)]
+            yield batch.append_column("topic", pa.array(topics, pa.int64())).append_column("shard", pa.array(own, pa.int32()))
+
+    # Shards begin at the quantiles of a sample, so that topics are worked out once for all other rows.
+    columns, bounds = f"{PIECE_COLUMNS}, topic long, shard int", []
+    if shards > 1:
+        sampled = rests.sample(min(1.0, 60 / shard_rows), seed=1).mapInArrow(with_topic, columns).select("topic", "sequence_id").toPandas()
+        places = sorted(zip(sampled.topic.tolist(), sampled.sequence_id.tolist(), strict=True))
+        bounds = [places[len(places) * k // shards] for k in range(1, shards)] if places else []
+    sharded = rests.mapInArrow(with_topic, columns).repartitionById(shards, "shard").sortWithinPartitions("topic", "sequence_id")
     return pieces.where(F.col("length") == window).unionByName(sharded.mapInArrow(pack, PIECE_COLUMNS))
 

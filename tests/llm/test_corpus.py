@@ -165,6 +165,12 @@ def test_neighbours_are_packed_together(spark):
     assert most >= 0.8 * sum(map(len, sequences.values()))
 
 
+def test_topics_are_worked_out_once(spark):
+    packed = packing.pack_documents(table(spark, [(i, f"text {i}") for i in range(100)]), window=256, shard_rows=30)
+    plan = packed._jdf.queryExecution().toString()
+    assert "topic" in plan and "rangepartitioning" not in plan  # which would run all steps before it a second time to sample them
+
+
 def test_shards(spark):
     rows = spark.range(5000).selectExpr("id as doc_id", "16 + id % 90 as size", "if(id % 3 = 0, 5, crc32(string(id))) as text_crc32")
     got = sharding.balance_shards(rows, 7).toPandas()
