@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -154,6 +155,15 @@ def test_packing(spark, texts):
         assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1].bit_count() == 1 and ends[-1] <= 256
 
 
+def test_encoding_more_texts_holds_no_more_memory():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    held = []
+    for k in range(2):
+        encoder.encode(pa.array([f"word{i} other{i * 7}" for i in range(1000 * k, 1000 * k + 1000)], pa.large_string()))
+        held.append(sum(len(v) for v in vars(encoder).values() if hasattr(v, "__len__")))
+    assert held[0] == held[1]
+
+
 def test_neighbours_are_packed_together(spark):
     rng = random.Random(3)
     subjects = [["".join(rng.choices(letters, k=4)) for _ in range(12)] for letters in ("bcd", "fgh", "jkl", "mnp", "qrs", "tvw", "xyz", "789")]
