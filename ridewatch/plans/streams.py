@@ -9,6 +9,8 @@ unchanged over a Kafka source and a long-lived sink.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,40 +215,41 @@ def driver_ride_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return _counts_run(spark, folder, "driver_ride_count_job", printed=True)
 
 
-def _alert_job(spark: SparkSession, folder: str, name: str, url: str | None):
-    from ridewatch.sinks import jdbc
+def _alert_job(spark: SparkSession, folder: str, name: str, url: str | None, table: str | None):
+    from ridewatch.sinks.tables import create_alarm_table
     from ridewatch.sources import tables
     from ridewatch.streaming.jobs import AlertJob
     replay = Replay(spark, name)
     messages = replay.table_stream(folder, "ride_messages")
-    if url is None:
-        url = jdbc.derby_url(f"{replay.base}/alarm-db")
-        tables.taxi_alarm(spark, folder).select("rideid").write.format("jdbc").mode("append") \
-            .option("url", url).option("dbtable", "taxi_alarm") \
-            .option("createTableColumnTypes", "rideid VARCHAR(255)").save()
-    return replay, messages, AlertJob(replay, messages, url)
+    if url is None and table is None:
+        table = f"taxi_alarm_{uuid.uuid4().hex[:12]}"
+        create_alarm_table(spark, table)
+        tables.taxi_alarm(spark, folder).select("rideid").write.insertInto(table)
+    return replay, messages, AlertJob(replay, messages, url, table=table)
 
 
-def long_ride_alert_job(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+def long_ride_alert_job(spark: SparkSession, folder: str, url: str | None = None, table: str | None = None) -> DataFrame:
     """Flagship job: ride topic as a stream, decoded, alerted and appended to the alert table.
 
-    Without ``url`` the alert table is an embedded Derby database under the
-    checkpoint directory, seeded with the stored ``taxi_alarm`` rows. Returns
-    the alerted ride ids.
+    The alert table is reached over JDBC with ``url``, or is the catalog table
+    ``table``. Without either it is a new catalog table ``taxi_alarm_<id>`` in the
+    warehouse, which all executors share, seeded with the stored ``taxi_alarm``
+    rows. Returns the alerted ride ids.
     """
     from ridewatch.streaming.jobs import message_markers
-    replay, messages, job = _alert_job(spark, folder, "long_ride_alert_job", url)
+    replay, messages, job = _alert_job(spark, folder, "long_ride_alert_job", url, table)
     job.run_available(message_markers(spark, messages.schema))
     return job.alerts()
 
 
-def long_ride_alerts_resume(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+def long_ride_alerts_resume(spark: SparkSession, folder: str, url: str | None = None, table: str | None = None) -> DataFrame:
     """The alert job stopped after its first run over the topic and restarted from its
-    checkpoint: rides left open at the stop still alert after the restart, none twice."""
+    checkpoint: rides left open at the stop still alert after the restart, none twice.
+    The alert table is chosen as in ``long_ride_alert_job``."""
     from ridewatch.streaming.jobs import AlertJob, message_markers
-    replay, messages, job = _alert_job(spark, folder, "long_ride_alerts_resume", url)
+    replay, messages, job = _alert_job(spark, folder, "long_ride_alerts_resume", url, table)
     job.run_available()
-    restarted = AlertJob(replay, messages, job.jdbc_url)
+    restarted = AlertJob(replay, messages, job.jdbc_url, table=job.table)
     restarted.run_available(message_markers(spark, messages.schema))
     return restarted.alerts()
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridewatch.functions.timeutil import utc_date
+from ridewatch.operators.alarm import alert_rows
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, time_col: str, mode: str = "overwrite") -> DataFrame:
@@ -18,3 +19,17 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, time_col: st
     keyed = df.withColumn(partition_col, utc_date(time_col))
     keyed.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.schema(keyed.schema).parquet(path).select(*df.columns)
+
+
+def create_alarm_table(spark: SparkSession, table: str) -> None:
+    """Create the alert table ``table`` in the session's catalog when it is absent."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (rideid VARCHAR(255)) USING parquet")
+
+
+def append_alarms(alerts: DataFrame, table: str, max_files: int = 8) -> None:
+    """Append each alert id as decimal text to the catalog table ``table``; stored rows stay.
+
+    The few alert rows of a micro-batch are dealt to ``max_files`` writers, so
+    that a long-running job does not leave a small file per partition and batch.
+    """
+    alert_rows(alerts).repartition(max_files).write.insertInto(table)

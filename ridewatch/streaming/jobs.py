@@ -12,8 +12,9 @@ from ridewatch.operators import wire
 from ridewatch.operators.pairing import dedup_ride_events
 from ridewatch.session import hadoop_path, path_is_dir
 from ridewatch.sinks import jdbc
+from ridewatch.sinks.tables import append_alarms, create_alarm_table
 from ridewatch.streaming.alerts import MARKER_RIDE_ID, long_ride_alerts_stream
-from ridewatch.streaming.replay import FLUSH_TIMES, Replay
+from ridewatch.streaming.replay import FLUSH_TIMES, Replay, raise_failure
 
 
 def message_markers(spark: SparkSession, schema) -> list[DataFrame]:
@@ -38,40 +39,56 @@ class AlertJob:
     payloads, the other decodes the good ones and runs the per-ride alert
     processor. Each micro-batch of alerts is written once to
     ``<base>/output/batch=<id>`` (so a replayed batch overwrites itself) and
-    appended to the JDBC alert table, created at the start when absent. Both queries
+    appended to the alert table, created at the start when absent: over JDBC when
+    ``jdbc_url`` is given, else to the catalog table ``table``. Both queries
     checkpoint under ``<base>/checkpoints`` and resume from there.
     """
 
     def __init__(self, replay: Replay, messages: DataFrame, jdbc_url: str | None,
-                 idempotent: bool = False, jdbc_properties: dict | None = None):
+                 idempotent: bool = False, jdbc_properties: dict | None = None, table: str | None = None):
         self.replay = replay
         self.messages = messages
         self.jdbc_url = jdbc_url
         self.idempotent = idempotent
         self.jdbc_properties = jdbc_properties or {}
+        self.table = table
         self.rejects_path = f"{replay.base}/rejects"
 
     def _alerts(self) -> DataFrame:
         good = wire.ingest_ride_json(self.messages)
         return long_ride_alerts_stream(good.select("ride_id", "is_start", "event_time"))
 
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        """The alert table's content, or None when the table is absent."""
+        if not self.jdbc_url:
+            return spark.table(self.table) if spark.catalog.tableExists(self.table) else None
+        if jdbc.table_exists(spark, self.jdbc_url, properties=self.jdbc_properties):
+            return jdbc.read_table(spark, self.jdbc_url, properties=self.jdbc_properties)
+        return None
+
     def _write_alerts(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("ride_id") != F.lit(MARKER_RIDE_ID)).select("ride_id").persist()
         try:
             rows.write.mode("overwrite").parquet(f"{self.replay.output}/batch={batch_id}")
-            if self.jdbc_url and not rows.isEmpty():
-                if self.idempotent and jdbc.table_exists(batch.sparkSession, self.jdbc_url, properties=self.jdbc_properties):
+            if (self.jdbc_url or self.table) and not rows.isEmpty():
+                new = rows
+                stored = self._stored(batch.sparkSession) if self.idempotent else None
+                if stored is not None:
                     from ridewatch.operators.alarm import trimmed
-                    stored = jdbc.read_table(batch.sparkSession, self.jdbc_url, properties=self.jdbc_properties) \
-                        .select(trimmed("rideid").alias("rideid"))
-                    rows = rows.join(stored, rows.ride_id.cast("string") == stored.rideid, "left_anti")
-                jdbc.append_alerts(rows, self.jdbc_url, properties=self.jdbc_properties)
+                    stored = stored.select(trimmed("rideid").alias("rideid"))
+                    new = rows.join(stored, rows.ride_id.cast("string") == stored.rideid, "left_anti")
+                if self.jdbc_url:
+                    jdbc.append_alerts(new, self.jdbc_url, properties=self.jdbc_properties)
+                else:
+                    append_alarms(new, self.table)
         finally:
             rows.unpersist()
 
     def start(self):
         if self.jdbc_url:
             jdbc.create_table(self.replay.spark, self.jdbc_url, properties=self.jdbc_properties)
+        elif self.table:
+            create_alarm_table(self.replay.spark, self.table)
         rejects = wire.ingest_rejects(self.messages)
         rq = (rejects.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", self.replay.checkpoint("rejects")).start(self.rejects_path))
@@ -89,12 +106,13 @@ class AlertJob:
                 self.replay.add_markers(m)
                 aq.processAllAvailable()
                 rq.processAllAvailable()
+            for q in (rq, aq):
+                raise_failure(q)
         finally:
             rq.stop()
             aq.stop()
-        for q in (rq, aq):
-            if q.exception() is not None:
-                raise q.exception()
+            if self.table and not self.jdbc_url:  # streams write in a session of their own
+                self.replay.spark.catalog.refreshTable(self.table)
 
     def alerts(self) -> DataFrame:
         return self.replay.spark.read.parquet(self.replay.output).select("ride_id").distinct()

@@ -57,14 +57,23 @@ class Replay:
         return f"{self.checkpoints}/{name}"
 
 
+def raise_failure(query) -> None:
+    """Raise the error that ended ``query``, if one did.
+
+    Ask before ``stop``: stopping interrupts an idle query that looks for new files,
+    and some file systems report that as an error although all input was processed.
+    """
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_until_idle(query) -> None:
     """Process everything available, then stop the query; raise its error if it failed."""
     try:
         query.processAllAvailable()
+        raise_failure(query)
     finally:
         query.stop()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def flush_with_markers(replay: Replay, start_query, marker_frames: list[DataFrame]) -> None:
@@ -75,10 +84,9 @@ def flush_with_markers(replay: Replay, start_query, marker_frames: list[DataFram
         for m in marker_frames:
             replay.add_markers(m)
             q.processAllAvailable()
+        raise_failure(q)
     finally:
         q.stop()
-    if q.exception() is not None:
-        raise q.exception()
 
 
 def ride_event_markers(spark: SparkSession, schema, ride_id: int) -> list[DataFrame]:

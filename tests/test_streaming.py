@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridewatch.operators import pairing
 from ridewatch.plans import fares, rides, streams
 from ridewatch.streaming import alerts, rollups
-from ridewatch.streaming.replay import Replay, flush_with_markers, ride_event_markers
+from ridewatch.streaming.replay import Replay, flush_with_markers, ride_event_markers, run_until_idle
 
 T0 = dt.datetime(2020, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
 SCHEMA = ("ride_id long, is_start boolean, event_time timestamp, start_lon float, start_lat float, "
@@ -167,6 +167,62 @@ def test_alert_job_and_resume(spark, sf_tiny):
     assert resumed.subtract(want).count() == 0 and want.subtract(resumed).count() == 0
 
 
+@pytest.fixture()
+def no_database(monkeypatch):
+    """Fail when a job without a JDBC url turns to a database: executors would not see it."""
+    from ridewatch.sinks import jdbc
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("no database was named")
+
+    for name in ("derby_url", "create_table", "append_alerts"):
+        monkeypatch.setattr(jdbc, name, refuse)
+
+
+def test_alert_job_appends_to_a_new_shared_table(spark, sf_tiny, no_database):
+    before = {t.name for t in spark.catalog.listTables()}
+    alerts = [str(r.ride_id) for r in streams.long_ride_alert_job(spark, sf_tiny).collect()]
+    (table,) = {t.name for t in spark.catalog.listTables()} - before
+    stored = [r.rideid for r in spark.read.parquet(sf_tiny + "/taxi_alarm.parquet").collect()]
+    assert alerts and sorted(r.rideid for r in spark.table(table).collect()) == sorted(stored + alerts)
+
+
+class _Query:
+    """Stands in for a stream that fails at a given call."""
+
+    def __init__(self, fails_at):
+        self.fails_at, self.error = fails_at, None
+
+    def _called(self, name):
+        if name == self.fails_at:
+            self.error = RuntimeError(name)
+
+    def processAllAvailable(self):
+        self._called("work")
+
+    def stop(self):
+        self._called("stop")
+
+    def exception(self):
+        return self.error
+
+
+def _run_job(query):
+    from types import SimpleNamespace
+    from ridewatch.streaming.jobs import AlertJob
+    job = AlertJob(SimpleNamespace(base="", spark=None), None, None)
+    job.start = lambda: (_Query(None), query)
+    job.run_available()
+
+
+@pytest.mark.parametrize("run", [_run_job, run_until_idle, lambda q: flush_with_markers(None, lambda: q, [])],
+                         ids=["job", "idle", "markers"])
+def test_only_errors_before_the_stop_are_failures(run):
+    run(_Query("stop"))
+    with pytest.raises(RuntimeError, match="work"):
+        run(_Query("work"))
+
+
 def test_upsert_is_order_free_and_idempotent(spark, sf_tiny, scratch):
     from ridewatch.streaming.jobs import EventTableUpsert
     ev = spark.read.parquet(sf_tiny + "/ride_events.parquet")
