@@ -187,6 +187,17 @@ def test_alert_job_appends_to_a_new_shared_table(spark, sf_tiny, no_database):
     assert alerts and sorted(r.rideid for r in spark.table(table).collect()) == sorted(stored + alerts)
 
 
+def test_restarted_alert_job_appends_each_alert_once(spark, sf_tiny, no_database):
+    table = "alarms_over_a_restart"
+    spark.sql(f"CREATE TABLE {table} (rideid VARCHAR(255)) USING parquet")
+    try:
+        spark.sql(f"INSERT INTO {table} VALUES ('7'), ('7'), ('x')")
+        alerts = [str(r.ride_id) for r in streams.long_ride_alerts_resume(spark, sf_tiny, table=table).collect()]
+        assert alerts and sorted(r.rideid for r in spark.table(table).collect()) == sorted(["7", "7", "x", *alerts])
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 class _Query:
     """Stands in for a stream that fails at a given call."""
 
