@@ -455,3 +455,11 @@ def test_events_reach_the_alert_state_in_bundles():
 def test_session_state_starts_small(spark, sf_tiny):
     plan = rollups.driver_sessions_stream(rides.tables.ride_events(spark, sf_tiny))._jdf.queryExecution().toString()
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_small_state_reserves_no_disk(spark, sf_tiny):
+    import pathlib
+    streams.rides_with_fares_stream(spark, sf_tiny)
+    local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf())
+    reserved = [f.stat().st_blocks * 512 for f in pathlib.Path(local).rglob("MANIFEST-*")]
+    assert reserved and max(reserved) < 1 << 20
