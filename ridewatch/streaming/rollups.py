@@ -71,15 +71,14 @@ def rides_with_fares_stream(events: DataFrame, fares: DataFrame, delay: str = "6
     impossible. Fully equal rows are deduplicated on each side first.
     """
     starts = (events.where(F.col("is_start")).withWatermark("event_time", delay)
-              .dropDuplicates(RIDE_EVENT_COLUMNS)
-              .select(F.col("ride_id").alias("_rid"), F.col("event_time").alias("_rt"),
-                      F.struct(*RIDE_EVENT_COLUMNS).alias("ride")))
-    fare_rows = (fares.withWatermark("start_time", delay).dropDuplicates(FARE_COLUMNS)
-                 .select(F.col("ride_id").alias("_fid"), F.col("start_time").alias("_ft"),
-                         F.struct(*FARE_COLUMNS).alias("fare")))
-    cond = F.expr(f"_rid = _fid AND _ft >= _rt - INTERVAL {tolerance_s} SECONDS "
-                  f"AND _ft <= _rt + INTERVAL {tolerance_s} SECONDS")
-    return starts.join(fare_rows, cond, "inner").select("ride", "fare")
+              .dropDuplicates(RIDE_EVENT_COLUMNS).select(*RIDE_EVENT_COLUMNS).alias("r"))
+    fare_rows = fares.withWatermark("start_time", delay).dropDuplicates(FARE_COLUMNS).select(*FARE_COLUMNS).alias("f")
+    cond = F.expr(f"r.ride_id = f.ride_id AND f.start_time >= r.event_time - INTERVAL {tolerance_s} SECONDS "
+                  f"AND f.start_time <= r.event_time + INTERVAL {tolerance_s} SECONDS")
+    # Records are built after the join, so that its state holds each column once.
+    return starts.join(fare_rows, cond, "inner").select(
+        F.struct(*[F.col(f"r.{c}") for c in RIDE_EVENT_COLUMNS]).alias("ride"),
+        F.struct(*[F.col(f"f.{c}") for c in FARE_COLUMNS]).alias("fare"))
 
 
 def driver_sessions_stream(events: DataFrame, gap: str = "30 minutes", delay: str = "60 seconds",

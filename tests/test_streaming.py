@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridewatch.operators import pairing
 from ridewatch.plans import fares, rides, streams
+from ridewatch.schemas import FARE_COLUMNS, RIDE_EVENT_COLUMNS
 from ridewatch.streaming import alerts, rollups
 from ridewatch.streaming.replay import Replay, flush_with_markers, ride_event_markers, run_until_idle
 
@@ -463,3 +464,28 @@ def test_small_state_reserves_no_disk(spark, sf_tiny):
     local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf())
     reserved = [f.stat().st_blocks * 512 for f in pathlib.Path(local).rglob("MANIFEST-*")]
     assert reserved and max(reserved) < 1 << 20
+
+
+def test_fare_join_holds_each_column_once(spark, sf_tiny):
+    rides_in, fares_in = Replay(spark, "fare_join_rides"), Replay(spark, "fare_join_fares")
+    out = rollups.rides_with_fares_stream(rides_in.table_stream(sf_tiny, "ride_events"), fares_in.table_stream(sf_tiny, "ride_fares"))
+    node = out._jdf.queryExecution().analyzed()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert (node.left().output().size(), node.right().output().size()) == (len(RIDE_EVENT_COLUMNS), len(FARE_COLUMNS))
+
+
+def test_fare_join_with_empty_and_repeated_values(spark):
+    def ride(i, minutes, lon=-74.0):
+        return (i, True, T0 + dt.timedelta(minutes=minutes), lon, 40.75, None, None, None, 7, 7)
+
+    def fare(i, minutes, kind="CSH"):
+        return (i, 7, 7, T0 + dt.timedelta(minutes=minutes), kind, 1.0, 0.0, 9.0)
+
+    events = spark.createDataFrame([ride(1, 0), ride(1, 0), ride(1, 0, None), ride(2, 0), ride(None, 0), (1, False, *ride(1, 0)[2:])], SCHEMA)
+    paid = spark.createDataFrame([fare(1, 1), fare(1, 1), fare(1, 0, None), fare(2, 2), fare(None, 0)],
+                                 "ride_id long, taxi_id long, driver_id long, start_time timestamp, payment_type string, tip float, tolls float, total_fare float")
+    got = rollups.rides_with_fares_stream(events, paid).collect()
+    # A missing id never pairs, and equal rows count once.
+    assert sorted((r.ride.ride_id, r.ride.start_lon or 0, r.fare.payment_type or "") for r in got) == [
+        (1, -74.0, ""), (1, -74.0, "CSH"), (1, 0, ""), (1, 0, "CSH")]
