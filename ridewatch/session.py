cell_activity_stream: stop counting the rows in stream state

Symptom: Remembering events and adding up windows takes most of the stream's CPU, far more than the grouping itself.
Evidence: The state store reads a key before every write and removal, only to keep its total row count. On 2,386 events it made 13,280 reads for 8,832 writes.
Fix: Streams turn off that count. It is a metric only: a query's progress now gives 0 as the total number of state rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1561 -> 1210 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 6160 -> 4527 s, shuffle 9.13 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1544 -> 1475 s, shuffle 1.53 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -13,6 +13,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,6 +54,7 @@ def prepare_session(spark: SparkSession) -> None:
     only the changes of each micro-batch instead of uploading snapshots.
     A stream join has four stores for each partition, so they don't reserve
     disk ahead of need, which is 4 MB for even an empty one.
+    They don't count their rows either: that takes another read before every write.
     """
     for k, v in STATE_STORE.items():
         spark.conf.set(k, v)

@@ -489,3 +489,18 @@ def test_fare_join_with_empty_and_repeated_values(spark):
     # A missing id never pairs, and equal rows count once.
     assert sorted((r.ride.ride_id, r.ride.start_lon or 0, r.fare.payment_type or "") for r in got) == [
         (1, -74.0, ""), (1, -74.0, "CSH"), (1, 0, ""), (1, 0, "CSH")]
+
+
+def _state_operations(spark, folder, operator):
+    """Reads and writes of the state store while the whole event table passes ``operator``."""
+    replay = Replay(spark, "state_operations")
+    out = operator(replay.table_stream(folder, "ride_events"))
+    q = out.writeStream.format("noop").option("checkpointLocation", replay.checkpoint("q")).start()
+    run_until_idle(q)
+    metrics = [op.customMetrics for p in q.recentProgress for op in p.stateOperators]
+    return sum(m["rocksdbGetCount"] for m in metrics), sum(m["rocksdbPutCount"] for m in metrics)
+
+
+def test_cell_windows_close_without_reading_state_again(spark, sf_tiny):
+    reads, writes = _state_operations(spark, sf_tiny, rollups.cell_activity_stream)
+    assert 0 < reads < writes, (reads, writes)
