@@ -504,3 +504,8 @@ def _state_operations(spark, folder, operator):
 def test_cell_windows_close_without_reading_state_again(spark, sf_tiny):
     reads, writes = _state_operations(spark, sf_tiny, rollups.cell_activity_stream)
     assert 0 < reads < writes, (reads, writes)
+
+
+def test_deadline_join_reads_state_only_to_match(spark, sf_tiny):
+    reads, writes = _state_operations(spark, sf_tiny, alerts.overdue_rides_stream)
+    assert 0 < reads < 1.5 * writes, (reads, writes)
